@@ -1 +1,40 @@
-"""Reference SQL (DuckDB) for the crosssell jobs at their defaults."""
+"""Reference SQL (DuckDB) for the cross-selling jobs at their defaults."""
+
+from shelfwise.plans.sql_fragments import AS_OF, COMPLETED, CURRENT_SALES, LINES, with_
+
+_BASKETS = with_(
+    CURRENT_SALES, COMPLETED, LINES,
+    "bl AS (SELECT l.line_id, l.sale_id, l.product_id, c.customer_id FROM lines l JOIN comp c USING (sale_id) "
+    f"WHERE l.item_type = 'P' AND l.product_id IS NOT NULL AND c.sale_ts > {AS_OF} - INTERVAL 1 YEAR)",
+    "ml AS (SELECT * FROM bl WHERE sale_id IN (SELECT sale_id FROM bl GROUP BY 1 HAVING count(*) > 1))",
+    "pop AS (SELECT product_id, count(*) AS lines, row_number() OVER (ORDER BY count(*) DESC, product_id) AS rank FROM ml GROUP BY 1)",
+    "bk AS (SELECT DISTINCT sale_id, customer_id, product_id FROM ml WHERE product_id NOT IN (SELECT product_id FROM pop WHERE rank <= 10))",
+)
+
+BASKET_SIZE_PROFILE_SQL = _BASKETS[:-1] + ",\n" + (
+    "sz AS (SELECT sale_id, count(*) AS lines FROM bl GROUP BY 1)\n"
+    "SELECT lines, count(*) AS sales, round(100.0 * sum(count(*) FILTER (WHERE lines = 1)) OVER () / sum(count(*)) OVER (), 2) "
+    "AS single_line_share FROM sz GROUP BY lines"
+)
+
+POPULAR_PRODUCTS_SQL = _BASKETS + (
+    "SELECT p.rank, p.product_id, k.name, c.name AS category, p.lines FROM pop p LEFT JOIN skus k USING (product_id) "
+    "LEFT JOIN categories c ON c.category_id = k.category_id WHERE p.rank <= 10"
+)
+
+SALE_PAIR_RULES_SQL = _BASKETS[:-1] + ",\n" + (
+    "n AS (SELECT count(DISTINCT sale_id) AS n FROM bk),\n"
+    "cnt AS (SELECT product_id, count(*) AS c FROM bk GROUP BY 1),\n"
+    "pairs AS (SELECT a.product_id AS base, b.product_id AS recommended, count(*) AS both_ FROM bk a JOIN bk b "
+    "ON a.sale_id = b.sale_id AND a.product_id <> b.product_id GROUP BY 1, 2)\n"
+    "SELECT base, recommended, both_ AS both, cb.c AS base_count, cr.c AS recommended_count, round(both_ / n, 5) AS support, "
+    "both_ / cb.c AS confidence, round((both_ / cb.c) / (cr.c / n), 2) AS lift "
+    "FROM pairs JOIN cnt cb ON cb.product_id = base JOIN cnt cr ON cr.product_id = recommended, n "
+    "WHERE both_ >= 0.005 * n AND both_ >= 0.05 * cb.c"
+)
+
+CUSTOMER_BASKETS_SQL = _BASKETS[:-1] + ",\n" + (
+    "cp AS (SELECT DISTINCT customer_id, product_id FROM bk WHERE customer_id IS NOT NULL)\n"
+    "SELECT customer_id, list_sort(list(product_id)) AS products, count(*) AS size FROM "
+    "(SELECT * FROM cp QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY product_id) <= 100) GROUP BY 1"
+)

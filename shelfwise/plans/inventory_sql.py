@@ -1 +1,68 @@
 """Reference SQL (DuckDB) for the inventory jobs at their defaults."""
+
+from shelfwise.plans.sql_fragments import AS_OF, COMPLETED, CURRENT_SALES, LINES, days, with_
+
+LATEST_COUNTS = (
+    f"lc AS (SELECT * FROM stock_counts WHERE snapshot_ts <= {AS_OF} "
+    "QUALIFY row_number() OVER (PARTITION BY product_id, store_id ORDER BY snapshot_ts DESC, on_hand DESC) = 1)"
+)
+STOCK = (
+    "cs AS (SELECT s.product_id, k.name, c.name AS category, sum(on_hand) AS stock, count(*) AS stores, "
+    "max(snapshot_ts) AS latest_snapshot FROM lc s LEFT JOIN skus k USING (product_id) "
+    "LEFT JOIN categories c ON c.category_id = k.category_id "
+    "WHERE k.name IS NULL OR NOT contains(lower(k.name), 'taxa') GROUP BY ALL)"
+)
+
+CURRENT_STOCK_SQL = with_(LATEST_COUNTS, STOCK) + "SELECT * FROM cs"
+
+_TRAILING_COLS = ", ".join(
+    f"CAST(trunc(coalesce(sum(l.quantity) FILTER (WHERE c.sale_ts > {AS_OF} - INTERVAL {d} DAY), 0)) AS BIGINT) AS qty_{d}, "
+    f"coalesce(sum(l.line_total) FILTER (WHERE c.sale_ts > {AS_OF} - INTERVAL {d} DAY), 0) AS value_{d}"
+    for d in (30, 60, 90, 365)
+)
+TRAILING = with_(
+    LATEST_COUNTS, STOCK, CURRENT_SALES, COMPLETED, LINES,
+    "pl AS (SELECT l.product_id, l.quantity, l.line_total, c.sale_ts FROM lines l JOIN comp c USING (sale_id) "
+    "WHERE l.product_id IS NOT NULL)",
+    f"tr AS (SELECT s.product_id, {_TRAILING_COLS.replace('l.quantity', 'p.quantity').replace('l.line_total', 'p.line_total').replace('c.sale_ts', 'p.sale_ts')} "
+    "FROM cs s LEFT JOIN pl p USING (product_id) GROUP BY s.product_id)",
+)
+
+TRAILING_PRODUCT_SALES_SQL = TRAILING + "SELECT * FROM tr"
+
+PRODUCT_RECENCY_SQL = with_(
+    LATEST_COUNTS, STOCK, CURRENT_SALES, LINES,
+    f"sl AS (SELECT l.product_id, c.sale_ts FROM lines l JOIN cur c USING (sale_id) WHERE c.sale_ts <= {AS_OF})",
+) + (
+    f"SELECT s.product_id, max(sl.sale_ts) AS last_sale, {days('max(sl.sale_ts)', AS_OF)} AS days_since, "
+    f"coalesce(bool_or(sl.sale_ts < {AS_OF} - INTERVAL 365 DAY), false) AS has_old_sale "
+    "FROM cs s LEFT JOIN sl USING (product_id) GROUP BY s.product_id"
+)
+
+ABC_CLASSIFICATION_SQL = TRAILING.replace("WITH ", "WITH ", 1)[:-1] + ",\n" + (
+    "sold AS (SELECT product_id, value_90, sum(value_90) OVER (ORDER BY value_90 DESC, product_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run, sum(value_90) OVER () AS tot FROM tr WHERE qty_90 > 0)\n"
+) + (
+    "SELECT t.product_id, t.value_90, 100.0 * s.run / s.tot AS running_share, "
+    "CASE WHEN s.run IS NULL THEN 'No sales' WHEN 100 * s.run <= 80 * s.tot THEN 'A' "
+    "WHEN 100 * s.run <= 95 * s.tot THEN 'B' ELSE 'C' END AS abc FROM tr t LEFT JOIN sold s USING (product_id)"
+)
+
+STOCK_VALUATION_SQL = with_(
+    LATEST_COUNTS, STOCK,
+    f"lp AS (SELECT product_id, unit_price FROM purchase_lines WHERE purchase_ts <= {AS_OF} "
+    "QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY purchase_ts DESC, purchase_id DESC, unit_price DESC) = 1)",
+) + (
+    "SELECT s.product_id, s.stock, lp.unit_price AS last_price, coalesce(s.stock * lp.unit_price, 0) AS stock_value "
+    "FROM cs s LEFT JOIN lp USING (product_id)"
+)
+
+STOCK_RECONCILIATION_SQL = with_(
+    LATEST_COUNTS,
+    f"lm AS (SELECT product_id, store_id, balance_after FROM stock_moves WHERE movement_ts <= {AS_OF} "
+    "QUALIFY row_number() OVER (PARTITION BY product_id, store_id ORDER BY movement_ts DESC, seq DESC) = 1)",
+) + (
+    "SELECT c.product_id, c.store_id, c.on_hand AS counted, coalesce(m.balance_after, 0) AS ledger, "
+    "abs(c.on_hand - coalesce(m.balance_after, 0)) AS gap, abs(c.on_hand - coalesce(m.balance_after, 0)) <= 0.01 AS consistent "
+    "FROM lc c LEFT JOIN lm m USING (product_id, store_id)"
+)
