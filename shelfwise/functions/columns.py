@@ -77,11 +77,11 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     Every published result goes through this, so its schema is fixed and
     declared instead of inferred from whatever the plan happens to produce.
     """
-    fields = _parse_ddl(ddl)
+    fields = parse_ddl(ddl)
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in fields])
 
 
-def _parse_ddl(ddl: str) -> list[tuple[str, str]]:
+def parse_ddl(ddl: str) -> list[tuple[str, str]]:
     fields, depth, current = [], 0, ""
     for ch in ddl:
         if ch in "<(":
