@@ -44,7 +44,7 @@ def test_weekly_cadence_and_next_purchase(spark):
     sales = [sale(i, 7, (dt.datetime(2025, 3, 3, 10) + dt.timedelta(days=7 * i)).isoformat(sep=" ")) for i in range(6)]
     root = write_extract(spark, {"sale_orders": sales})
     cad = forecast.purchase_cadence(spark, root, as_of="2025-04-20").first()
-    assert (cad.orders, cad.per_week, cad.cadence, cad.regularity) == (6, 1.2, "weekly", "irregular")
+    assert (cad.orders, cad.per_week, cad.cadence, cad.regularity) == (6, 1.2, "weekly", "very regular")
     nxt = forecast.next_purchase_date(spark, root, as_of="2025-04-20").first()
     assert nxt.next_purchase == dt.datetime(2025, 4, 14, 10) and nxt.status == "active"
 
