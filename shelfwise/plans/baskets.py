@@ -15,12 +15,15 @@ customer — without enumerating subsets.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, ts
 from shelfwise.operators.sales import current_sales, sale_lines
+from shelfwise.session import materialize
 from shelfwise.sources.tables import Extract
 
 MIN_BASKETS = 5
@@ -99,13 +102,32 @@ def favourite_products(lines: DataFrame, customers: DataFrame, k: int = FAVOURIT
 
 
 class BasketPlan:
+    """Basket lines, items, counts and best patterns, each computed once.
+
+    Lines and items feed several branches (counts, pairs, closures,
+    favourites), so they and the small per-customer results are
+    materialized on first use.
+    """
+
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
-        self.x = x = Extract(spark, root)
+        self.x = Extract(spark, root)
         self.as_of = as_of
-        self.lines = basket_lines(x.sale_orders, x.order_lines, as_of)
-        self.items = self.lines.select("customer_id", "sale_id", "product_id").distinct()
-        self.counts = basket_counts(self.items)
-        self.patterns = best_patterns(self.items, self.counts)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return materialize(basket_lines(self.x.sale_orders, self.x.order_lines, self.as_of))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return materialize(self.lines.select("customer_id", "sale_id", "product_id").distinct())
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        return materialize(basket_counts(self.items))
+
+    @cached_property
+    def patterns(self) -> DataFrame:
+        return materialize(best_patterns(self.items, self.counts))
 
     def personal(self) -> DataFrame:
         skus = self.x.skus

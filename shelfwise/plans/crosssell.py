@@ -12,6 +12,7 @@ compared in decimals, so 0.005 * 1400 is exactly 7.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, pct, ts
 from shelfwise.operators.sales import completed_sales, sale_lines
+from shelfwise.session import materialize
 from shelfwise.sources.tables import Extract
 
 RULES_DDL = (
@@ -110,12 +112,25 @@ def customer_basket_sets(baskets: DataFrame, cap: int = 100) -> DataFrame:
 
 
 class CrossSellPlan:
+    """Basket lines and pruned baskets of one extract, each computed once.
+
+    Both are read by several branches of a job (popular products, product
+    counts, pair counts), so they are materialized on first use.
+    """
+
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, years: int = 1, popular_n: int = 10):
-        self.x = x = Extract(spark, root)
+        self.x = Extract(spark, root)
         self.as_of = as_of
-        self.lines = basket_lines(x.sale_orders, x.order_lines, as_of, years)
+        self.years = years
         self.popular_n = popular_n
-        self.baskets = pruned_baskets(self.lines, popular_n)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return materialize(basket_lines(self.x.sale_orders, self.x.order_lines, self.as_of, self.years))
+
+    @cached_property
+    def baskets(self) -> DataFrame:
+        return materialize(pruned_baskets(self.lines, self.popular_n))
 
     def customer_baskets(self, cap: int = 100) -> DataFrame:
         return customer_basket_sets(self.baskets, cap)
@@ -124,7 +139,7 @@ class CrossSellPlan:
         return pair_rules(self.baskets.select("sale_id", "product_id"), "sale_id", min_support, min_confidence)
 
     def customer_rules(self, min_support=0.005, min_confidence=0.05, cap: int = 100) -> DataFrame:
-        items = self.customer_baskets(cap).select("customer_id", F.explode("products").alias("product_id"))
+        items = materialize(self.customer_baskets(cap).select("customer_id", F.explode("products").alias("product_id")))
         rules = pair_rules(items, "customer_id", min_support, min_confidence)
         return rules.withColumn("both_pct", pct("both", "N"))
 
@@ -232,7 +247,7 @@ def rule_coverage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_suppo
     from shelfwise.plans.inventory import latest_counts, stock_by_product
 
     p = CrossSellPlan(spark, root, as_of)
-    rules = p.sale_rules(min_support, min_confidence)
+    rules = materialize(p.sale_rules(min_support, min_confidence).select("base", "recommended"))
     stock = stock_by_product(latest_counts(p.x.stock_counts, ts(as_of))).select(
         "product_id", (F.col("stock") > 0).alias("in_stock")
     )

@@ -8,6 +8,8 @@ hold one row per product.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, pct, ts, whole_days
 from shelfwise.operators.latest import latest_per_key
 from shelfwise.operators.prefix import running_total_desc
+from shelfwise.operators.quantiles import exact_percentiles
 from shelfwise.operators.sales import completed_sales, current_sales, sale_lines
-from shelfwise.session import publish_root
+from shelfwise.session import materialize, publish_root
 from shelfwise.sources.lake import replace_snapshot, replace_table
 from shelfwise.sources.tables import Extract
 
@@ -204,14 +207,38 @@ class InventoryPlan:
         self.x = Extract(spark, root)
         self.cut = ts(as_of)
         self.as_of = as_of
-        x = self.x
-        self.stock = current_stock_of(x.stock_counts, x.skus, x.categories, self.cut)
-        self.trailing = trailing_sales_of(self.stock, x.sale_orders, x.order_lines, self.cut)
-        self.recency = recency_of(self.stock, x.sale_orders, x.order_lines, self.cut)
-        self.status = status_of(self.stock, self.trailing, self.recency)
-        self.abc = abc_of(self.trailing)
-        self.cover = cover_of(self.abc, self.stock, self.trailing)
-        self.valuation = valuation_of(self.stock, last_purchase_price(x.purchase_lines, self.cut))
+
+    # Stock, trailing sales, recency and ABC class are each read by several
+    # later frames, so they are materialized once on first use; the cheap
+    # frames derived from them stay lazy.
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        return materialize(current_stock_of(self.x.stock_counts, self.x.skus, self.x.categories, self.cut))
+
+    @cached_property
+    def trailing(self) -> DataFrame:
+        return materialize(trailing_sales_of(self.stock, self.x.sale_orders, self.x.order_lines, self.cut))
+
+    @cached_property
+    def recency(self) -> DataFrame:
+        return materialize(recency_of(self.stock, self.x.sale_orders, self.x.order_lines, self.cut))
+
+    @cached_property
+    def status(self) -> DataFrame:
+        return status_of(self.stock, self.trailing, self.recency)
+
+    @cached_property
+    def abc(self) -> DataFrame:
+        return materialize(abc_of(self.trailing))
+
+    @cached_property
+    def cover(self) -> DataFrame:
+        return cover_of(self.abc, self.stock, self.trailing)
+
+    @cached_property
+    def valuation(self) -> DataFrame:
+        return valuation_of(self.stock, last_purchase_price(self.x.purchase_lines, self.cut))
 
     def report(self) -> DataFrame:
         return (
@@ -354,13 +381,16 @@ def cover_distribution(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     """Per class A, B, C: cover statistics and a right-closed histogram."""
     cover = InventoryPlan(spark, root, as_of).cover.where(F.col("abc").isin("A", "B", "C"))
     c = F.col("cover_days")
-    aggs = [F.avg(c).alias("mean"), F.median(c).alias("median"), F.min(c).alias("min"), F.max(c).alias("max")]
+    aggs = [F.avg(c).alias("mean"), F.min(c).alias("min"), F.max(c).alias("max")]
     low = -1
     for high, name in COVER_BINS:
         aggs.append(F.count_if((c > low) & (c <= high)).alias(name))
         low = high
     aggs.append(F.count_if(c > low).alias("bin_over_180"))
-    out = cover.groupBy("abc").agg(*aggs).orderBy("abc")
+    medians = exact_percentiles(cover, ["cover_days"], by=["abc"], probs=(0.5,)).select(
+        "abc", F.col("cover_days_q")[0].alias("median")
+    )
+    out = cover.groupBy("abc").agg(*aggs).join(medians, "abc").orderBy("abc")
     return conform(
         out,
         "abc string, mean double, median double, min double, max double, bin_0 bigint, bin_15 bigint, "

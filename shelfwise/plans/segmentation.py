@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.config import DEFAULT_PROFILE, SegmentRules
 from shelfwise.functions import conform, half_up, ts, whole_days
-from shelfwise.operators.quantiles import quantile_edges, quantile_scores
+from shelfwise.operators.quantiles import exact_percentiles, quantile_edges, quantile_scores
 from shelfwise.operators.sales import completed_sales
 from shelfwise.sources.tables import Extract
 
@@ -245,18 +245,13 @@ def segment_profile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 def rfma_checks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distribution of each metric and the count of rows with age < recency."""
     m = customer_rfma(spark, root, as_of)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = [F.count_if(F.col("age") < F.col("recency")).alias("bad_rows")]
     names = ("recency", "frequency", "monetary", "age")
     for c in names:
         v = F.col(c).cast("double")
-        aggs += [
-            F.min(v).alias(f"{c}_min"),
-            F.percentile(v, probs).alias(f"{c}_q"),
-            F.max(v).alias(f"{c}_max"),
-            F.avg(v).alias(f"{c}_mean"),
-        ]
-    wide = m.groupBy().agg(*aggs)
+        aggs += [F.min(v).alias(f"{c}_min"), F.max(v).alias(f"{c}_max"), F.avg(v).alias(f"{c}_mean")]
+    quartiles = exact_percentiles(m, names, probs=(0.25, 0.5, 0.75))
+    wide = m.groupBy().agg(*aggs).crossJoin(quartiles)
     rows = [
         F.struct(
             F.lit(c).alias("metric"),

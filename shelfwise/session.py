@@ -8,7 +8,7 @@ the caller passes an explicit target.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -54,3 +54,17 @@ def shared_dir(spark: SparkSession) -> str:
 def publish_root(spark: SparkSession, target: str | None = None) -> str:
     """Where published tables go: `target`, else `<shared dir>/published`."""
     return target.rstrip("/") if target else f"{shared_dir(spark)}/published"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage with a reliable checkpoint.
+
+    For an intermediate table that several branches of one job read (basket
+    lines, per-product stock, per-customer metrics): each branch then scans
+    the checkpoint instead of re-running the whole upstream plan, and the
+    extract is scanned once. The checkpoint is written to the shared folder,
+    so losing the executor that computed it loses nothing; the partitioning
+    of the result is kept, so joins on the same key do not shuffle again.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

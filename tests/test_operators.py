@@ -83,3 +83,33 @@ def test_trailing_sum_before_equals_brute_force(spark):
 def test_ts_literal_accepts_dates_and_strings(spark):
     row = spark.range(1).select(ts("2025-07-01").alias("a"), ts(dt.date(2025, 7, 1)).alias("b")).first()
     assert row.a == row.b == dt.datetime(2025, 7, 1)
+
+
+def test_exact_percentiles_equal_spark_percentile(spark):
+    from shelfwise.operators.quantiles import exact_percentiles
+
+    rng = random.Random(11)
+    rows = []
+    for g in ("a", "b", "c"):
+        size = {"a": 1, "b": 60, "c": 700}[g]
+        for i in range(size):
+            v = rng.choice([0.0, -3.5, 2.0, round(rng.uniform(-1e4, 1e6), 2), round(rng.uniform(0, 1), 4)])
+            rows.append((g, v, None if i % 7 == 0 else float(i % 5)))
+    rows.append(("d", None, None))
+    df = spark.createDataFrame(rows, "g string, v double, w double")
+    probs = (0.0, 0.1, 0.25, 0.3, 0.5, 0.7, 0.75, 0.9, 1.0)
+    got = {r.g: (r.v_q, r.w_q) for r in exact_percentiles(df, ["v", "w"], by=["g"], probs=probs).collect()}
+    want = {
+        r.g: (r.v_q, r.w_q)
+        for r in df.groupBy("g").agg(
+            F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("v_q"),
+            F.percentile("w", F.array(*[F.lit(p) for p in probs])).alias("w_q"),
+        ).collect()
+    }
+    assert set(got) == set(want) == {"a", "b", "c", "d"}
+    for g in want:
+        for a, b in zip(got[g], want[g]):
+            if b is None:
+                assert a is None, g
+            else:
+                assert np.allclose(a, b, rtol=1e-12, atol=1e-9), (g, a, b)
