@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize
+
 
 def _prefix(points: DataFrame, key: str) -> DataFrame:
     """S_w and S_c (weight and count strictly before each point)."""
@@ -52,7 +54,8 @@ def trailing_sum_before(events: DataFrame, targets: DataFrame, key: str, ts: str
         key, F.timestamp_add("DAY", F.lit(-days), F.col("t")).alias("ts"),
         F.lit(0).cast("decimal(38,3)").alias("w"), F.lit(0).cast("bigint").alias("c"), F.lit(0).alias("kind"),
     ).distinct()
-    s = _prefix(ev.unionByName(queries), key)
+    # Both ends of every range read the prefix table: compute it once.
+    s = materialize(_prefix(ev.unionByName(queries), key))
     at_t = s.where(F.col("kind") == 1).select(key, F.col("ts").alias("t"), F.col("S_w").alias("w_t"), F.col("S_c").alias("c_t"))
     at_start = s.where(F.col("kind") == 0).select(key, F.col("ts").alias("_start"), F.col("S_w").alias("w_0"), F.col("S_c").alias("c_0"))
     out = (

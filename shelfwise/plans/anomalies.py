@@ -17,7 +17,7 @@ from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, ts
 from shelfwise.operators.sales import completed_sales, sale_lines
 from shelfwise.operators.trailing import trailing_sum_before
-from shelfwise.session import publish_root
+from shelfwise.session import materialize, publish_root
 from shelfwise.sources.lake import replace_table
 from shelfwise.sources.tables import Extract
 
@@ -76,7 +76,7 @@ def tukey_of(lines: DataFrame, cut: Column, min_qty: float = 5.0) -> DataFrame:
 
 def trailing_ratio_of(sale_orders: DataFrame, order_lines: DataFrame, cut: Column, days: int = 30,
                       min_qty: float = 5.0, factor: float = 3.0) -> DataFrame:
-    history = baseline_lines(sale_orders, order_lines, cut, back="DAY", amount=RECENT_DAYS + days)
+    history = materialize(baseline_lines(sale_orders, order_lines, cut, back="DAY", amount=RECENT_DAYS + days))
     targets = recent(history, cut)
     sums = trailing_sum_before(history, targets, "product_id", "sale_ts", "quantity", days)
     scored = targets.join(sums, ["product_id", "sale_ts"]).where(F.col("tr_count") > 0).withColumn(
@@ -238,7 +238,8 @@ CONSOLIDATED_DDL = (
 def consolidated_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_qty: float = 5.0) -> DataFrame:
     """One row per (sale, product, day) combining every outlier method."""
     x, cut = Extract(spark, root), ts(as_of)
-    base = baseline_lines(x.sale_orders, x.order_lines, cut)
+    # Four methods read the same year of lines: compute it once.
+    base = materialize(baseline_lines(x.sale_orders, x.order_lines, cut))
     keyed = base.select("line_id", "sale_id", "product_id", "sale_ts", "customer_id")
     null_d = F.lit(None).cast("double")
 
@@ -249,7 +250,7 @@ def consolidated_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, m
         return df.select("sale_id", "product_id", F.to_date("sale_ts").alias("day"), "quantity",
                          *[c.alias(k) for k, c in cols.items()], *[c.alias(k) for k, c in stats.items()])
 
-    z = zscore_of(baseline_lines(x.sale_orders, x.order_lines, cut, with_customer=True), cut)
+    z = zscore_of(base.where(F.col("customer_id").isNotNull()), cut)
     z_lines = z.select("product_id", "sale_ts", "customer_id", "z").join(keyed, ["product_id", "sale_ts", "customer_id"])
     z_lines = z_lines.join(base.select("line_id", "quantity"), "line_id")
     parts = [

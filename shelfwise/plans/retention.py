@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, pct, ts
 from shelfwise.operators.sales import completed_sales
+from shelfwise.session import materialize
 from shelfwise.sources.tables import Extract
 
 
@@ -32,6 +33,7 @@ def active_periods(sales: DataFrame, grain: str) -> DataFrame:
 
 def period_recurrence(active: DataFrame) -> DataFrame:
     """Per observed period but the first: total, returning, previous total."""
+    active = materialize(active)
     periods = active.select("period").distinct()
     ranked = periods.withColumn("idx", F.row_number().over(Window.orderBy("period")))
     tagged = active.join(F.broadcast(ranked), "period")

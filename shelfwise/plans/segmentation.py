@@ -17,6 +17,7 @@ from shelfwise.config import DEFAULT_PROFILE, SegmentRules
 from shelfwise.functions import conform, half_up, ts, whole_days
 from shelfwise.operators.quantiles import exact_percentiles, quantile_edges, quantile_scores
 from shelfwise.operators.sales import completed_sales
+from shelfwise.session import materialize
 from shelfwise.sources.tables import Extract
 
 SEGMENTS = [
@@ -92,7 +93,8 @@ def segment_customers(
         kinds = shoppers.select("customer_id", "person_type").where(F.col("person_type").isin("F", "J"))
         metrics = metrics.join(kinds, "customer_id")
         by = ("person_type",)
-    scored = score_rfma(metrics, by=by, approx=approx)
+    # Scoring reads the metrics three times (value counts, groups, join back).
+    scored = score_rfma(materialize(metrics), by=by, approx=approx)
     return scored.withColumn("segment", segment_expr(rules))
 
 
