@@ -26,11 +26,16 @@ def _desc_bucket(value: Column) -> Column:
     return F.struct(sign_class.alias("s"), step.cast("long").alias("l"))
 
 
-def running_total_desc(df: DataFrame, value: str, tie: str, out: str = "running") -> DataFrame:
-    """Add `out` = sum of `value` over rows ordered by value desc, then `tie`
-    asc, up to and including the row."""
+def running_total_desc(df: DataFrame, value: str, tie: str, out: str = "running", weight: str | None = None) -> DataFrame:
+    """Add `out` = sum of `weight` (default: `value`) over rows ordered by
+    value desc, then `tie` asc, up to and including the row.
+
+    With a weight of 1 and a unique `tie`, `out` is the row number in that
+    order: a global ranking without a single-task window.
+    """
+    weight = weight or value
     rows = df.withColumn("_bucket", _desc_bucket(F.col(value)))
-    buckets = rows.groupBy("_bucket").agg(F.sum(value).alias("_bucket_total"))
+    buckets = rows.groupBy("_bucket").agg(F.sum(weight).alias("_bucket_total"))
     offsets = buckets.select(
         "_bucket",
         F.coalesce(
@@ -43,6 +48,6 @@ def running_total_desc(df: DataFrame, value: str, tie: str, out: str = "running"
     )
     return (
         rows.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, F.col("_offset") + F.sum(value).over(inner))
+        .withColumn(out, F.col("_offset") + F.sum(weight).over(inner))
         .drop("_bucket", "_offset")
     )

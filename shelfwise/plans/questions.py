@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, pct, ts
 from shelfwise.functions.columns import as_datetime
+from shelfwise.operators.prefix import running_total_desc
 from shelfwise.operators.sales import completed_sales, sale_lines
 from shelfwise.plans.inventory import latest_counts
 from shelfwise.sources.tables import Extract
@@ -186,7 +187,10 @@ def inbound_ranking(spark: SparkSession, root: str, start="2025-06-01", end="202
     per = moves.groupBy("product_id").agg(F.sum("quantity").alias("received")).join(
         live(x.skus).select("product_id", "name"), "product_id"
     )
-    out = per.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("received"), "product_id"))).orderBy("rank")
+    # Every product with a receipt is ranked, so the ranking must not run as
+    # one window task: a running count per value bucket gives the row number.
+    ranked = running_total_desc(per.withColumn("_one", F.lit(1)), "received", "product_id", "rank", weight="_one")
+    out = ranked.orderBy("rank")
     return conform(out, "product_id bigint, name string, received decimal(28,3), rank int")
 
 

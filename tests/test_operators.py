@@ -113,3 +113,12 @@ def test_exact_percentiles_equal_spark_percentile(spark):
                 assert a is None, g
             else:
                 assert np.allclose(a, b, rtol=1e-12, atol=1e-9), (g, a, b)
+
+
+def test_running_count_is_the_row_number(spark):
+    rng = random.Random(5)
+    rows = [(i, float(rng.choice([0, 1, 1, 2, 3.5, -4, rng.uniform(-100, 1e5)]))) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, v double").withColumn("one", F.lit(1))
+    got = {r.id: r.rn for r in running_total_desc(df, "v", "id", "rn", weight="one").collect()}
+    want = {i: n + 1 for n, (i, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
