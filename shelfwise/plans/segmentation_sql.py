@@ -61,3 +61,49 @@ SEGMENT_CATALOG_SQL = (
     "WITH seg AS (" + CUSTOMER_SEGMENTS_BY_PERSON_TYPE_SQL + ")\n"
     "SELECT count(DISTINCT segment) AS segments, list_sort(list_distinct(list(segment))) AS names FROM seg"
 )
+
+
+def _decile_edges(metric: str, alias: str) -> str:
+    return (
+        f"list_sort(list_distinct(list_transform(quantile_cont(CAST({metric} AS DOUBLE), "
+        f"[0,0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9,1.0]), lambda e: round(e, 6)))) AS {alias}"
+    )
+
+
+def _bin(metric: str, edges: str) -> str:
+    return f"greatest(1, len(list_filter({edges}, lambda e: e < CAST({metric} AS DOUBLE))))"
+
+
+def _range(bin_expr: str, edges: str) -> str:
+    low = f"{edges}[{bin_expr}]"
+    high = f"coalesce({edges}[{bin_expr} + 1], {low})"
+    return f"printf('%.1f-%.1f', round({low}, 1), round({high}, 1))"
+
+
+RFMA_SCORES_SQL = (
+    with_(
+        CURRENT_SALES, COMPLETED, _RFMA,
+        "edges AS (SELECT " + ", ".join(
+            [_decile_edges("recency", "re"), _decile_edges("frequency", "fe"), _decile_edges("monetary", "me")]
+        ) + " FROM rfma)",
+        "binned AS (SELECT customer_id, re, fe, me, "
+        f"{_bin('recency', 're')} AS rb, {_bin('frequency', 'fe')} AS fb, {_bin('monetary', 'me')} AS mb FROM rfma, edges)",
+    )
+    + "SELECT customer_id, CAST(greatest(1, len(re) - rb) AS INTEGER) AS recency_score, "
+    "CAST(fb AS INTEGER) AS frequency_score, CAST(mb AS INTEGER) AS monetary_score, "
+    f"{_range('rb', 're')} AS recency_range, {_range('fb', 'fe')} AS frequency_range, {_range('mb', 'me')} AS monetary_range "
+    "FROM binned"
+)
+
+RFMA_CHECKS_SQL = (
+    with_(
+        CURRENT_SALES, COMPLETED, _RFMA,
+        "long AS (" + " UNION ALL ".join(
+            f"SELECT '{m}' AS metric, CAST({m} AS DOUBLE) AS v FROM rfma" for m in ("recency", "frequency", "monetary", "age")
+        ) + ")",
+        "bad AS (SELECT count(*) FILTER (WHERE age < recency) AS bad_rows FROM rfma)",
+    )
+    + "SELECT metric, min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, "
+    "quantile_cont(v, 0.75) AS q75, max(v) AS max, avg(v) AS mean, (SELECT bad_rows FROM bad) AS bad_rows "
+    "FROM long GROUP BY metric"
+)
