@@ -66,3 +66,30 @@ STOCK_RECONCILIATION_SQL = with_(
     "abs(c.on_hand - coalesce(m.balance_after, 0)) AS gap, abs(c.on_hand - coalesce(m.balance_after, 0)) <= 0.01 AS consistent "
     "FROM lc c LEFT JOIN lm m USING (product_id, store_id)"
 )
+
+# Days of cover per product from the ABC class, current stock and 90-day units.
+_COVER = with_(
+    TRAILING[len("WITH "):-1],
+    "sold AS (SELECT product_id, sum(value_90) OVER (ORDER BY value_90 DESC, product_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run, sum(value_90) OVER () AS tot FROM tr WHERE qty_90 > 0)",
+    "abc AS (SELECT t.product_id, t.qty_90, CASE WHEN s.run IS NULL THEN 'No sales' WHEN 100 * s.run <= 80 * s.tot THEN 'A' "
+    "WHEN 100 * s.run <= 95 * s.tot THEN 'B' ELSE 'C' END AS abc FROM tr t LEFT JOIN sold s USING (product_id))",
+    "cover AS (SELECT a.product_id, a.abc, CASE WHEN a.abc IN ('A', 'B', 'C') AND cs.stock > 0 AND a.qty_90 > 0 "
+    "THEN round(CAST(cs.stock AS DECIMAL(38, 6)) / (a.qty_90 / 90.0), 2) ELSE 0 END AS cover_days "
+    "FROM abc a JOIN cs USING (product_id))",
+)
+
+DAYS_OF_COVER_SQL = _COVER + "SELECT product_id, abc, CAST(cover_days AS DOUBLE) AS cover_days FROM cover"
+
+COVER_DISTRIBUTION_SQL = _COVER + (
+    "SELECT abc, avg(cover_days) AS mean, quantile_cont(CAST(cover_days AS DOUBLE), 0.5) AS median, "
+    "CAST(min(cover_days) AS DOUBLE) AS min, CAST(max(cover_days) AS DOUBLE) AS max, "
+    "count(*) FILTER (WHERE cover_days > -1 AND cover_days <= 0) AS bin_0, "
+    "count(*) FILTER (WHERE cover_days > 0 AND cover_days <= 15) AS bin_15, "
+    "count(*) FILTER (WHERE cover_days > 15 AND cover_days <= 30) AS bin_30, "
+    "count(*) FILTER (WHERE cover_days > 30 AND cover_days <= 60) AS bin_60, "
+    "count(*) FILTER (WHERE cover_days > 60 AND cover_days <= 90) AS bin_90, "
+    "count(*) FILTER (WHERE cover_days > 90 AND cover_days <= 180) AS bin_180, "
+    "count(*) FILTER (WHERE cover_days > 180) AS bin_over_180 "
+    "FROM cover WHERE abc IN ('A', 'B', 'C') GROUP BY abc"
+)
