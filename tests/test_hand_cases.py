@@ -164,3 +164,26 @@ def test_empty_extract_gives_empty_reports(spark):
     assert inventory.current_stock(spark, root).count() == 0
     assert crosssell.sale_pair_rules(spark, root).count() == 0
     assert [r.products for r in replenishment.criticality_counts(spark, root).collect()] == [0] * 5
+
+
+def _levelwise_itemsets(baskets, min_support):
+    """Exact frequent sets by counting every candidate against every basket."""
+    need = D(str(min_support)) * len(baskets)
+    level = {frozenset([p]) for b in baskets for p in b}
+    found = {}
+    while level:
+        kept = {s: c for s in level if (c := sum(1 for b in baskets if s <= b)) >= need}
+        found.update(kept)
+        sets = list(kept)
+        level = {a | b for i, a in enumerate(sets) for b in sets[i + 1:] if len(a | b) == len(a) + 1}
+    return found
+
+
+def test_frequent_itemsets_match_an_exact_levelwise_count(spark, sf0001):
+    baskets = [frozenset(r.products) for r in crosssell.customer_baskets(spark, sf0001).collect()]
+    for min_support in (0.3, 0.15):
+        want = _levelwise_itemsets(baskets, min_support)
+        rows = crosssell.frequent_itemsets(spark, sf0001, min_support=min_support).collect()
+        got = {frozenset(r.items): r.freq for r in rows}
+        assert got == want
+        assert all(r.items == sorted(r.items) and abs(r.support - r.freq / len(baskets)) < 1e-12 for r in rows)
