@@ -187,3 +187,35 @@ def test_frequent_itemsets_match_an_exact_levelwise_count(spark, sf0001):
         got = {frozenset(r.items): r.freq for r in rows}
         assert got == want
         assert all(r.items == sorted(r.items) and abs(r.support - r.freq / len(baskets)) < 1e-12 for r in rows)
+
+
+def test_best_pattern_matches_subset_enumeration(spark):
+    import itertools
+    import random
+
+    rng = random.Random(3)
+    rows, baskets_of = [], {}
+    for customer in range(1, 9):
+        baskets_of[customer] = []
+        for s in range(rng.randint(4, 9)):
+            products = sorted(p for p in range(1, 8) if rng.random() < 0.5) or [rng.randint(1, 7)]
+            baskets_of[customer].append(set(products))
+            rows += [(customer, customer * 100 + s, p) for p in products]
+    items = spark.createDataFrame(rows, "customer_id long, sale_id long, product_id long")
+    got = {r.customer_id: (list(r.items), r.support) for r in baskets.best_patterns(items, baskets.basket_counts(items)).collect()}
+    want = {}
+    for customer, bs in baskets_of.items():
+        n = len(bs)
+        if n < 5:
+            continue
+        need = max(2, n // 3)
+        union = sorted(set().union(*bs))
+        found = [
+            (sum(1 for b in bs if set(c) <= b), list(c))
+            for k in range(2, 6) for c in itertools.combinations(union, k)
+        ]
+        found = [(s, c) for s, c in found if s >= need]
+        if found:
+            s, c = min(found, key=lambda x: (-x[0], -len(x[1]), x[1]))
+            want[customer] = (c, s)
+    assert got == want
