@@ -93,3 +93,26 @@ COVER_DISTRIBUTION_SQL = _COVER + (
     "count(*) FILTER (WHERE cover_days > 180) AS bin_over_180 "
     "FROM cover WHERE abc IN ('A', 'B', 'C') GROUP BY abc"
 )
+
+STOCK_SIGN_SUMMARY_SQL = with_(
+    LATEST_COUNTS, STOCK,
+    "signs AS (SELECT * FROM (VALUES ('negative'), ('zero'), ('positive')) v(sign))",
+    "per AS (SELECT CASE WHEN stock < 0 THEN 'negative' WHEN stock = 0 THEN 'zero' ELSE 'positive' END AS sign, "
+    "count(*) AS products FROM cs GROUP BY 1)",
+) + (
+    "SELECT s.sign, coalesce(p.products, 0) AS products, "
+    "round(100.0 * coalesce(p.products, 0) / nullif((SELECT count(*) FROM cs), 0), 2) AS share "
+    "FROM signs s LEFT JOIN per p USING (sign)"
+)
+
+BEST_SELLERS_SQL = TRAILING[:-1] + ",\n" + ",\n".join(
+    f"w{d} AS (SELECT {d} AS window_days, product_id, qty_{d} AS quantity, value_{d} AS value, "
+    f"sum(qty_{d}) OVER () AS window_units, sum(value_{d}) OVER () AS window_value, "
+    f"count(*) FILTER (WHERE qty_{d} > 0) OVER () AS window_skus FROM tr)"
+    for d in (30, 60, 90, 365)
+) + "\n" + " UNION ALL ".join(
+    f"(SELECT window_days, CAST(row_number() OVER (ORDER BY quantity DESC, product_id) AS INTEGER) AS rank, "
+    f"product_id, quantity, value, window_units, window_value, window_skus FROM w{d} WHERE quantity > 0 "
+    f"QUALIFY rank <= 5)"
+    for d in (30, 60, 90, 365)
+)
