@@ -116,3 +116,13 @@ BEST_SELLERS_SQL = TRAILING[:-1] + ",\n" + ",\n".join(
     f"QUALIFY rank <= 5)"
     for d in (30, 60, 90, 365)
 )
+
+PRODUCT_STATUS_SQL = TRAILING[:-1] + ",\n" + (
+    f"sl AS (SELECT l.product_id, c.sale_ts FROM lines l JOIN cur c USING (sale_id) WHERE c.sale_ts <= {AS_OF}),\n"
+    f"rec AS (SELECT s.product_id, coalesce(bool_or(sl.sale_ts < {AS_OF} - INTERVAL 365 DAY), false) AS has_old_sale "
+    "FROM cs s LEFT JOIN sl USING (product_id) GROUP BY s.product_id)\n"
+) + (
+    "SELECT cs.product_id, CASE WHEN tr.qty_365 <> 0 THEN 'Active' WHEN rec.has_old_sale THEN 'Inactive' "
+    "ELSE 'Never sold' END AS status, cs.stock > 0 AS in_stock "
+    "FROM cs JOIN tr USING (product_id) JOIN rec USING (product_id)"
+)
