@@ -126,3 +126,12 @@ PRODUCT_STATUS_SQL = TRAILING[:-1] + ",\n" + (
     "ELSE 'Never sold' END AS status, cs.stock > 0 AS in_stock "
     "FROM cs JOIN tr USING (product_id) JOIN rec USING (product_id)"
 )
+
+ABC_SUMMARY_SQL = _COVER + (
+    "SELECT a.abc, count(*) AS skus, sum(t.value_90) AS value_90, "
+    "round(100.0 * count(*) / (SELECT count(*) FROM abc), 2) AS sku_share, "
+    "round(100.0 * sum(t.value_90) / nullif((SELECT sum(value_90) FROM tr), 0), 2) AS value_share, "
+    "round(avg(cs.stock), 2) AS mean_stock, "
+    "round(sum(cs.stock) / nullif(sum(t.qty_90) / 90.0, 0), 2) AS cover_days "
+    "FROM abc a JOIN tr t USING (product_id) JOIN cs USING (product_id) GROUP BY a.abc"
+)

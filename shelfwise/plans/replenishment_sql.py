@@ -45,3 +45,10 @@ LAST_PURCHASES_SQL = (
     "SELECT r.product_id, r.rank, r.unit_price, r.quantity, r.purchase_ts, r.supplier_id, p.name AS supplier_name "
     "FROM r LEFT JOIN providers p USING (supplier_id) WHERE r.rank <= 3"
 )
+
+CRITICALITY_COUNTS_SQL = (
+    "SELECT v.criticality, count(sc.product_id) AS products, "
+    "count(*) FILTER (WHERE sc.long_lead) AS long_lead_products "
+    "FROM (VALUES ('Critical'), ('Very low'), ('Low'), ('Adequate'), ('Excess')) v(criticality) "
+    f"LEFT JOIN ({STOCK_COVERAGE_SUGGESTIONS_SQL}) sc USING (criticality) GROUP BY v.criticality"
+)
