@@ -135,3 +135,13 @@ ABC_SUMMARY_SQL = _COVER + (
     "round(sum(cs.stock) / nullif(sum(t.qty_90) / 90.0, 0), 2) AS cover_days "
     "FROM abc a JOIN tr t USING (product_id) JOIN cs USING (product_id) GROUP BY a.abc"
 )
+
+RECONCILIATION_SUMMARY_SQL = (
+    "SELECT count(*) AS pairs, count(*) FILTER (WHERE consistent) AS consistent_pairs, "
+    "count(DISTINCT product_id) AS products, "
+    "count(DISTINCT product_id) FILTER (WHERE consistent) AS consistent_products, "
+    "count(DISTINCT product_id) - count(DISTINCT product_id) FILTER (WHERE consistent) AS inconsistent_products, "
+    "round(100.0 * count(DISTINCT product_id) FILTER (WHERE consistent) / nullif(count(DISTINCT product_id), 0), 2) "
+    "AS consistent_share, max(gap) AS largest_gap "
+    f"FROM ({STOCK_RECONCILIATION_SQL}) r"
+)

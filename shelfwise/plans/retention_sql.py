@@ -43,3 +43,17 @@ COHORT_RETENTION_SQL = with_(
     "count(*) / s.cohort_size AS rate FROM yrs y JOIN coh c USING (customer_id) JOIN size s USING (cohort) "
     "GROUP BY c.cohort, y.year - c.cohort, s.cohort_size"
 )
+
+RETENTION_SUMMARY_SQL = (
+    'SELECT g.grain, round(avg(s.rate), 2) AS mean_rate, min(s.rate) AS min_rate, max(s.rate) AS max_rate, '
+    'round(avg(s.new), 2) AS mean_new, round(avg(s."returning"), 2) AS mean_returning '
+    "FROM (VALUES ('month'), ('quarter'), ('year')) g(grain) LEFT JOIN ("
+    "SELECT 'month' AS grain, retention_rate AS rate, CAST(NULL AS DOUBLE) AS new, "
+    'CAST(retained AS DOUBLE) AS "returning" '
+    f"FROM ({MONTHLY_RETENTION_SQL}) m "
+    "UNION ALL SELECT 'quarter', recurrence_rate, CAST(new AS DOUBLE), CAST(\"returning\" AS DOUBLE) "
+    f"FROM ({QUARTERLY_RECURRENCE_SQL}) q "
+    "UNION ALL SELECT 'year', recurrence_rate, CAST(new AS DOUBLE), CAST(\"returning\" AS DOUBLE) "
+    f"FROM ({ANNUAL_RECURRENCE_SQL}) y"
+    ") s USING (grain) GROUP BY g.grain"
+)
