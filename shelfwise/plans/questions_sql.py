@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the business-question jobs at their defaults."""
 
+from shelfwise.plans.inventory_sql import _COVER
 from shelfwise.plans.sql_fragments import AS_OF, COMPLETED_ANY, COMPLETED_STRICT, CURRENT_SALES, LINES, with_
 
 _LIVE = "live AS (SELECT * FROM skus WHERE active AND NOT deleted)"
@@ -153,3 +154,9 @@ SELLER_BY_CATEGORY_SQL = _SALES + (
     "JOIN skus k ON k.product_id = l.product_id AND k.active AND NOT k.deleted JOIN categories cat ON cat.category_id = k.category_id "
     "WHERE c.seller_id = 1000 AND cat.name IS NOT NULL GROUP BY 1"
 )
+
+NEGATIVE_STOCK_BY_CLASS_SQL = _COVER + (
+    "SELECT a.product_id, k.name, cs.stock, k.price FROM abc a JOIN cs USING (product_id) "
+    "JOIN skus k ON k.product_id = a.product_id AND k.active AND NOT k.deleted "
+    "WHERE a.abc = 'B' AND cs.stock < 0"
+)
