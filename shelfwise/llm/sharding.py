@@ -9,6 +9,8 @@ fixed size, so the search sees a bounded table however large the corpus.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def shard(docs: DataFrame, shards: int = 16, text: str = "text", key: str = "doc
 
 
 def _shard_of(ring: Column, firsts: list[int]) -> Column:
-    return F.size(F.filter(F.lit(firsts), lambda first: first <= ring)) - 1
+    return functools.reduce(lambda n, first: n + F.when(ring >= first, 1).otherwise(0), firsts[1:], F.lit(0))
 
 
 def _numbered(rows: DataFrame, key: str) -> DataFrame:
