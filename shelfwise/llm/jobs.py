@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, packing, sharding
+from shelfwise.llm import byte_bpe, packing, piece_counts, quality, sharding
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
+CONTEXT_TOKENS = 4096
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -45,3 +46,21 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard(docs, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it is good enough to train on."""
+    judged = quality.judge(documents(spark, root).select("doc_id", "text", "lang", "source"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document and whether it exceeds one context."""
+    docs = documents(spark, root).select("doc_id", "text")
+    counted = piece_counts.add_token_counts(docs, byte_bpe.default_tokenizer("piece_bpe_32k.model"))
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
