@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, packing, piece_counts, quality, sharding
+from shelfwise.llm import byte_bpe, ngram_join, packing, piece_counts, quality, sharding
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
@@ -64,3 +64,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return ngram_join.similar_documents(documents(spark, root))
