@@ -2,8 +2,8 @@
 
 N-grams follow one global order, rare ones first. Two sets that are similar
 enough share an n-gram among the first quarter of each, so only those are
-joined. Sets that meet this way form candidate clusters. There the order is
-cut into fragments: the overlap of each pair is counted in every fragment
+joined. Pairs that meet this way and whose sketches agree form candidate
+clusters. There the order is cut into fragments: the overlap of each pair is counted in every fragment
 separately and summed over fragments. These sums stay inside a task, which
 returns links that span the similar sets and not every pair, so a large
 group of near copies costs rows in proportion to its size.
@@ -26,10 +26,15 @@ from shelfwise.session import materialize
 
 WORDS = 5
 PERCENT = 75
-FREQUENT = 1 << 18  # n-grams whose frequency takes part in the order
+FREQUENT = 1 << 19  # n-grams whose frequency takes part in the order
 BLOCK = 1024  # sets of a cluster that are compared with as many others at a time
 FRAGMENT = 4096  # n-grams of the order counted at a time
 MOST_BROADCAST_ROWS = 1_000_000
+FEW = 16  # sets that meet at one n-gram and are paired one by one
+BINS = 128
+# Sketches rule out a pair only if so many bins are filled and so few of them
+# agree: six standard deviations below a similarity of 0.75.
+LEAST_BINS, LEAST_AGREEING = 100, 0.48
 
 
 def ordered_sets(texts: hashing.Texts, words: int, frequent: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,18 +59,38 @@ def signatures(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
     return hashing.mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
 
 
+def sketches(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """BINS bytes per set: of its hashes in each range the least one's low byte, 0 if there is none."""
+    owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    cell = owner * BINS + (grams >> np.uint64(57)).astype(np.int64)
+    first = np.ones(len(cell), bool)
+    first[1:] = cell[1:] != cell[:-1]
+    found = np.zeros((len(at) - 1) * BINS, np.uint8)
+    found[cell[first]] = grams[first] % np.uint64(255) + np.uint64(1)
+    return found.reshape(-1, BINS)
+
+
+def _may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS) for x in (a, b))
+    filled = ((a > 0) | (b > 0)).sum(axis=1)
+    agreeing = ((a == b) & (a > 0)).sum(axis=1)
+    return pa.array((filled < LEAST_BINS) | (agreeing >= LEAST_AGREEING * filled))
+
+
 _NONE = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 
 def _set_of(words: int) -> Callable:
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            sizes, nodes, sketched = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
             for block in hashing.blocks(texts):
                 grams, at = ordered_sets(block, words, *_NONE)
                 sizes.append(np.diff(at))
                 nodes.append(signatures(grams, at))
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes))], ["n_shingles", "node"])
+                sketched += [row.tobytes() for row in sketches(grams, at)]
+            columns = [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes)), pa.array(sketched, pa.binary())]
+            yield pa.StructArray.from_arrays(columns, ["n_shingles", "node", "sketch"])
 
     return describe
 
@@ -86,7 +111,9 @@ def _prefixes(words: int, percent: int, frequent: np.ndarray, times: np.ndarray)
             for block in hashing.blocks(batch.column(0)):
                 grams, at = ordered_sets(block, words, frequent, times)
                 size, node = np.diff(at), signatures(grams, at)
-                length = np.where(size > 0, size - (size * percent + 99) // 100 + 1, 0)
+                once = np.zeros(len(size), bool)
+                once[np.unique(node, return_index=True)[1]] = True
+                length = np.where(once & (size > 0), size - (size * percent + 99) // 100 + 1, 0)
                 row = np.repeat(np.arange(len(size)), length)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
                 yield pa.RecordBatch.from_arrays(
@@ -168,9 +195,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     with the same id; other columns are not read.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    described = texts.withColumn("_set", F.arrow_udf(_set_of(words), "n_shingles long, node long")("text"))
+    described = texts.withColumn("_set", F.arrow_udf(_set_of(words), "n_shingles long, node long, sketch binary")("text"))
     described = materialize(described.select("key", "_set.*"))
-    leaders = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"))
+    leaders = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
 
     only_text = texts.where(F.col("text").isNotNull()).select("text")
     times = only_text.mapInArrow(_repeated(words), "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
@@ -179,11 +206,19 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     order = np.argsort(frequent)
 
     prefixes = only_text.mapInArrow(_prefixes(words, percent, frequent[order], counted[order]), "gram long, size int, node long")
-    # Sizes of similar sets differ little, so neighbours by size connect all that can be similar.
+    meeting = prefixes.withColumn("sets", F.count("*").over(Window.partitionBy("gram"))).where("sets > 1")
+    few = meeting.where(F.col("sets") <= FEW).groupBy("gram").agg(F.collect_set(F.struct("node", "size")).alias("met")).where("size(met) > 1")
+    near_size = lambda a, b: 100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"])
+    others = lambda a: F.transform(F.filter("met", lambda b: (b["node"] < a["node"]) & near_size(a, b)), lambda b: F.struct(a["node"].alias("a"), b["node"].alias("b")))
+    pairs = few.select(F.inline(F.flatten(F.transform("met", others)))).distinct()
+    sketch = leaders.select("node", "sketch")
+    pairs = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
+    pairs = pairs.where(F.arrow_udf(_may_be_similar, "boolean")("sketch_a", "sketch_b")).select("a", "b")
+    # Where many meet, neighbours by size connect all that can be similar.
     by_size = Window.partitionBy("gram").orderBy("size", "node")
-    meeting = prefixes.select("gram", "size", F.col("node").alias("a"), F.lag("node").over(by_size).alias("b"), F.lag("size").over(by_size).alias("smaller"))
-    meeting = meeting.where((F.col("a") != F.col("b")) & (100 * F.col("smaller") >= percent * F.col("size")))
-    clusters = connected_components(meeting.select("a", "b")).withColumnRenamed("component", "cluster")
+    many = meeting.where(F.col("sets") > FEW).select("size", F.col("node").alias("a"), F.lag("node").over(by_size).alias("b"), F.lag("size").over(by_size).alias("smaller"))
+    many = many.where((F.col("a") != F.col("b")) & (100 * F.col("smaller") >= percent * F.col("size"))).select("a", "b")
+    clusters = connected_components(pairs.unionAll(many)).withColumnRenamed("component", "cluster")
 
     members = materialize(clusters.join(leaders, "node").select("node", "cluster", "key"))
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
