@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, ngram_join, packing, piece_counts, quality, sharding
+from shelfwise.llm import byte_bpe, ngram_join, packing, piece_counts, quality, sharding, vector_dedup
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
@@ -69,3 +69,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return ngram_join.similar_documents(documents(spark, root))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The links and the group of near copies of every embedding vector."""
+    return vector_dedup.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
