@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, ngram_join, packing, piece_counts, quality, sharding, vector_dedup
+from shelfwise.llm import byte_bpe, ngram_join, packing, piece_counts, quality, sharding, suffix_dedup, vector_dedup
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
@@ -74,3 +74,15 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The links and the group of near copies of every embedding vector."""
     return vector_dedup.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document once strings of 100 bytes that repeat earlier text are removed."""
+    docs = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return suffix_dedup.remove_repeats(docs).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
