@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _SPACE = np.zeros(256, bool)
@@ -27,7 +27,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=4)
 def _powers(base: int, bits: int) -> np.ndarray:
     factors = np.full(1 << bits, base, np.uint64)
     factors[0] = 1
@@ -38,7 +38,7 @@ class Substrings:
     """Hashes of any substrings of a byte array, equal for equal bytes."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(23, len(data).bit_length())
+        bits = max(21, len(data).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE[data] * _powers(_STEP, bits)[: len(data)], out=self.sums[1:])
         self.inverse = _powers(pow(_STEP, -1, 1 << 64), bits)

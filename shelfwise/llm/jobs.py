@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, ngram_join, packing, piece_counts, quality, sharding, suffix_dedup, vector_dedup
+from shelfwise.llm import byte_bpe, line_dedup, ngram_join, packing, piece_counts, quality, sharding, suffix_dedup, vector_dedup
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
@@ -86,3 +86,8 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with runs of lines that repeat earlier ones deleted."""
+    return line_dedup.remove_repeated_lines(documents(spark, root)).select("doc_id", "text", "n_removed_lines")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import hashing
+from shelfwise.llm.keys import keyed
 from shelfwise.session import materialize
 
 SPAN = 100
@@ -91,12 +92,13 @@ def _windows(span: int, gram: int) -> Callable:
     return windows
 
 
-def _open_windows(span: int) -> Callable:
+def _open_windows(span: int, text: str) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, version, text, open_windows in zip(*(batch.column(c) for c in ("key", "version", "text", "open"))):
-                data = text.as_py().encode()
+            texts = batch.column("row").field(text)
+            for key, version, whole, open_windows in zip(batch.column("key"), batch.column("version"), texts, batch.column("open")):
+                data = whole.as_py().encode()
                 for window in open_windows.as_py():
                     start, starts = divmod(window["place"], 128)
                     rows.append((window["gram"], key.as_py(), version.as_py(), start, data[start : start + starts - 1 + span]))
@@ -175,11 +177,8 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, text: str = "text", key: s
     text, and equal rows count as one document with one result. Columns
     named kept and spans are replaced, all others stay.
     """
-    own = [c for c in docs.columns if c not in ("kept", "spans")]
+    rows = keyed(docs, text, key, without=("kept", "spans"))
     whole = F.coalesce(F.col(f"row.{text}"), F.lit(""))
-    rows = docs.select(F.struct(*own).alias("row")).select(
-        "row", F.coalesce(F.col(f"row.{key}").cast("long"), F.lit(-(1 << 63))).alias("key"), F.hash(whole).alias("version")
-    )
     texts = rows.select("key", "version", whole.alias("text"))
     windows = texts.mapInArrow(_windows(span, GRAM), "gram long, context long, key long, version int, place long, known boolean")
     same_gram = Window.partitionBy("gram")
@@ -197,8 +196,9 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, text: str = "text", key: s
         )
     )
     open_windows = found.where("size(open) > 0").select("key", "version", "open")
-    with_text = texts.join(open_windows, ["key", "version"])
-    cut = with_text.mapInArrow(_open_windows(span), "gram long, key long, version int, start long, bytes binary").distinct()
+    # Whole rows, as in the last join, so that both use one shuffle of the texts.
+    with_text = rows.join(open_windows, ["key", "version"])
+    cut = with_text.mapInArrow(_open_windows(span, text), "gram long, key long, version int, start long, bytes binary").distinct()
     repeated = cut.repartition("gram").sortWithinPartitions("gram").mapInArrow(_suffix_order(span), "key long, version int, start long")
     repeated = repeated.groupBy("key", "version").agg(F.collect_list("start").alias("starts"))
 
