@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, line_dedup, ngram_join, packing, piece_counts, quality, sharding, suffix_dedup, vector_dedup
+from shelfwise.llm import byte_bpe, line_dedup, ngram_join, packing, piece_counts, quality, sharding, suffix_dedup, suffix_tree_lm, vector_dedup
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
 CONTEXT_TOKENS = 4096
+FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +92,12 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with runs of lines that repeat earlier ones deleted."""
     return line_dedup.remove_repeated_lines(documents(spark, root)).select("doc_id", "text", "n_removed_lines")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model finds every document; one in seven is held out of its training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT_FOLD
+    scored = suffix_tree_lm.score_texts(documents(spark, root), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -205,3 +205,13 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, text: str = "text", key: s
     result = F.arrow_udf(_kept(span), "kept binary, spans array<struct<start: long, length: long>>")
     joined = rows.join(found.select("key", "version", "copies"), ["key", "version"], "left").join(repeated, ["key", "version"], "left")
     return joined.withColumn("_result", result(whole, "copies", "starts")).select("row.*", "_result.*")
+
+
+def keep_characters(removed: DataFrame, text: str = "text") -> DataFrame:
+    """The documents of `remove_repeats` with `text` cut to what stayed; characters cut in part go."""
+    whole = F.arrow_udf(_decoded, "string")("kept")
+    return removed.withColumn(text, F.when(F.size("spans") > 0, whole).otherwise(F.col(text))).drop("kept", "spans")
+
+
+def _decoded(kept: pa.Array) -> pa.Array:
+    return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
