@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _SPACE = np.zeros(256, bool)
@@ -38,7 +38,7 @@ class Substrings:
     """Hashes of any substrings of a byte array, equal for equal bytes."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(21, len(data).bit_length())
+        bits = max(20, len(data).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE[data] * _powers(_STEP, bits)[: len(data)], out=self.sums[1:])
         self.inverse = _powers(pow(_STEP, -1, 1 << 64), bits)
@@ -66,6 +66,7 @@ def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Texts]:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
         yield Texts(row, offsets[row : end + 1] - offsets[row], data[offsets[row] : offsets[end]])
         row = end
+    pa.default_memory_pool().release_unused()  # workers live on and serve other stages
 
 
 def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

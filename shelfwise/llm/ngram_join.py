@@ -13,6 +13,7 @@ Equal sets are one node throughout, however many documents have them.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,6 +33,7 @@ FRAGMENT = 4096  # n-grams of the order counted at a time
 MOST_BROADCAST_ROWS = 1_000_000
 FEW = 16  # sets that meet at one n-gram and are paired one by one
 BINS = 128
+BLOCKS_COUNTED = 8  # blocks of texts whose repeated n-grams are counted together
 # Sketches rule out a pair only if so many bins are filled and so few of them
 # agree: six standard deviations below a similarity of 0.75.
 LEAST_BINS, LEAST_AGREEING = 100, 0.48
@@ -98,9 +100,10 @@ def _set_of(words: int) -> Callable:
 def _repeated(words: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [ordered_sets(block, words, *_NONE)[0] for block in hashing.blocks(batch.column(0))]
-            grams, times = np.unique(np.concatenate([_NONE[0], *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[times > 1].view(np.int64)), pa.array(times[times > 1])], ["gram", "times"])
+            sets = (ordered_sets(block, words, *_NONE)[0] for block in hashing.blocks(batch.column(0)))
+            while found := list(itertools.islice(sets, BLOCKS_COUNTED)):
+                grams, times = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams[times > 1].view(np.int64)), pa.array(times[times > 1])], ["gram", "times"])
 
     return count
 

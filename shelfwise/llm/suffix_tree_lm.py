@@ -28,7 +28,7 @@ from shelfwise.llm import hashing
 from shelfwise.session import materialize
 
 DEPTH = 5
-LEAST_SHARE = 2e-6  # of all positions, for a context
+LEAST_SHARE = 5e-6  # of all positions, for a context
 LEAST_DIVERGENCE = 0.01  # nats between a context's distribution and its suffix's
 SMOOTHING = 5.0  # weight of the shorter context, in observations
 END = ord("\n")
@@ -84,22 +84,23 @@ def build(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarra
     code = np.full(256, len(seen), np.int64)  # bytes that never occurred share the last code
     code[seen] = np.arange(len(seen))
     width = len(seen) + 1
-    counts: dict[tuple[int, int], np.ndarray] = {}
-    order = np.lexsort((context, depth))
+    order = np.lexsort((context, depth))  # shorter contexts come first
     depth, context, byte, n = depth[order], context[order], byte[order], n[order]
     edges = np.flatnonzero(np.concatenate([[True], (depth[1:] != depth[:-1]) | (context[1:] != context[:-1]), [True]])) if len(n) else []
+    chances = {(0, 0): np.full(width, 1 / width, np.float32)}
+    wanted = {(0, 0)}
     for a, b in zip(edges, edges[1:]):
-        counts[int(depth[a]), int(context[a])] = row = np.zeros(width)
+        d, c = int(depth[a]), int(context[a])
+        row = np.zeros(width)
         row[code[byte[a:b]]] = n[a:b]
-    top = counts.get((0, 0), np.zeros(width))
-    chances = {(0, 0): (top + 1) / (top.sum() + width)}
-    wanted = {(0, 0)}
-    for (d, c), row in counts.items():  # shorter contexts come first
-        if d:
-            shorter = chances[d - 1, c & ((1 << 8 * (d - 1)) - 1)]
-            chances[d, c] = own = (row + SMOOTHING * shorter) / (row.sum() + SMOOTHING)
-            if (own * np.log(own / shorter)).sum() >= LEAST_DIVERGENCE:
-                wanted |= {(k, c & ((1 << 8 * k) - 1)) for k in range(1, d + 1)}
+        if d == 0:
+            chances[0, 0] = ((row + 1) / (row.sum() + width)).astype(np.float32)
+            continue
+        shorter = chances[d - 1, c & ((1 << 8 * (d - 1)) - 1)]
+        own = (row + SMOOTHING * shorter) / (row.sum() + SMOOTHING)
+        chances[d, c] = own.astype(np.float32)
+        if (own * np.log(own / shorter)).sum() >= LEAST_DIVERGENCE:
+            wanted |= {(k, c & ((1 << 8 * k) - 1)) for k in range(1, d + 1)}
     nodes = {key: i for i, key in enumerate(sorted(wanted))}
     child = np.full((len(nodes) + 1, width), len(nodes), np.int32)
     score = np.zeros((len(nodes) + 1, width), np.float32)
@@ -179,13 +180,14 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
     words = counts.where(F.col("table") == WORDS).select(F.col("item").alias("word"), "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = (words.where(F.col("word") == END_WORD).first() or (END_WORD, 0))[1]
-    held = words.where(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
-    held_words = held["word"].to_numpy(np.int64).view(np.uint64)
+    held = words.where(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    held_words = held["word"].to_numpy().view(np.uint64)
     order = np.argsort(held_words)
-    contexts = _contexts(counts).toPandas()
-    tree = build(*(contexts[c].to_numpy(np.int64) for c in ("depth", "context", "byte", "n")))
+    contexts = _contexts(counts).toArrow()
+    tree = build(*(contexts[c].to_numpy() for c in ("depth", "context", "byte", "n")))
+    del contexts
 
-    scorer = F.arrow_udf(_scorer(tree, held_words[order], held["n"].to_numpy(np.int64)[order]), SCORED)
+    scorer = F.arrow_udf(_scorer(tree, held_words[order], held["n"].to_numpy()[order]), SCORED)
     scored = docs.select("key", "trained", F.monotonically_increasing_id().alias("row"), scorer("text").alias("s"))
     scored = materialize(scored.select("key", "trained", "row", "s.*"))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word")
