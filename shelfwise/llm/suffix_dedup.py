@@ -208,10 +208,10 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, text: str = "text", key: s
 
 
 def keep_characters(removed: DataFrame, text: str = "text") -> DataFrame:
-    """The documents of `remove_repeats` with `text` cut to what stayed; characters cut in part go."""
-    whole = F.arrow_udf(_decoded, "string")("kept")
-    return removed.withColumn(text, F.when(F.size("spans") > 0, whole).otherwise(F.col(text))).drop("kept", "spans")
-
+    """The documents of `remove_repeats` with `text` cut to what stayed.
 
-def _decoded(kept: pa.Array) -> pa.Array:
-    return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
+    A character that was cut in part goes, as do replacement characters
+    (U+FFFD) in a text that was cut.
+    """
+    whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    return removed.withColumn(text, F.when(F.size("spans") > 0, whole).otherwise(F.col(text))).drop("kept", "spans")
