@@ -13,7 +13,6 @@ Equal sets are one node throughout, however many documents have them.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,7 +32,7 @@ FRAGMENT = 4096  # n-grams of the order counted at a time
 MOST_BROADCAST_ROWS = 1_000_000
 FEW = 16  # sets that meet at one n-gram and are paired one by one
 BINS = 128
-BLOCKS_COUNTED = 8  # blocks of texts whose repeated n-grams are counted together
+GRAMS_COUNTED = 8_000_000  # at a time in a task, to find those that repeat
 # Sketches rule out a pair only if so many bins are filled and so few of them
 # agree: six standard deviations below a similarity of 0.75.
 LEAST_BINS, LEAST_AGREEING = 100, 0.48
@@ -98,12 +97,23 @@ def _set_of(words: int) -> Callable:
 
 
 def _repeated(words: int) -> Callable:
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        grams = np.concatenate([_NONE[0], *found])
+        grams.sort()
+        edges = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1], [True]])) if len(grams) else np.zeros(1, np.int64)
+        times, start = np.diff(edges), edges[:-1]
+        return pa.RecordBatch.from_arrays([pa.array(grams[start[times > 1]].view(np.int64)), pa.array(times[times > 1])], ["gram", "times"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            sets = (ordered_sets(block, words, *_NONE)[0] for block in hashing.blocks(batch.column(0)))
-            while found := list(itertools.islice(sets, BLOCKS_COUNTED)):
-                grams, times = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams[times > 1].view(np.int64)), pa.array(times[times > 1])], ["gram", "times"])
+            for block in hashing.blocks(batch.column(0)):
+                found.append(ordered_sets(block, words, *_NONE)[0])
+                size += len(found[-1])
+                if size >= GRAMS_COUNTED:
+                    yield counted(found)
+                    found, size = [], 0
+        yield counted(found)
 
     return count
 
