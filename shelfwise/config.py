@@ -34,7 +34,6 @@ class CrossSellParams:
     years: int = 1
     min_support: float = 0.005
     min_confidence: float = 0.05
-    basket_cap: int = 100
     popular_n: int = 10
 
 
@@ -65,7 +64,7 @@ PROFILE_A = TenantProfile(
         champion_frequency=34, loyal_frequency=4, recent_frequency=1,
         lapsed_after=180, inactive_after=730,
     ),
-    cross_sell=CrossSellParams(basket="customer", years=3, min_support=0.3, min_confidence=0.3, basket_cap=50),
+    cross_sell=CrossSellParams(basket="customer", years=3, min_support=0.3, min_confidence=0.3),
     anomalies=AnomalyParams(method="zscore"),
     quotes_enabled=True,
 )
@@ -79,7 +78,7 @@ PROFILE_B = TenantProfile(
         champion_decile=10, loyal_decile=7, recent_decile=6,
         lapsed_after=365, inactive_after=730,
     ),
-    cross_sell=CrossSellParams(basket="sale", years=1, min_support=0.0001, min_confidence=0.05, basket_cap=50),
+    cross_sell=CrossSellParams(basket="sale", years=1, min_support=0.0001, min_confidence=0.05),
     anomalies=AnomalyParams(method="tukey"),
 )
 
@@ -87,7 +86,7 @@ PROFILE_C = TenantProfile(
     name="C",
     split_person_type=True,
     segments=SegmentRules(),
-    cross_sell=CrossSellParams(basket="customer", years=1, min_support=0.005, min_confidence=0.05, basket_cap=100),
+    cross_sell=CrossSellParams(basket="customer", years=1, min_support=0.005, min_confidence=0.05),
     anomalies=AnomalyParams(method="tukey"),
 )
 

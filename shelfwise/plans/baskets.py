@@ -198,16 +198,16 @@ def basket_funnel(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     history = basket_lines(p.x.sale_orders, p.x.order_lines, as_of, years=200).join(
         p.counts.select("customer_id"), "customer_id", "left_semi"
     )
-    sizes = history.groupBy("sale_id").agg(F.count_distinct("product_id").alias("_k")).groupBy().agg(
-        F.count_if(F.col("_k") == 1).alias("single-product sales"),
-        F.count_if(F.col("_k") > 1).alias("multi-product sales"),
+    sizes = history.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_k")).groupBy().agg(
+        F.count_if(F.col("_k") == 1).alias("single-line sales"),
+        F.count_if(F.col("_k") > 1).alias("multi-line sales"),
     )
     wide = counts.withColumn("_j", F.lit(0)).join(methods.withColumn("_j", F.lit(0)), "_j").join(
         sizes.withColumn("_j", F.lit(0)), "_j"
     )
     names = [
         "customers with baskets", "skipped: fewer than 5 baskets", "eligible", "method: pattern",
-        "method: favourites", "single-product sales", "multi-product sales",
+        "method: favourites", "single-line sales", "multi-line sales",
     ]
     out = wide.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("step"), F.lit(n).alias("stage"), F.col(f"`{n}`").cast("bigint").alias("value"))

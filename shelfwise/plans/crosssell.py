@@ -1,12 +1,10 @@
-"""Cross-selling: product pair rules over recent multi-line sales or customers.
+"""Cross-selling: product pair rules and itemsets over recent sales.
 
 Only 1 -> 1 rules are kept, so exact pair counts give the whole answer.
 Products below the support threshold are removed before pairs are formed
 (a pair can never be more frequent than either product), each basket
-emits each pair once (a < b) and rules are mirrored afterwards. Customer
-baskets keep at most `cap` products, so no basket emits more than
-cap * (cap - 1) / 2 pairs however many sales a customer has. Thresholds are
-compared in decimals, so 0.005 * 1400 is exactly 7.
+emits each pair once (a < b) and rules are mirrored afterwards. Thresholds
+are compared in decimals, so 0.005 * 1400 is exactly 7.
 """
 
 from __future__ import annotations
@@ -39,7 +37,7 @@ def basket_lines(sale_orders: DataFrame, order_lines: DataFrame, as_of, years: i
     sales = completed_sales(sale_orders, cut, cols=("customer_id", "sale_ts")).where(
         F.col("sale_ts") > F.timestamp_add("YEAR", F.lit(-years), cut)
     )
-    lines = sale_lines(sales, order_lines, ("product_id", "item_type"), ("customer_id", "sale_ts"))
+    lines = sale_lines(sales, order_lines, ("product_id", "item_type", "quantity"), ("customer_id", "sale_ts"))
     return lines.where((F.col("item_type") == "P") & F.col("product_id").isNotNull()).drop("item_type")
 
 
@@ -97,20 +95,6 @@ def pair_rules(items: DataFrame, basket: str, min_support: float, min_confidence
     )
 
 
-def customer_basket_sets(baskets: DataFrame, cap: int = 100) -> DataFrame:
-    """Each customer's distinct products, keeping the `cap` lowest ids.
-
-    `row_number() <= cap` is limited per map task before the shuffle, so
-    the walk-in customer's thousands of products never travel whole.
-    """
-    distinct = baskets.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
-    w = Window.partitionBy("customer_id").orderBy("product_id")
-    capped = distinct.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= cap)
-    return capped.groupBy("customer_id").agg(F.array_sort(F.collect_list("product_id")).alias("products")).withColumn(
-        "size", F.size("products")
-    )
-
-
 class CrossSellPlan:
     """Basket lines and pruned baskets of one extract, each computed once.
 
@@ -132,17 +116,9 @@ class CrossSellPlan:
     def baskets(self) -> DataFrame:
         return materialize(pruned_baskets(self.lines, self.popular_n))
 
-    def customer_baskets(self, cap: int = 100) -> DataFrame:
-        return customer_basket_sets(self.baskets, cap)
-
     def sale_rules(self, min_support=0.005, min_confidence=0.05) -> DataFrame:
         return pair_rules(self.baskets.select("sale_id", "product_id"), "sale_id", min_support, min_confidence)
 
-    def customer_rules(self, min_support=0.005, min_confidence=0.05, cap: int = 100) -> DataFrame:
-        items = materialize(self.customer_baskets(cap).select("customer_id", F.explode("products").alias("product_id")))
-        rules = pair_rules(items, "customer_id", min_support, min_confidence)
-        return rules.withColumn("both_pct", pct("both", "N"))
-
 
 def basket_size_profile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, years: int = 1) -> DataFrame:
     """Recent completed sales per number of product lines; single-line share."""
@@ -171,58 +147,31 @@ def sale_pair_rules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_sup
     return conform(CrossSellPlan(spark, root, as_of).sale_rules(min_support, min_confidence), RULES_DDL)
 
 
-def customer_baskets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, cap: int = 100) -> DataFrame:
-    """Each customer's capped set of distinct recently bought products."""
-    return conform(CrossSellPlan(spark, root, as_of).customer_baskets(cap), "customer_id bigint, products array<bigint>, size int")
-
-
-def customer_pair_rules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_support: float = 0.005,
-                        min_confidence: float = 0.05, cap: int = 100) -> DataFrame:
-    """Rules counted over customers: who buys one product also buys another."""
-    rules = CrossSellPlan(spark, root, as_of).customer_rules(min_support, min_confidence, cap)
-    return conform(rules, RULES_DDL + ", both_pct double")
+def customer_products(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every product each customer bought in recent multi-line sales.
 
-
-class ItemsetExplosion(ValueError):
-    """The exact set of frequent itemsets is too large to materialise."""
-
-
-def check_itemset_volume(baskets: DataFrame, min_support: float, max_sets: int, probe: int = 64) -> None:
-    """Raise if the answer provably exceeds `max_sets` rows.
-
-    When at least two baskets share k products, all 2^k - 1 subsets of the
-    shared part are frequent at any support of two baskets or fewer. The
-    largest baskets (a bounded probe of `probe` rows) are intersected
-    pairwise; a shared part that is too large stops the job with a clear
-    error instead of an out-of-memory failure deep in the mining.
+    The basket size comes from a count per customer, so a customer with very
+    many products is never gathered in one place.
     """
-    stats = baskets.groupBy().agg(F.count(F.lit(1)).alias("n")).first()
-    n = stats["n"] if stats else 0
-    if n == 0 or Decimal(str(min_support)) * n > 2:
-        return
-    top = baskets.orderBy(F.desc(F.size("products"))).limit(probe).select(
-        F.monotonically_increasing_id().alias("i"), "products"
-    ).persist()
-    try:
-        a, b = top.alias("a"), top.alias("b")
-        shared = (
-            a.join(b, F.col("a.i") < F.col("b.i"))
-            .select(F.size(F.array_intersect("a.products", "b.products")).alias("k"))
-            .groupBy().agg(F.max("k").alias("k")).first()
-        )
-    finally:
-        top.unpersist()
-    k = (shared["k"] or 0) if shared else 0
-    if k >= 2 and (2 ** k - 1) > max_sets:
-        raise ItemsetExplosion(
-            f"two baskets share {k} products, so at least 2^{k}-1 itemsets meet min_support={min_support}; "
-            f"raise min_support or lower the basket cap"
+    p = CrossSellPlan(spark, root, as_of)
+    bought = multi_line(p.lines).where(F.col("customer_id").isNotNull())
+    bought = bought.join(F.broadcast(popular(p.lines, p.popular_n).select("product_id")), "product_id", "left_anti")
+    # One row per sale first, so that a product's sales are counted and not collected.
+    per_sale = bought.groupBy("customer_id", "product_id", "sale_id").agg(F.sum("quantity").alias("quantity"), F.max("sale_ts").alias("sale_ts"))
+    products = materialize(
+        per_sale.groupBy("customer_id", "product_id").agg(
+            F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("quantity"), F.max("sale_ts").alias("last_sale")
         )
+    )
+    sizes = products.groupBy("customer_id").agg(F.count(F.lit(1)).alias("basket_size"))
+    return conform(
+        products.join(sizes, "customer_id"),
+        "customer_id bigint, product_id bigint, sales bigint, quantity decimal(28,3), last_sale timestamp_ntz, basket_size bigint",
+    )
 
 
-def frequent_itemsets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_support: float = 0.005,
-                      cap: int = 100, max_sets: int = 20_000_000) -> DataFrame:
-    """All product sets in at least min_support * N customer baskets (exact).
+def sale_itemsets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_support: float = 0.01) -> DataFrame:
+    """All product sets in at least min_support * N recent sales (exact).
 
     Mined with MLlib's parallel FP-Growth; its threshold is lowered by a
     hair and the exact decimal threshold is applied afterwards, so binary
@@ -230,11 +179,10 @@ def frequent_itemsets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_s
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = CrossSellPlan(spark, root, as_of).customer_baskets(cap).select("products")
-    check_itemset_volume(baskets, min_support, max_sets)
-    n = baskets.groupBy().agg(F.count(F.lit(1)).alias("N")).withColumn("_k", F.lit(0))
+    lines = CrossSellPlan(spark, root, as_of).lines
+    baskets = materialize(lines.groupBy("sale_id").agg(F.collect_set("product_id").alias("products")).select("products"))
     model = FPGrowth(itemsCol="products", minSupport=min_support * (1 - 1e-9), minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.withColumn("_k", F.lit(0)).join(F.broadcast(n), "_k")
+    sets = model.freqItemsets.withColumn("N", F.lit(baskets.count()))
     out = sets.where(F.col("freq") >= _dec(min_support) * F.col("N")).select(
         F.array_sort("items").alias("items"), "freq", (F.col("freq") / F.col("N")).cast("double").alias("support")
     )
@@ -251,7 +199,7 @@ def rule_coverage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_suppo
     stock = stock_by_product(latest_counts(p.x.stock_counts, ts(as_of))).select(
         "product_id", (F.col("stock") > 0).alias("in_stock")
     )
-    sold = p.lines.select("product_id").distinct().groupBy().agg(F.count(F.lit(1)).alias("skus_sold"))
+    sold = multi_line(p.lines).select("product_id").distinct().groupBy().agg(F.count(F.lit(1)).alias("skus_sold"))
     in_rules = (
         rules.select(F.col("base").alias("product_id")).unionByName(rules.select(F.col("recommended").alias("product_id")))
         .distinct().groupBy().agg(F.count(F.lit(1)).alias("skus_in_rules"))

@@ -32,9 +32,3 @@ SALE_PAIR_RULES_SQL = _BASKETS[:-1] + ",\n" + (
     "FROM pairs JOIN cnt cb ON cb.product_id = base JOIN cnt cr ON cr.product_id = recommended, n "
     "WHERE both_ >= 0.005 * n AND both_ >= 0.05 * cb.c"
 )
-
-CUSTOMER_BASKETS_SQL = _BASKETS[:-1] + ",\n" + (
-    "cp AS (SELECT DISTINCT customer_id, product_id FROM bk WHERE customer_id IS NOT NULL)\n"
-    "SELECT customer_id, list_sort(list(product_id)) AS products, count(*) AS size FROM "
-    "(SELECT * FROM cp QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY product_id) <= 100) GROUP BY 1"
-)

@@ -93,6 +93,15 @@ def report_csv_export(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sep:
     return conform(lake.read_csv(spark, path, REPORT_DDL, sep=sep), REPORT_DDL)
 
 
+def import_log(extracted: DataFrame, published: DataFrame | None) -> DataFrame:
+    """The extracted import log with the stamps of earlier refreshes, which only the published log has."""
+    if published is None:
+        return extracted
+    stamps = published.where(F.col("processed_ts").isNotNull()).groupBy("log_id").agg(F.max("processed_ts").alias("_stamp"))
+    joined = extracted.join(stamps, "log_id", "left").withColumn("processed_ts", F.coalesce("_stamp", "processed_ts"))
+    return joined.select(extracted.columns)
+
+
 def daily_analytics_refresh(
     spark: SparkSession,
     root: str,
@@ -112,11 +121,12 @@ def daily_analytics_refresh(
     from shelfwise.plans import anomalies, forecast, inventory, quotes, replenishment, retention, revenue, segmentation
 
     x = Extract(spark, root)
-    gate = pending_counts(x.import_runs).where(F.col("tenant") == tenant).first()
+    base = f"{publish_root(spark, target)}/{tenant}"
+    log = import_log(x.import_runs, lake.read_current(spark, f"{base}/config/import_log"))
+    gate = pending_counts(log).where(F.col("tenant") == tenant).first()
     schema = "table string, rows bigint"
     if gate is None or not gate["run_needed"]:
         return spark.createDataFrame([], schema)
-    base = f"{publish_root(spark, target)}/{tenant}"
     jobs = {
         "annual_revenue": lambda: revenue.annual_revenue(spark, root, as_of, target=base),
         "monthly_revenue": lambda: revenue.monthly_store_revenue(spark, root, as_of, target=base),
@@ -142,7 +152,7 @@ def daily_analytics_refresh(
     for name, job in jobs.items():
         published = job()
         counts.append(published.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
-    stamped = conform(stamp_processed(x.import_runs, tenant, run_at), LOG_DDL)
+    stamped = conform(stamp_processed(log, tenant, run_at), LOG_DDL)
     lake.replace_table(stamped, f"{base}/config/import_log")
     out = counts[0]
     for c in counts[1:]:

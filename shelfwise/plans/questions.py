@@ -149,14 +149,15 @@ def negative_stock_by_class(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 # ---------------------------------------------------------------- ledger
 
-def unique_moves(x: Extract) -> DataFrame:
-    return x.stock_moves.dropDuplicates(["movement_id"])
+def unique_moves(x: Extract, wanted: Column) -> DataFrame:
+    """The moves that meet `wanted`, each once. Repeats are equal rows, so the filter comes first and reaches the scan."""
+    return x.stock_moves.where(wanted).dropDuplicates(["movement_id"])
 
 
 def movement_by_type_day(spark: SparkSession, root: str, day="2025-06-30") -> DataFrame:
     """Units moved per movement type on one day."""
     start = ts(as_datetime(day).date())
-    moves = unique_moves(Extract(spark, root)).where(in_range("movement_ts", start, F.timestamp_add("DAY", F.lit(1), start)))
+    moves = unique_moves(Extract(spark, root), in_range("movement_ts", start, F.timestamp_add("DAY", F.lit(1), start)))
     out = moves.groupBy("movement_type").agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("moves"))
     return conform(out, "movement_type string, quantity decimal(28,3), moves bigint")
 
@@ -171,7 +172,7 @@ def products_without_movement(spark: SparkSession, root: str, start="2025-06-01"
 
 def stock_flow(spark: SparkSession, root: str, start="2025-06-01", end="2025-07-01") -> DataFrame:
     """Units entered, exited and net over [start, end)."""
-    moves = unique_moves(Extract(spark, root)).where(in_range("movement_ts", ts(start), ts(end)))
+    moves = unique_moves(Extract(spark, root), in_range("movement_ts", ts(start), ts(end)))
     zero = F.lit(0).cast("decimal(28,3)")
     out = moves.groupBy().agg(
         F.coalesce(F.sum(F.when(F.col("movement_type") == "E", F.col("quantity"))), zero).alias("entries"),
@@ -183,7 +184,7 @@ def stock_flow(spark: SparkSession, root: str, start="2025-06-01", end="2025-07-
 def inbound_ranking(spark: SparkSession, root: str, start="2025-06-01", end="2025-07-01") -> DataFrame:
     """Live products ranked by units received over [start, end)."""
     x = Extract(spark, root)
-    moves = unique_moves(x).where((F.col("movement_type") == "E") & in_range("movement_ts", ts(start), ts(end)))
+    moves = unique_moves(x, (F.col("movement_type") == "E") & in_range("movement_ts", ts(start), ts(end)))
     per = moves.groupBy("product_id").agg(F.sum("quantity").alias("received")).join(
         live(x.skus).select("product_id", "name"), "product_id"
     )
@@ -197,7 +198,7 @@ def inbound_ranking(spark: SparkSession, root: str, start="2025-06-01", end="202
 def latest_receipts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """The latest purchase receipts into stock of live products."""
     x = Extract(spark, root)
-    moves = unique_moves(x).where(
+    moves = unique_moves(x, 
         (F.col("movement_type") == "E") & (F.col("origin") == "C") & (F.col("movement_ts") <= ts(as_of))
     ).join(live(x.skus).select("product_id", "name"), "product_id")
     out = top_k(moves, [F.desc("movement_ts"), F.desc("seq"), F.desc("movement_id")], k).orderBy("rank")
@@ -514,12 +515,11 @@ def segment_ticket(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
     x = Extract(spark, root)
     seg = _segments(spark, root, as_of).select("customer_id", "segment")
     sales = sales_of(x, as_of, strict=False, cols=("customer_id", "sale_ts", "total"))
-    per = sales.join(seg, "customer_id").groupBy("segment").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("total").alias("revenue"), F.count_distinct("customer_id").alias("customers")
-    )
-    whole = sales.groupBy().agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("total").alias("revenue"), F.count_distinct("customer_id").alias("customers")
-    ).withColumn("segment", F.lit("All"))
+    # Sales are summed per customer before the join, so no customer's sales meet in one task.
+    buyers = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"), F.sum("total").alias("revenue"))
+    totals = [F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"), F.count("customer_id").alias("customers")]
+    per = buyers.join(seg, "customer_id").groupBy("segment").agg(*totals)
+    whole = buyers.groupBy().agg(*totals).withColumn("segment", F.lit("All"))
     out = per.unionByName(whole).withColumn("ticket", ticket())
     return conform(out, "segment string, sales bigint, revenue decimal(28,2), customers bigint, ticket double")
 
@@ -563,3 +563,30 @@ def segment_top_customers(spark: SparkSession, root: str, segment: str = "Champi
         x.shoppers.select("customer_id", "name"), "customer_id", "left"
     ).orderBy("rank")
     return conform(out, "rank int, customer_id bigint, name string, recency int, frequency bigint, monetary decimal(28,2)")
+
+
+def loyal_ticket_comparison(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The average ticket of loyal customers against that of all completed sales."""
+    loyal = _segments(spark, root, as_of).where(F.col("segment").isin("Loyal low", "Loyal high")).select("customer_id", F.lit(True).alias("loyal"))
+    sales = sales_of(Extract(spark, root), as_of, strict=False, cols=("customer_id", "sale_ts", "total"))
+    buyers = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"), F.sum("total").alias("revenue")).join(loyal, "customer_id", "left")
+
+    def average(of: Column) -> Column:
+        value = F.try_divide(F.sum(F.when(of, F.col("revenue"))), F.sum(F.when(of, F.col("sales"))))
+        return F.round(value, 2).cast("decimal(18,2)")
+
+    out = buyers.agg(average(F.col("loyal")).alias("loyal_ticket"), average(F.lit(True)).alias("overall_ticket"))
+    out = out.withColumn("difference", F.col("loyal_ticket") - F.col("overall_ticket"))
+    change = F.round(F.try_divide(100 * F.col("difference"), F.col("overall_ticket")), 2)
+    return conform(
+        out.withColumn("change_pct", change.cast("double")),
+        "loyal_ticket decimal(18,2), overall_ticket decimal(18,2), difference decimal(18,2), change_pct double",
+    )
+
+
+def category_products(spark: SparkSession, root: str, category: str = "Ferragens") -> DataFrame:
+    """The live products of all categories with one exact name."""
+    x = Extract(spark, root)
+    named = x.categories.where(F.col("name") == category).select("category_id")
+    out = live(x.skus).join(named, "category_id", "left_semi").orderBy("product_id")
+    return conform(out, "product_id bigint, name string, brand string, barcode string, price decimal(18,2), cost decimal(18,2)")

@@ -160,3 +160,8 @@ NEGATIVE_STOCK_BY_CLASS_SQL = _COVER + (
     "JOIN skus k ON k.product_id = a.product_id AND k.active AND NOT k.deleted "
     "WHERE a.abc = 'B' AND cs.stock < 0"
 )
+
+CATEGORY_PRODUCTS_SQL = """
+SELECT product_id, name, brand, barcode, price, cost FROM skus
+WHERE active AND NOT deleted AND category_id IN (SELECT category_id FROM categories WHERE name = 'Ferragens')
+"""

@@ -29,9 +29,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Taken from `spark.checkpoint.dir` or the context's checkpoint folder;
-    raises if neither is set, because a node-local default would not survive
-    losing that node.
+    Taken from `spark.checkpoint.dir` or the context's checkpoint folder; with
+    neither set, a folder under the warehouse, never a node-local one.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -39,16 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        # Single-machine session with no folder configured: every task runs
-        # on this host, so a fresh private folder here is shared by all.
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "set spark.checkpoint.dir (a shared folder) or pass an explicit target path"
-    )
+    # The warehouse is shared by all executors too.
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def publish_root(spark: SparkSession, target: str | None = None) -> str:

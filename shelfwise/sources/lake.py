@@ -100,12 +100,16 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return write_version(df, path)
 
 
-def replace_snapshot(df: DataFrame, path: str, date_col: str) -> DataFrame:
+def replace_snapshot(df: DataFrame, path: str, date_col: str, date=None) -> DataFrame:
     """Idempotent dated history: replace the dates present in `df`, keep others.
 
-    Returns the rows now stored for those dates.
+    With `date`, all rows are of that date, which is replaced even if there
+    are none. Returns the rows now stored for those dates.
     """
     spark = df.sparkSession
+    if date is not None:
+        df.drop(date_col).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={date.isoformat()}")
+        return spark.read.schema(df.schema).parquet(path).where(F.col(date_col) == F.lit(date)).select(*df.columns)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -169,6 +173,10 @@ def flatten_lists(df: DataFrame, sep: str = "|") -> DataFrame:
     return df.select(*cols)
 
 
+# Stands for NULL in landed text, where an empty text is a value.
+LANDED_NULL = "\u0001"
+
+
 def export_csv(df: DataFrame, path: str, sep: str = ";", list_sep: str = "|") -> str:
     """Write a report as delimited UTF-8 text with a header; replaces `path`."""
     opts = dict(CSV_OPTIONS, sep=sep)
@@ -183,7 +191,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, sep: str
 def land_transient(df: DataFrame, root: str, name: str, sep: str = ",") -> str:
     """Transient layer: the raw extract as delimited text with a header."""
     path = f"{root.rstrip('/')}/transient/{name}"
-    df.write.mode("overwrite").options(**dict(CSV_OPTIONS, sep=sep)).csv(path)
+    df.write.mode("overwrite").options(**dict(CSV_OPTIONS, sep=sep, nullValue=LANDED_NULL)).csv(path)
     return path
 
 
@@ -192,7 +200,8 @@ def to_bronze(spark: SparkSession, csv_path: str, schema: str | StructType, root
     from shelfwise.functions import ts
 
     path = f"{root.rstrip('/')}/bronze/{name}"
-    bronze = read_csv(spark, csv_path, schema, sep).withColumn("extracted_at", ts(extracted_at))
+    landed = spark.read.schema(schema).options(**dict(CSV_OPTIONS, sep=sep, nullValue=LANDED_NULL)).csv(csv_path)
+    bronze = landed.withColumn("extracted_at", ts(extracted_at))
     bronze.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -212,8 +221,8 @@ def to_silver(bronze: DataFrame, key_cols: Sequence[str], root: str, name: str)
 
 def to_gold(silver: DataFrame, root: str, name: str, run_date) -> DataFrame:
     """Gold: a dated copy of silver; a rerun replaces only its run_date."""
-    from shelfwise.functions import ts
+    from shelfwise.functions.columns import as_datetime
 
     path = f"{root.rstrip('/')}/gold/{name}"
-    dated = silver.withColumn("run_date", F.to_date(ts(run_date)))
-    return replace_snapshot(dated, path, "run_date")
+    date = as_datetime(run_date).date()
+    return replace_snapshot(silver.withColumn("run_date", F.lit(date)), path, "run_date", date)

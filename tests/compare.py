@@ -24,13 +24,10 @@ def duckdb_rows(root: str, sql: str):
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, (decimal.Decimal, float, int)) and not isinstance(v, bool):
-        f = float(v)
-        return None if math.isnan(f) else f
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() + 0
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -39,18 +36,22 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6)) for x in row)
+    return tuple((x is None, 0 if x is None else round(float(x), 3) if isinstance(x, (int, float, decimal.Decimal)) else str(x)) for x in row)
 
 
-def assert_same_rows(spark_df, names, rows, tol: float = 0.011):
-    """Same columns, same multiset of rows (numbers within `tol`)."""
+def assert_same_rows(spark_df, names, rows, tol: float = 0.0101):
+    """Same columns, same multiset of rows.
+
+    Ids, counts and decimals must be equal. Where either side is a double,
+    the values may differ by `tol`, one step of a value rounded to 2 places.
+    """
     assert spark_df.columns == names, (spark_df.columns, names)
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
     want = sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         for name, a, b in zip(names, g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= tol * max(1.0, abs(b)) * (1 if abs(b) < 1e6 else 1e-6) or abs(a - b) <= tol, (name, g, w)
+            if a is not None and b is not None and (isinstance(a, float) or isinstance(b, float)):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=tol), (name, g, w)
             else:
                 assert a == b, (name, g, w)

@@ -179,14 +179,38 @@ def _levelwise_itemsets(baskets, min_support):
     return found
 
 
-def test_frequent_itemsets_match_an_exact_levelwise_count(spark, sf0001):
-    baskets = [frozenset(r.products) for r in crosssell.customer_baskets(spark, sf0001).collect()]
-    for min_support in (0.3, 0.15):
-        want = _levelwise_itemsets(baskets, min_support)
-        rows = crosssell.frequent_itemsets(spark, sf0001, min_support=min_support).collect()
-        got = {frozenset(r.items): r.freq for r in rows}
-        assert got == want
-        assert all(r.items == sorted(r.items) and abs(r.support - r.freq / len(baskets)) < 1e-12 for r in rows)
+def test_sale_itemsets_match_an_exact_levelwise_count(spark, sf0001):
+    lines = crosssell.CrossSellPlan(spark, sf0001).lines.select("sale_id", "product_id").distinct().collect()
+    sales = {}
+    for line in lines:
+        sales.setdefault(line.sale_id, set()).add(line.product_id)
+    want = _levelwise_itemsets([frozenset(s) for s in sales.values()], 0.01)
+    rows = crosssell.sale_itemsets(spark, sf0001, min_support=0.01).collect()
+    assert {frozenset(r["items"]): r.freq for r in rows} == want
+    assert len(rows) == len(want)
+
+
+def test_customer_products_count_sales_and_sizes(spark, sf0001):
+    rows = crosssell.customer_products(spark, sf0001).collect()
+    sizes = {}
+    for r in rows:
+        sizes.setdefault(r.customer_id, []).append(r)
+    assert rows and all(r.basket_size == len(own) for own in sizes.values() for r in own)
+
+
+def test_empty_text_and_empty_results_survive_the_layers(spark, tmp_path):
+    from shelfwise.sources import lake
+
+    schema = "k long, name string"
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "x")], schema)
+    landed = lake.land_transient(df, str(tmp_path), "t")
+    bronze = lake.to_bronze(spark, landed, schema, str(tmp_path), "t", "2025-07-01")
+    assert {r.k: r.name for r in bronze.collect()} == {1: "", 2: None, 3: "x"}
+    silver = lake.to_silver(bronze, ["k"], str(tmp_path), "t")
+    assert {r.k for r in lake.to_gold(silver, str(tmp_path), "t", "2025-07-01").collect()} == {1, 3}
+    assert lake.to_gold(silver.where("false"), str(tmp_path), "t", "2025-07-02").count() == 0
+    assert lake.to_gold(silver.where("false"), str(tmp_path), "t", "2025-07-01").count() == 0
+    assert lake.to_gold(silver, str(tmp_path), "t", "2025-07-02").count() == 2
 
 
 def test_best_pattern_matches_subset_enumeration(spark):
