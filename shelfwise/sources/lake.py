@@ -70,16 +70,27 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(version_path(path, versions[-1]))
 
 
-def write_version(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as the next version of the table and return it read back."""
-    spark = df.sparkSession
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def next_version_path(spark: SparkSession, path: str) -> str:
+    """The folder for a table's next version."""
     versions = committed_versions(spark, path)
     fs, _ = _fs_and_path(spark, path)
     nxt = (versions[-1] if versions else 0) + 1
     # Skip numbers left by attempts that never committed.
     while fs.exists(_fs_and_path(spark, version_path(path, nxt))[1]):
         nxt += 1
-    target = version_path(path, nxt)
+    return version_path(path, nxt)
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as the next version of the table and return it read back."""
+    spark = df.sparkSession
+    target = next_version_path(spark, path)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

@@ -1,12 +1,11 @@
-"""Incremental upsert of landed files into a published table.
+"""Incremental upsert of landed files into a table kept by key.
 
 The file source's checkpoint records which files were processed, so a file
-is read once; each micro-batch is merged into the current table version and
-written as a new version (never in place). The merge keeps, per key, the
-row greatest by the order columns, which is idempotent and order-free: a
-batch replayed after a failure, or batches arriving in any order, give the
-same table. A batch that raises is not committed and is retried on the next
-start.
+is read once; each micro-batch is merged into the table and rewrites only
+the buckets it touches. The merge keeps, per key, the row greatest by the
+order columns, which is idempotent and order-free: a batch replayed after a
+failure, or batches arriving in any order, give the same table. A batch that
+raises is not committed and is retried on the next start.
 """
 
 from __future__ import annotations
@@ -14,19 +13,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import parse_ddl
 from shelfwise.operators.latest import latest_per_key
-from shelfwise.sources.lake import read_current, write_version
+from shelfwise.sources.keyed import merge, read_keyed
 
 
-def merge_batch(batch: DataFrame, table_path: str, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Merge one batch into the table: greatest `order` wins per key."""
-    spark = batch.sparkSession
-    cols = [c for c in batch.columns if c not in keys]
-    current = read_current(spark, table_path)
-    combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    merged = latest_per_key(combined, keys, order, cols).select(*batch.columns)
-    write_version(merged, table_path)
+def landed_files(spark: SparkSession, landing: str, schema: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the files in a folder; the schema is declared, never inferred."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(landing)
+
+
+def merge_stream(stream: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str], order: Sequence[str], mode: str = "append") -> None:
+    """Merge everything that has arrived into the table, batch by batch, then stop."""
+
+    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
+        merge(batch, table_path, keys, order)
+
+    query = (
+        stream.writeStream.foreachBatch(merge_batch)
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def ingest_files(
@@ -40,31 +55,43 @@ def ingest_files(
     fmt: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Process every file landed so far (`availableNow`) and return the table.
+    """Process every file landed so far and return the table."""
+    merge_stream(landed_files(spark, landing, schema, fmt, files_per_batch), table_path, checkpoint, keys, order)
+    return read_keyed(spark, table_path, schema)
 
-    The schema is declared, never inferred from the files.
-    """
-    reader = spark.readStream.schema(schema).format(fmt)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.load(landing)
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch, table_path, keys, order)
+BALANCE_DDL = (
+    "product_id bigint, store_id bigint, balance decimal(18,3), last_move_ts timestamp_ntz, "
+    "entered decimal(28,3), exited decimal(28,3), moves bigint"
+)
 
-    query = (
-        stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+
+def running_balances(moves: DataFrame) -> DataFrame:
+    """Balance and totals per product and store over a stream (or table) of ledger moves.
+
+    Repeated moves count once however late they come, so their ids stay in
+    the stream's state; keep it in RocksDB for a large ledger.
+    """
+    quantity = F.col("quantity")
+    state = moves.dropDuplicates(["movement_id"]).groupBy("product_id", "store_id").agg(
+        F.max_by("balance_after", F.struct("movement_ts", "seq")).alias("balance"),
+        F.max("movement_ts").alias("last_move_ts"),
+        F.sum(F.when(F.col("movement_type") == "E", quantity).otherwise(0)).alias("entered"),
+        F.sum(F.when(F.col("movement_type") == "S", quantity).otherwise(0)).alias("exited"),
+        F.count(F.lit(1)).alias("moves"),
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"ingestion failed: {query.exception()}")
-    table = read_current(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], schema)
-    return table
+    return state.select(*[F.col(c).cast(t) for c, t in parse_ddl(BALANCE_DDL)])
+
+
+def keep_balances(spark: SparkSession, landing: str, schema: str, table_path: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Bring the published balances up to date with all moves landed so far.
+
+    Each batch publishes the full new state of the pairs it changed, so a
+    repeated batch writes the same rows again.
+    """
+    moves = landed_files(spark, landing, schema, files_per_batch=files_per_batch)
+    merge_stream(running_balances(moves), table_path, checkpoint, ["product_id", "store_id"], ["moves"], mode="update")
+    return read_keyed(spark, table_path, BALANCE_DDL)
 
 
 def latest_state(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
