@@ -90,4 +90,5 @@ PROFILE_C = TenantProfile(
     anomalies=AnomalyParams(method="tukey"),
 )
 
+PROFILES = (PROFILE_A, PROFILE_B, PROFILE_C)
 DEFAULT_PROFILE = PROFILE_C

@@ -40,3 +40,23 @@ def with_next(
         .withColumn(name, F.coalesce("_next_in", "_next_bucket"))
         .drop("_next_in", "_next_bucket", "_bucket")
     )
+
+
+def with_sum_before(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, weight: Column, name: str
+) -> DataFrame:
+    """Add `name` = sum of `weight` over the earlier rows of the key, split by bucket in the same way."""
+    keys = list(keys)
+    rows = df.withColumn("_bucket", bucket).withColumn("_weight", weight)
+    earlier = (Window.unboundedPreceding, -1)
+    inside = F.sum("_weight").over(Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(*earlier))
+    totals = rows.groupBy(*keys, "_bucket").agg(F.sum("_weight").alias("_total"))
+    offsets = totals.select(
+        *keys, "_bucket", F.sum("_total").over(Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*earlier)).alias("_offset")
+    )
+    return (
+        rows.withColumn("_inside", inside)
+        .join(offsets, [*keys, "_bucket"])
+        .withColumn(name, F.coalesce("_inside", F.lit(0)) + F.coalesce("_offset", F.lit(0)))
+        .drop("_bucket", "_weight", "_inside", "_offset")
+    )

@@ -92,11 +92,14 @@ def trailing_ratio_of(sale_orders: DataFrame, order_lines: DataFrame, cut: Colum
 
 def mad_of(lines: DataFrame, cut: Column, threshold: float = 0.5) -> DataFrame:
     q = F.col("quantity").cast("double")
-    med = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"), F.median(q).alias("median")).where(
+    # Lines are counted per product and quantity first, so that a best seller's
+    # lines never meet in one task; both medians weight quantities by their count.
+    sizes = lines.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_c"))
+    med = sizes.groupBy("product_id").agg(F.sum("_c").alias("_n"), F.percentile(q, F.lit(0.5), F.col("_c")).alias("median")).where(
         F.col("_n") >= 5
     )
-    dev = lines.join(med.select("product_id", "median"), "product_id").groupBy("product_id").agg(
-        F.median(F.abs(q - F.col("median"))).alias("mad")
+    dev = sizes.join(med.select("product_id", "median"), "product_id").groupBy("product_id").agg(
+        F.percentile(F.abs(q - F.col("median")), F.lit(0.5), F.col("_c")).alias("mad")
     ).where(F.col("mad") > 0)
     stats = med.join(dev, "product_id")
     scored = recent(lines, cut).join(stats, "product_id").withColumn(

@@ -63,42 +63,47 @@ def basket_counts(items: DataFrame) -> DataFrame:
 
 
 def best_patterns(items: DataFrame, counts: DataFrame, max_items: int = MAX_ITEMS) -> DataFrame:
-    """customer_id, items (ascending ids), support for customers with a pattern."""
-    eligible = counts.where(F.col("n") >= MIN_BASKETS)
-    it = items.join(eligible.select("customer_id"), "customer_id", "left_semi")
-    a = it.select("customer_id", "sale_id", F.col("product_id").alias("a"))
-    b = it.select("customer_id", "sale_id", F.col("product_id").alias("b"))
-    occurrences = a.join(b, ["customer_id", "sale_id"]).where(F.col("a") < F.col("b"))
+    """customer_id, items (ascending ids), support for customers with a pattern.
+
+    Products meet within their sale, and each customer's best support is found
+    by an aggregate before anything is joined on the customer, so a customer
+    with very many sales is spread over tasks.
+    """
+    a = items.select("customer_id", "sale_id", F.col("product_id").alias("a"))
+    b = items.select("sale_id", F.col("product_id").alias("b"))
+    occurrences = a.join(b, "sale_id").where(F.col("a") < F.col("b"))
     support = occurrences.groupBy("customer_id", "a", "b").agg(F.count(F.lit(1)).alias("support"))
-    support = support.join(eligible, "customer_id").where(F.col("support") >= F.col("threshold"))
-    top_support = support.groupBy("customer_id").agg(F.max("support").alias("best"))
-    top_pairs = support.join(top_support, "customer_id").where(F.col("support") == F.col("best")).select(
-        "customer_id", "a", "b", "best"
+    best = (
+        support.groupBy("customer_id").agg(F.max("support").alias("support"))
+        .join(counts.where(F.col("n") >= MIN_BASKETS), "customer_id")
+        .where(F.col("support") >= F.col("threshold"))
+        .select("customer_id", "support")
     )
+    top_pairs = support.join(best, ["customer_id", "support"])
     pair_sales = occurrences.join(top_pairs, ["customer_id", "a", "b"])
+    pair = ["customer_id", "a", "b", "support"]
     closure = (
-        pair_sales.join(it.select("customer_id", "sale_id", F.col("product_id").alias("x")), ["customer_id", "sale_id"])
-        .groupBy("customer_id", "a", "b", "best", "x")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .where(F.col("_c") == F.col("best"))
-        .groupBy("customer_id", "a", "b", "best")
-        .agg(F.array_sort(F.collect_list("x")).alias("closure"))
+        pair_sales.join(items.select("sale_id", F.col("product_id").alias("x")), "sale_id")
+        .groupBy(*pair, "x").agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_c") == F.col("support"))
+        .groupBy(*pair).agg(F.array_sort(F.collect_list("x")).alias("closure"))
     )
-    length = F.least(F.lit(max_items), F.size("closure"))
-    longest = closure.groupBy("customer_id").agg(F.max(length).alias("_len"))
-    candidates = closure.join(longest, "customer_id").where(F.size("closure") >= F.col("_len")).select(
-        "customer_id", "best", F.slice("closure", 1, F.col("_len")).alias("items")
-    )
-    return candidates.groupBy("customer_id").agg(F.min("items").alias("items"), F.first("best").alias("support"))
+    items_of = F.slice("closure", 1, max_items)
+    # Most items first, then the smallest id list.
+    choice = F.min(F.struct((-F.size(items_of)).alias("size"), items_of.alias("items"), "support")).alias("best")
+    return closure.groupBy("customer_id").agg(choice).select("customer_id", "best.items", "best.support")
 
 
 def favourite_products(lines: DataFrame, customers: DataFrame, k: int = FAVOURITES) -> DataFrame:
-    """Each given customer's k products on most lines (ties: lowest id)."""
-    per = lines.join(customers, "customer_id", "left_semi").groupBy("customer_id", "product_id").agg(
-        F.count(F.lit(1)).alias("_lines")
-    )
+    """Each given customer's k products on most lines (ties: lowest id).
+
+    The ranking comes before the join: Spark then cuts it to k rows a
+    customer in every task before it shuffles.
+    """
+    per = lines.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("_lines"))
     w = Window.partitionBy("customer_id").orderBy(F.desc("_lines"), "product_id")
-    return per.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select("customer_id", "product_id")
+    top = per.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    return top.join(customers, "customer_id", "left_semi").select("customer_id", "product_id")
 
 
 class BasketPlan:
@@ -148,11 +153,11 @@ class BasketPlan:
         return pat_rows.unionByName(fav)
 
     def recent(self, k: int = 3) -> DataFrame:
-        sales = self.lines.select("customer_id", "sale_id", "sale_ts").distinct().join(
+        sales = self.lines.select("customer_id", "sale_id", "sale_ts").distinct()
+        w = Window.partitionBy("customer_id").orderBy(F.desc("sale_ts"), F.desc("sale_id"))
+        last = sales.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).join(
             self.patterns.select("customer_id"), "customer_id", "left_semi"
         )
-        w = Window.partitionBy("customer_id").orderBy(F.desc("sale_ts"), F.desc("sale_id"))
-        last = sales.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         ids = self.items.join(last.select("sale_id"), "sale_id", "left_semi").select("sale_id", "product_id")
         products = labelled(ids, self.x.skus, ["sale_id"], "_labels").select(
             "sale_id", F.array_join("_labels", ", ").alias("products")

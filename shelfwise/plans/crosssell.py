@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, pct, ts
 from shelfwise.operators.sales import completed_sales, sale_lines
-from shelfwise.session import materialize
+from shelfwise.session import materialize, publish_root
+from shelfwise.sources.lake import export_csv
 from shelfwise.sources.tables import Extract
 
 RULES_DDL = (
@@ -189,32 +190,158 @@ def sale_itemsets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_suppo
     return conform(out, "items array<bigint>, freq bigint, support double")
 
 
-def rule_coverage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_support: float = 0.005,
-                  min_confidence: float = 0.05) -> DataFrame:
-    """Share of last year's SKUs in any rule; in-stock share of rule products."""
+def coverage_of(p: CrossSellPlan, rules: DataFrame) -> DataFrame:
+    """One row: products sold, products in any rule, and how many rule products are in stock."""
     from shelfwise.plans.inventory import latest_counts, stock_by_product
 
-    p = CrossSellPlan(spark, root, as_of)
-    rules = materialize(p.sale_rules(min_support, min_confidence).select("base", "recommended"))
-    stock = stock_by_product(latest_counts(p.x.stock_counts, ts(as_of))).select(
-        "product_id", (F.col("stock") > 0).alias("in_stock")
+    stock = stock_by_product(latest_counts(p.x.stock_counts, ts(p.as_of))).where(F.col("stock") > 0).select(
+        "product_id", F.lit(1).alias("in_stock")
+    )
+    roles = rules.select(F.inline(F.array(
+        F.struct(F.col("base").alias("product_id"), F.lit(1).alias("is_base"), F.lit(0).alias("is_recommended")),
+        F.struct(F.col("recommended").alias("product_id"), F.lit(0).alias("is_base"), F.lit(1).alias("is_recommended")),
+    ))).groupBy("product_id").agg(F.max("is_base").alias("is_base"), F.max("is_recommended").alias("is_recommended"))
+    sold = multi_line(p.lines).select("product_id").distinct()
+    totals = sold.join(roles, "product_id", "left").join(stock, "product_id", "left").agg(
+        F.count(F.lit(1)).alias("skus_sold"), F.count("is_base").alias("skus_in_rules"),
+        F.sum("is_base").alias("bases"), F.sum("is_recommended").alias("recommendations"),
+        F.sum(F.col("is_base") * F.coalesce("in_stock", F.lit(0))).alias("bases_in_stock"),
+        F.sum(F.col("is_recommended") * F.coalesce("in_stock", F.lit(0))).alias("recommendations_in_stock"),
     )
-    sold = multi_line(p.lines).select("product_id").distinct().groupBy().agg(F.count(F.lit(1)).alias("skus_sold"))
-    in_rules = (
-        rules.select(F.col("base").alias("product_id")).unionByName(rules.select(F.col("recommended").alias("product_id")))
-        .distinct().groupBy().agg(F.count(F.lit(1)).alias("skus_in_rules"))
+    return totals.select(
+        "skus_sold", "skus_in_rules", pct("skus_in_rules", "skus_sold").alias("rule_share"),
+        pct("bases_in_stock", "bases").alias("base_in_stock_share"),
+        pct("recommendations_in_stock", "recommendations").alias("recommended_in_stock_share"),
     )
 
-    def stocked_share(col: str, name: str) -> DataFrame:
-        prods = rules.select(F.col(col).alias("product_id")).distinct().join(stock, "product_id", "left")
-        return prods.groupBy().agg(pct(F.count_if(F.coalesce("in_stock", F.lit(False))), F.count(F.lit(1))).alias(name))
 
-    parts = [sold, in_rules, stocked_share("base", "base_in_stock_share"), stocked_share("recommended", "recommended_in_stock_share")]
-    out = parts[0].withColumn("_k", F.lit(0))
-    for part in parts[1:]:
-        out = out.join(part.withColumn("_k", F.lit(0)), "_k")
-    out = out.withColumn("rule_share", pct("skus_in_rules", "skus_sold"))
+def rule_coverage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_support: float = 0.005,
+                  min_confidence: float = 0.05) -> DataFrame:
+    """Share of last year's SKUs in any rule; in-stock share of rule products."""
+    p = CrossSellPlan(spark, root, as_of)
     return conform(
-        out,
+        coverage_of(p, p.sale_rules(min_support, min_confidence)),
         "skus_sold bigint, skus_in_rules bigint, rule_share double, base_in_stock_share double, recommended_in_stock_share double",
     )
+
+
+# Products of one basket that meet the others in one task.
+PRODUCTS_PER_SLICE = 256
+
+
+def count_pairs(items: DataFrame, basket: str) -> DataFrame:
+    """Baskets holding both a and b (a < b), for (basket, product) rows.
+
+    A wide basket (a customer with thousands of products) is cut into slices
+    of first products, which meet the whole basket in tasks of their own.
+    """
+    sizes = items.groupBy(basket).agg(F.ceil(F.count(F.lit(1)) / PRODUCTS_PER_SLICE).cast("int").alias("slices"))
+    rows = items.join(sizes, basket)
+    a = rows.select(F.struct(basket, F.pmod(F.hash("product_id"), F.col("slices")).alias("slice")).alias("cell"), F.col("product_id").alias("a"))
+    b = rows.select(basket, F.col("product_id").alias("b"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    b = b.select(F.struct(basket, "slice").alias("cell"), "b")
+    return a.join(b, "cell").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
+
+
+REPORT_DDL = (
+    "mode string, base bigint, recommended bigint, base_name string, base_category string, recommended_name string, "
+    "recommended_category string, support double, confidence double, lift double, sales_base bigint, sales_recommended bigint, "
+    "sales_both bigint, customers_base bigint, customers_recommended bigint, customers_both bigint"
+)
+MODES = {"sales": "sale_id", "customers": "customer_id"}
+
+
+def rules_by_mode(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Pair rules over sales and over customers, each with the counts of both.
+
+    `baskets` holds distinct (sale, customer, product) rows. Products too rare
+    for a rule in either mode are removed before pairs are formed.
+    """
+    items = {m: materialize(baskets.where(F.col(key).isNotNull()).select(key, "product_id").distinct()) for m, key in MODES.items()}
+    totals = None
+    products = None
+    for m, key in MODES.items():
+        total = items[m].select(key).distinct().agg(F.count(F.lit(1)).alias(f"{m}_total"))
+        totals = total if totals is None else totals.crossJoin(total)  # one row each
+        count = items[m].groupBy("product_id").agg(F.count(F.lit(1)).alias(m))
+        products = count if products is None else products.join(count, "product_id", "full")
+    counts = {m: F.coalesce(m, F.lit(0)).alias(m) for m in MODES}
+    products = products.select("product_id", *counts.values()).crossJoin(F.broadcast(totals))
+
+    def frequent(count: str, m: str) -> Column:
+        return F.col(count) >= _dec(min_support) * F.col(f"{m}_total")
+
+    products = materialize(products.where(frequent("sales", "sales") | frequent("customers", "customers")))
+    pairs = None
+    for m, key in MODES.items():
+        found = count_pairs(items[m].join(products.select("product_id"), "product_id", "left_semi"), key)
+        found = found.select("a", "b", *[(F.col("both") if n == m else F.lit(0)).alias(f"{n}_both") for n in MODES])
+        pairs = found if pairs is None else pairs.unionByName(found)
+    pairs = pairs.groupBy("a", "b").agg(*[F.sum(f"{m}_both").alias(f"{m}_both") for m in MODES])
+    both_ways = F.inline(F.array(
+        F.struct(F.col("a").alias("base"), F.col("b").alias("recommended")),
+        F.struct(F.col("b").alias("base"), F.col("a").alias("recommended")),
+    ))
+    base = products.select(F.col("product_id").alias("base"), *[F.col(m).alias(f"{m}_base") for m in MODES], *[f"{m}_total" for m in MODES])
+    recommended = products.select(F.col("product_id").alias("recommended"), *[F.col(m).alias(f"{m}_recommended") for m in MODES])
+    rules = pairs.select("*", both_ways).drop("a", "b").join(base, "base").join(recommended, "recommended")
+
+    def of(m: str) -> DataFrame:
+        both, first, second, n = (F.col(f"{m}_{c}") for c in ("both", "base", "recommended", "total"))
+        kept = rules.where(frequent(f"{m}_both", m) & (both > 0) & (both >= _dec(min_confidence) * first))
+        return kept.select(
+            F.lit(m).alias("mode"), "*", half_up(both / n, 5).alias("support"), (both / first).alias("confidence"),
+            half_up((both / first) / (second / n), 2).alias("lift"),
+        )
+
+    return of("sales").unionByName(of("customers"))
+
+
+def cross_sell_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_support: float = 0.005,
+                      min_confidence: float = 0.05, target: str | None = None) -> DataFrame:
+    """Products bought together by sale and by customer, with names, categories and both kinds of counts.
+
+    Also writes, under `<target>/cross_sell`, one rules file per mode, the
+    popular products left out, and the share of the assortment in the rules.
+    """
+    p = CrossSellPlan(spark, root, as_of)
+    names = p.x.skus.select("product_id", "name", "category_id").join(
+        p.x.categories.select("category_id", F.col("name").alias("category")), "category_id", "left"
+    )
+    rules = rules_by_mode(p.baskets, min_support, min_confidence)
+    for role in ("base", "recommended"):
+        rules = rules.join(
+            names.select(F.col("product_id").alias(role), F.col("name").alias(f"{role}_name"), F.col("category").alias(f"{role}_category")),
+            role, "left",
+        )
+    rules = materialize(conform(rules, REPORT_DDL))
+    folder = f"{publish_root(spark, target)}/cross_sell"
+    for mode in MODES:
+        of_mode = rules.where(F.col("mode") == mode)
+        export_csv(of_mode, f"{folder}/rules_{mode}")
+        export_csv(coverage_of(p, of_mode), f"{folder}/coverage_{mode}")
+    export_csv(popular(p.lines, p.popular_n).join(names, "product_id", "left").select("rank", "product_id", "name", "category", "lines"), f"{folder}/popular")
+    return rules
+
+
+def customer_recommendations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    """The k products each customer never bought that the sale rules suggest most strongly."""
+    p = CrossSellPlan(spark, root, as_of)
+    rules = materialize(p.sale_rules().select("base", "recommended", "confidence"))
+    sales = completed_sales(p.x.sale_orders, ts(as_of), cols=("customer_id", "sale_ts"), with_customer=True)
+    bought = sale_lines(sales, p.x.order_lines, ("product_id",), ("customer_id",)).where(F.col("product_id").isNotNull())
+    bought = materialize(bought.select("customer_id", "product_id").distinct())
+    live = p.x.skus.where(F.col("active") & ~F.col("deleted")).select("product_id", "name")
+    # The strongest rule of each candidate; of equal ones, that with the smallest base.
+    best = F.min(F.struct((-F.col("confidence")).alias("order"), "base")).alias("best")
+    offers = (
+        bought.withColumnRenamed("product_id", "base").join(rules, "base")
+        .groupBy("customer_id", F.col("recommended").alias("product_id")).agg(best)
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .join(live, "product_id")
+    )
+    w = Window.partitionBy("customer_id").orderBy("best.order", "product_id")
+    out = offers.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", "product_id", "name", "best.base", (-F.col("best.order")).alias("confidence")
+    )
+    return conform(out, "customer_id bigint, rank int, product_id bigint, name string, base bigint, confidence double")

@@ -16,6 +16,7 @@ from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, ts, whole_days
 from shelfwise.operators.sales import completed_sales
 from shelfwise.operators.sequence import with_next
+from shelfwise.session import materialize
 from shelfwise.sources.tables import Extract
 
 MIN_ORDERS = 6
@@ -28,13 +29,9 @@ CADENCE_DDL = (
 )
 
 
-def frequent_sales(sale_orders: DataFrame, as_of, min_orders: int = MIN_ORDERS) -> DataFrame:
-    """Completed sales of customers with at least `min_orders` of them."""
-    sales = completed_sales(sale_orders, ts(as_of), cols=("customer_id", "sale_ts"), with_customer=True)
-    frequent = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders")).where(
-        F.col("orders") >= min_orders
-    )
-    return sales.join(frequent, "customer_id")
+def customer_sales(sale_orders: DataFrame, as_of) -> DataFrame:
+    """Completed sales with a customer, computed once: rhythm and slots both read them."""
+    return materialize(completed_sales(sale_orders, ts(as_of), cols=("customer_id", "sale_ts"), with_customer=True))
 
 
 def cadence_label(per_week: Column, weekdays: Column, mean_gap: Column, std_gap: Column, span: Column) -> Column:
@@ -53,8 +50,12 @@ def cadence_label(per_week: Column, weekdays: Column, mean_gap: Column, std_gap:
     return label.otherwise(F.format_string("every %d months", months))
 
 
-def cadence_of(sales: DataFrame) -> DataFrame:
-    """Gap statistics and rhythm per customer (`sales` from `frequent_sales`)."""
+def cadence_of(sales: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
+    """Gap statistics and rhythm of each customer with at least `min_orders` sales.
+
+    Every customer is aggregated and the rare ones dropped afterwards: a join
+    on the customer first would leave all sales of one customer in one task.
+    """
     seq = with_next(sales, ["customer_id"], ["sale_ts", "sale_id"], F.to_date("sale_ts"))
     gaps = seq.select(
         "customer_id", "sale_ts",
@@ -70,7 +71,7 @@ def cadence_of(sales: DataFrame) -> DataFrame:
         F.max("sale_ts").alias("last_sale"),
         F.size(F.collect_set(F.when(wd < 5, wd))).alias("weekdays"),
         F.count_if(F.dayofmonth("sale_ts") <= 15).alias("_first_half"),
-    )
+    ).where(F.col("orders") >= min_orders)
     span = whole_days("first_sale", "last_sale")
     stats = stats.withColumn("span", span).withColumn(
         "per_week", F.try_divide(F.col("orders") * 7.0, F.col("span").cast("double"))
@@ -87,48 +88,38 @@ def cadence_of(sales: DataFrame) -> DataFrame:
     )
 
 
-def half_month_slots(sales: DataFrame) -> DataFrame:
+def half_month_slots(sales: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Share of first and second month halves holding a sale, latest 12 slots.
 
     Slots are the two halves of each month whose first day lies between the
-    first and last sale dates; fewer than 6 slots drops the customer. The
-    latest 12 slots are the latest (up to) six such months, so this is a
-    plain aggregate over distinct (customer, month, half) with bounds.
+    first and last sale dates; fewer than 6 slots drops the customer. Sales
+    are first reduced to one row per customer and month, so a customer's list
+    of months is bounded by the calendar.
     """
     d = F.to_date("sale_ts")
-    bounds = sales.groupBy("customer_id").agg(F.min(d).alias("first_date"), F.max(d).alias("last_date"))
+    monthly = sales.groupBy("customer_id", F.trunc(d, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.min(d).alias("first_date"),
+        F.bool_or(F.dayofmonth(d) <= 15).alias("h1"), F.bool_or(F.dayofmonth(d) > 15).alias("h2"),
+    )
+    per = monthly.groupBy("customer_id").agg(
+        F.sum("orders").alias("orders"), F.min("first_date").alias("first_date"), F.max("month").alias("last_slot_month"),
+        F.collect_list(F.struct("month", "h1", "h2")).alias("held"),
+    ).where(F.col("orders") >= min_orders)
     first_month = F.when(F.dayofmonth("first_date") == 1, F.col("first_date")).otherwise(
         F.add_months(F.trunc("first_date", "month"), 1)
     )
-    last_month = F.trunc("last_date", "month")
-    months = F.greatest(F.lit(0), F.months_between(last_month, first_month).cast("int") + 1)
-    bounds = bounds.select(
-        "customer_id",
-        months.alias("months"),
-        last_month.alias("last_slot_month"),
-    ).where(F.col("months") * 2 >= 6)
-    bounds = bounds.withColumn("window_months", F.least(F.col("months"), F.lit(6))).withColumn(
-        "window_start", F.add_months("last_slot_month", -(F.col("window_months") - 1))
-    )
-    halves = sales.select(
-        "customer_id",
-        F.trunc(d, "month").alias("month"),
-        F.when(F.dayofmonth(d) <= 15, 1).otherwise(2).alias("half"),
-    ).distinct()
-    hits = (
-        halves.join(bounds.select("customer_id", "window_start", "last_slot_month"), "customer_id")
-        .where((F.col("month") >= F.col("window_start")) & (F.col("month") <= F.col("last_slot_month")))
-        .groupBy("customer_id")
-        .agg(F.count_if(F.col("half") == 1).alias("h1"), F.count_if(F.col("half") == 2).alias("h2"))
-    )
-    out = bounds.join(hits, "customer_id", "left").select(
-        "customer_id",
-        (F.col("months") * 2).alias("slots"),
-        (F.coalesce("h1", F.lit(0)) / F.col("window_months")).alias("p_first"),
-        (F.coalesce("h2", F.lit(0)) / F.col("window_months")).alias("p_second"),
+    months = F.greatest(F.lit(0), F.months_between("last_slot_month", first_month).cast("int") + 1)
+    per = per.withColumn("months", months).where(F.col("months") * 2 >= 6)
+    window = F.least(F.col("months"), F.lit(6))
+    start = F.add_months("last_slot_month", 1 - window)
+
+    def share(half: str) -> Column:
+        return F.size(F.filter("held", lambda m: m[half] & (m["month"] >= start))) / window
+
+    return per.select(
+        "customer_id", (F.col("months") * 2).alias("slots"), share("h1").alias("p_first"), share("h2").alias("p_second"),
         "last_slot_month",
-    )
-    return out.withColumn("regularity", F.greatest("p_first", "p_second"))
+    ).withColumn("regularity", F.greatest("p_first", "p_second"))
 
 
 def forecast_rows(prob: DataFrame, months: int = 6) -> DataFrame:
@@ -147,7 +138,7 @@ def forecast_rows(prob: DataFrame, months: int = 6) -> DataFrame:
 
 
 def next_purchase_of(cadence: DataFrame, as_of) -> DataFrame:
-    """Next purchase from the cadence, or inactive."""
+    """Adds the next purchase expected from the cadence, or inactive."""
     c = F.col("cadence")
     idle = whole_days("last_sale", ts(as_of))
     k_months = F.regexp_extract(c, r"^every (\d+) months$", 1)
@@ -163,7 +154,7 @@ def next_purchase_of(cadence: DataFrame, as_of) -> DataFrame:
         by_months.isNotNull(), F.timestamp_add("MONTH", by_months, last)
     )
     return cadence.select(
-        "customer_id", "cadence", "last_sale",
+        "*",
         F.when(inactive, F.lit(None)).otherwise(nxt).cast("timestamp_ntz").alias("next_purchase"),
         F.when(inactive, "inactive").otherwise("active").alias("status"),
         half_up(idle / 30.0, 1).alias("idle_months"),
@@ -172,15 +163,9 @@ def next_purchase_of(cadence: DataFrame, as_of) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _cadence(spark, root, as_of):
-    sales = frequent_sales(Extract(spark, root).sale_orders, as_of)
-    return sales, cadence_of(sales)
-
-
 def purchase_cadence(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Buying rhythm and regularity of each frequent customer."""
-    _, cad = _cadence(spark, root, as_of)
-    return conform(cad, CADENCE_DDL)
+    return conform(cadence_of(customer_sales(Extract(spark, root).sale_orders, as_of)), CADENCE_DDL)
 
 
 PROB_DDL = "customer_id bigint, slots int, p_first double, p_second double, regularity double, last_slot_month date"
@@ -188,7 +173,9 @@ PROB_DDL = "customer_id bigint, slots int, p_first double, p_second double, regu
 
 def half_month_probability(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of recent month halves holding a purchase, per frequent customer."""
-    sales, _ = _cadence(spark, root, as_of)
+    sales = completed_sales(
+        Extract(spark, root).sale_orders, ts(as_of), cols=("customer_id", "sale_ts"), with_customer=True
+    )
     return conform(half_month_slots(sales), PROB_DDL)
 
 
@@ -206,7 +193,7 @@ NEXT_DDL = (
 
 def next_purchase_date(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Expected next purchase per frequent customer, or inactive."""
-    _, cad = _cadence(spark, root, as_of)
+    cad = cadence_of(customer_sales(Extract(spark, root).sale_orders, as_of))
     return conform(next_purchase_of(cad, as_of), NEXT_DDL)
 
 
@@ -227,13 +214,12 @@ def return_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target:
     from shelfwise.sources.lake import replace_table
 
     x = Extract(spark, root)
-    sales, cad = _cadence(spark, root, as_of)
+    sales = customer_sales(x.sale_orders, as_of)
     prob = half_month_slots(sales)
-    nxt = next_purchase_of(cad, as_of)
+    nxt = next_purchase_of(cadence_of(sales), as_of).withColumnRenamed("regularity", "regularity_label")
     people = x.shoppers.select("customer_id", "name", "person_type")
     out = (
-        prob.join(cad.select("customer_id", "orders", F.col("regularity").alias("regularity_label")), "customer_id")
-        .join(nxt, "customer_id")
+        prob.join(nxt, "customer_id")
         .join(people, "customer_id", "left")
         .select(
             "customer_id",
@@ -246,3 +232,27 @@ def return_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target:
     )
     published = replace_table(conform(out, FORECAST_DDL), f"{publish_root(spark, target)}/analytics/return_forecast")
     return conform(published, FORECAST_DDL)
+
+
+BACKTEST_DDL = "cadence string, forecasts bigint, returned bigint, within_week bigint, mean_error double"
+
+
+def return_forecast_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, horizon: int = 90) -> DataFrame:
+    """Purchases forecast `horizon` days ago against those customers then made, per cadence.
+
+    An error is the number of calendar days between the forecast and the
+    first actual purchase after the forecast was made.
+    """
+    end = ts(as_of)
+    cut = F.timestamp_add("DAY", F.lit(-horizon), end)
+    sales = customer_sales(Extract(spark, root).sale_orders, as_of)
+    forecasts = next_purchase_of(cadence_of(sales.where(F.col("sale_ts") <= cut)), cut).where(
+        (F.col("status") == "active") & (F.col("next_purchase") <= end)
+    )
+    actual = sales.where(F.col("sale_ts") > cut).groupBy("customer_id").agg(F.min("sale_ts").alias("actual"))
+    error = F.abs(F.datediff("next_purchase", "actual"))
+    out = forecasts.join(actual, "customer_id", "left").groupBy("cadence").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.count("actual").alias("returned"),
+        F.count_if(error <= 7).alias("within_week"), F.avg(error).alias("mean_error"),
+    )
+    return conform(out, BACKTEST_DDL)

@@ -24,3 +24,17 @@ PURCHASE_CADENCE_SQL = with_(
   CASE WHEN std_gap < 0.2 * mean_gap THEN 'very regular' WHEN std_gap < 0.4 * mean_gap THEN 'regular' ELSE 'irregular' END AS regularity,
   CASE WHEN abs(h1 - (orders - h1)) > 0.3 * orders THEN CASE WHEN h1 > orders - h1 THEN 'first' ELSE 'second' END END AS preferred_half
 FROM st2"""
+
+# Every slot of each frequent customer, the latest 12 of them, and the halves with a sale.
+HALF_MONTH_PROBABILITY_SQL = with_(
+    CURRENT_SALES, COMPLETED,
+    "cs AS (SELECT customer_id, CAST(sale_ts AS DATE) AS d FROM comp WHERE customer_id IS NOT NULL)",
+    "span AS (SELECT customer_id, min(d) AS lo, max(d) AS hi FROM cs GROUP BY 1 HAVING count(*) >= 6)",
+    "slot AS (SELECT customer_id, CAST(m AS DATE) AS m, h FROM span, "
+    "unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) t(m), (VALUES (1), (2)) v(h) WHERE m >= lo)",
+    "held AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', d) AS DATE) AS m, CASE WHEN day(d) <= 15 THEN 1 ELSE 2 END AS h, 1 AS hit FROM cs)",
+    "marked AS (SELECT s.*, coalesce(hit, 0) AS hit, count(*) OVER (PARTITION BY customer_id) AS slots, "
+    "row_number() OVER (PARTITION BY customer_id ORDER BY s.m DESC, s.h DESC) AS r FROM slot s LEFT JOIN held USING (customer_id, m, h))",
+    "p AS (SELECT customer_id, any_value(slots) AS slots, avg(hit) FILTER (WHERE h = 1) AS p_first, avg(hit) FILTER (WHERE h = 2) AS p_second, "
+    "max(m) AS last_slot_month FROM marked WHERE r <= 12 AND slots >= 6 GROUP BY 1)",
+) + "SELECT customer_id, slots, p_first, p_second, greatest(p_first, p_second) AS regularity, last_slot_month FROM p"

@@ -19,6 +19,7 @@ from shelfwise.operators.latest import latest_per_key
 from shelfwise.operators.prefix import running_total_desc
 from shelfwise.operators.quantiles import exact_percentiles
 from shelfwise.operators.sales import completed_sales, current_sales, sale_lines
+from shelfwise.operators.sequence import with_sum_before
 from shelfwise.session import materialize, publish_root
 from shelfwise.sources.lake import replace_snapshot, replace_table
 from shelfwise.sources.tables import Extract
@@ -496,3 +497,35 @@ def inventory_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target:
     row = conform(inventory_kpis_of(p.report(), rec, as_of), KPI_DDL)
     stored = replace_snapshot(row, f"{publish_root(spark, target)}/analytics/inventory_kpis", "snapshot_date")
     return conform(stored, KPI_DDL)
+
+
+STOCKOUT_DDL = (
+    "product_id bigint, store_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, days double, lowest decimal(18,3)"
+)
+
+
+def stockout_periods_of(stock_moves: DataFrame, as_of) -> DataFrame:
+    """Unbroken spans in which a product's ledger balance in a store was zero or less.
+
+    Each span is numbered by the in-stock instants before it, and the next
+    in-stock instant, which ends it, carries the same number.
+    """
+    cut = ts(as_of)
+    pair = ["product_id", "store_id"]
+    moves = stock_moves.where(F.col("movement_ts") <= cut).select("movement_id", *pair, "movement_ts", "seq", "balance_after").distinct()
+    balances = moves.groupBy(*pair, "movement_ts").agg(F.max_by("balance_after", F.struct("seq", "movement_id")).alias("balance"))
+    balances = materialize(balances.where(F.col("balance").isNotNull() & F.col("product_id").isNotNull() & F.col("store_id").isNotNull()))
+    out = F.col("balance") <= 0
+    numbered = with_sum_before(balances, pair, ["movement_ts"], F.to_date("movement_ts"), F.when(out, 0).otherwise(1), "_span")
+    spans = numbered.groupBy(*pair, "_span").agg(
+        F.min(F.when(out, F.col("movement_ts"))).alias("start_ts"),
+        F.min(F.when(~out, F.col("movement_ts"))).alias("end_ts"),
+        F.min(F.when(out, F.col("balance"))).alias("lowest"),
+    ).where(F.col("start_ts").isNotNull())
+    length = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.coalesce("end_ts", cut))
+    return spans.withColumn("days", length / F.lit(86_400_000_000.0))
+
+
+def stockout_periods(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """When and for how long each product was out of stock in each store."""
+    return conform(stockout_periods_of(Extract(spark, root).stock_moves, as_of), STOCKOUT_DDL)

@@ -145,3 +145,15 @@ RECONCILIATION_SUMMARY_SQL = (
     "AS consistent_share, max(gap) AS largest_gap "
     f"FROM ({STOCK_RECONCILIATION_SQL}) r"
 )
+
+STOCKOUT_PERIODS_SQL = f"""WITH m AS (
+  SELECT DISTINCT * FROM stock_moves WHERE movement_ts <= {AS_OF}
+), b AS (
+  SELECT product_id, store_id, movement_ts AS ts, arg_max(balance_after, seq) AS balance FROM m GROUP BY 1, 2, 3
+), o AS (
+  SELECT b.*, (SELECT min(n.ts) FROM b n WHERE n.product_id = b.product_id AND n.store_id = b.store_id AND n.ts > b.ts AND n.balance > 0) AS end_ts
+  FROM b WHERE balance <= 0
+)
+SELECT product_id, store_id, min(ts) AS start_ts, end_ts,
+  (epoch_us(coalesce(end_ts, {AS_OF})) - epoch_us(min(ts))) / 86400000000.0 AS days, min(balance) AS lowest
+FROM o GROUP BY product_id, store_id, end_ts"""

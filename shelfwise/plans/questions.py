@@ -400,10 +400,9 @@ def top_products_recent(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     x = Extract(spark, root)
     d = ts(as_of).cast("date").cast("timestamp_ntz")
     sales = sales_of(x, None, cols=("sale_ts",)).where(in_range("sale_ts", F.timestamp_add("DAY", F.lit(-days), d), d))
-    lines = sale_lines(sales, x.order_lines, ("product_id", "quantity", "line_total")).join(
-        live(x.skus).select("product_id"), "product_id", "left_semi"
-    )
+    lines = sale_lines(sales, x.order_lines, ("product_id", "quantity", "line_total"))
     per = lines.groupBy("product_id").agg(F.sum("quantity").alias("quantity"), F.sum("line_total").alias("value"))
+    per = per.join(live(x.skus).select("product_id"), "product_id", "left_semi")
     out = top_k(per, [F.desc("value"), F.asc("product_id")], k)
     out = out.join(x.skus.select("product_id", "name"), "product_id", "left").join(
         category_names(x.skus, x.categories), "product_id", "left"
@@ -473,9 +472,7 @@ def category_review(spark: SparkSession, root: str, category: str = "Hidráulica
         x.categories.where(F.col("name") == category).select("category_id"), "category_id", "left_semi"
     ).drop("category_id")
     sales = sales_of(x, as_of, strict=False, cols=("sale_ts",)).where(in_range("sale_ts", ps, pe) | in_range("sale_ts", qs, qe))
-    lines = sale_lines(sales, x.order_lines, ("product_id", "quantity", "line_total"), ("sale_ts",)).join(
-        members.select("product_id"), "product_id", "left_semi"
-    )
+    lines = sale_lines(sales, x.order_lines, ("product_id", "quantity", "line_total"), ("sale_ts",))
     per = lines.groupBy("product_id").agg(
         F.sum(F.when(in_range("sale_ts", qs, qe), F.col("line_total"))).alias("value_q"),
         F.sum(F.when(in_range("sale_ts", qs, qe), F.col("quantity"))).alias("qty_q"),
@@ -494,7 +491,12 @@ def category_review(spark: SparkSession, root: str, category: str = "Hidráulica
         .when((F.col("value_prior") == 0) & (F.col("value_q") == 0), F.lit(0.0))
         .otherwise(pct(F.col("value_q") - F.col("value_prior"), "value_prior"))
     )
-    out = out.withColumn("change_pct", change).withColumn("rank", F.rank().over(Window.orderBy(F.desc("value_q"))))
+    # Rank from a running count over the distinct values, so that equal values share it.
+    values = out.groupBy("value_q").agg(F.count(F.lit(1)).alias("_n"))
+    ranks = running_total_desc(values, "value_q", "value_q", "_upto", "_n").select(
+        "value_q", (F.col("_upto") - F.col("_n") + 1).alias("rank")
+    )
+    out = out.withColumn("change_pct", change).join(ranks, "value_q")
     return conform(
         out.orderBy("rank", "product_id"),
         "product_id bigint, name string, value_q decimal(28,2), qty_q decimal(28,3), value_prior decimal(28,2), "

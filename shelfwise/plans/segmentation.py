@@ -9,11 +9,11 @@ scoring group joined back by broadcast, and column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import DEFAULT_AS_OF
-from shelfwise.config import DEFAULT_PROFILE, SegmentRules
+from shelfwise.config import DEFAULT_PROFILE, PROFILES, SegmentRules, TenantProfile
 from shelfwise.functions import conform, half_up, ts, whole_days
 from shelfwise.operators.quantiles import exact_percentiles, quantile_edges, quantile_scores
 from shelfwise.operators.sales import completed_sales
@@ -344,3 +344,59 @@ def _add_months(when, months: int):
     year, month = when.year + y, m + 1
     day = min(when.day, calendar.monthrange(year, month)[1])
     return dt.datetime(year, month, day, when.hour, when.minute, when.second, when.microsecond)
+
+
+def tenant_segments(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, profiles: tuple[TenantProfile, ...] = PROFILES
+) -> DataFrame:
+    """Segments under each tenant profile's own limits, to compare rule sets.
+
+    Profiles that score customers alike share one scoring.
+    """
+    x, cut = Extract(spark, root), ts(as_of)
+    sales = completed_sales(x.sale_orders, cut, cols=("customer_id", "sale_ts", "total"), with_customer=True)
+    metrics = materialize(rfma(sales, cut))
+    kinds = x.shoppers.select("customer_id", "person_type").where(F.col("person_type").isin("F", "J"))
+    parts = []
+    for split in (False, True):
+        rules = [p for p in profiles if p.split_person_type == split]
+        if rules:
+            scored = score_rfma(metrics.join(kinds, "customer_id"), by=("person_type",)) if split else score_rfma(metrics)
+            labels = F.array(*[F.struct(F.lit(p.name).alias("profile"), segment_expr(p.segments).alias("segment")) for p in rules])
+            parts.append(scored.select("customer_id", "monetary_score", F.inline(labels)))
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return conform(out, "profile string, customer_id bigint, monetary_score int, segment string")
+
+
+def segment_migration(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Customers and their value by segment a month earlier and segment now, for each of the last months.
+
+    All dates are scored in one run: sales are summed per customer and month
+    step, and each step then counts towards every later date.
+    """
+    from shelfwise.functions.columns import as_datetime
+
+    x = Extract(spark, root)
+    dates = F.array(*[ts(_add_months(as_datetime(as_of), k - months)) for k in range(months + 1)])
+    sales = completed_sales(x.sale_orders, ts(as_of), cols=("customer_id", "sale_ts", "total"), with_customer=True)
+    first_step = F.size(F.filter(dates, lambda d: d < F.col("sale_ts")))
+    steps = sales.groupBy("customer_id", first_step.alias("step")).agg(
+        F.max("sale_ts").alias("last"), F.min("sale_ts").alias("first"), F.count(F.lit(1)).alias("sales"), F.sum("total").alias("value")
+    )
+    seen = steps.select("*", F.explode(F.sequence("step", F.lit(months))).alias("at")).groupBy("customer_id", "at").agg(
+        F.max("last").alias("last"), F.min("first").alias("first"), F.sum("sales").alias("frequency"), F.sum("value").alias("monetary")
+    )
+    run_at = F.element_at(dates, F.col("at") + 1)
+    kinds = x.shoppers.select("customer_id", "person_type").where(F.col("person_type").isin("F", "J"))
+    metrics = seen.join(kinds, "customer_id").select(
+        "customer_id", "person_type", "at", F.to_date(run_at).alias("month"), "frequency", "monetary",
+        whole_days("last", run_at).alias("recency"), whole_days("first", run_at).alias("age"),
+    )
+    scored = score_rfma(materialize(metrics), by=("at", "person_type")).withColumn("to_segment", segment_expr())
+    # A customer once segmented stays so at every later date, hence the previous row is the previous month.
+    before = F.lag("to_segment", 1, "Absent").over(Window.partitionBy("customer_id").orderBy("at"))
+    moves = scored.withColumn("from_segment", before).where(F.col("at") > 0)
+    out = moves.groupBy("month", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("monetary")
+    )
+    return conform(out, "month date, from_segment string, to_segment string, customers bigint, monetary decimal(38,2)")

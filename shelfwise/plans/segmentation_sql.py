@@ -107,3 +107,44 @@ RFMA_CHECKS_SQL = (
     "quantile_cont(v, 0.75) AS q75, max(v) AS max, avg(v) AS mean, (SELECT bad_rows FROM bad) AS bad_rows "
     "FROM long GROUP BY metric"
 )
+
+
+def _segment_under(loyal: int, champion: int, often: int, low: int, lapsed: int, inactive: int) -> str:
+    """The segment rules with one profile's limits."""
+    return f"""CASE
+  WHEN recency <= 30 AND age <= 30 THEN 'New'
+  WHEN recency <= 180 AND frequency >= {champion} AND ms = 10 THEN 'Champion'
+  WHEN recency <= {loyal} AND age >= 730 AND frequency >= {often} THEN CASE WHEN ms <= {low} THEN 'Loyal low' ELSE 'Loyal high' END
+  WHEN recency <= {loyal} THEN CASE WHEN ms > 6 THEN 'Recent high' ELSE 'Recent low' END
+  WHEN recency <= {inactive} AND recency > {lapsed} THEN 'Lapsed'
+  WHEN recency > {inactive} THEN 'Inactive' ELSE 'Unclassified' END"""
+
+
+_TOGETHER = "WITH s AS (SELECT customer_id, recency, frequency, age, monetary_score AS ms FROM (" + CUSTOMER_SEGMENTS_SQL + "))\n"
+_BY_TYPE = "WITH s AS (SELECT customer_id, recency, frequency, age, monetary_score AS ms FROM (" + CUSTOMER_SEGMENTS_BY_PERSON_TYPE_SQL + "))\n"
+
+TENANT_SEGMENTS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({scores}SELECT '{name}' AS profile, customer_id, ms AS monetary_score, {_segment_under(*limits)} AS segment FROM s)"
+    for name, scores, limits in (
+        ("A", _TOGETHER, (180, 34, 4, 8, 180, 730)),
+        ("B", _BY_TYPE, (365, 3, 3, 7, 365, 730)),
+        ("C", _BY_TYPE, (180, 7, 4, 8, 180, 360)),
+    )
+)
+
+SEGMENT_MIGRATION_SQL = (
+    with_(
+        CURRENT_SALES, COMPLETED,
+        f"runs AS (SELECT k, {AS_OF} - to_months(12 - CAST(k AS INTEGER)) AS run_at FROM range(13) t(k))",
+        f"base AS (SELECT k, run_at, customer_id, s.person_type, {days('max(sale_ts)', 'run_at')} AS recency, count(*) AS frequency, "
+        f"sum(total) AS monetary, {days('min(sale_ts)', 'run_at')} AS age FROM comp JOIN runs ON sale_ts <= run_at "
+        "JOIN shoppers s USING (customer_id) WHERE s.person_type IN ('F','J') GROUP BY k, run_at, customer_id, s.person_type)",
+        _EDGES.format(by_sel="k, person_type,", group="GROUP BY k, person_type"),
+        "scored AS (SELECT b.*, greatest(1, len(list_filter(me, lambda e: e < CAST(monetary AS DOUBLE)))) AS ms "
+        "FROM base b JOIN edges USING (k, person_type))",
+        f"seg AS (SELECT *, {_SEGMENT} AS segment FROM scored)",
+    )
+    + "SELECT CAST(n.run_at AS DATE) AS month, coalesce(o.segment, 'Absent') AS from_segment, n.segment AS to_segment, "
+    "count(*) AS customers, sum(n.monetary) AS monetary FROM seg n LEFT JOIN seg o ON o.customer_id = n.customer_id AND o.k = n.k - 1 "
+    "WHERE n.k > 0 GROUP BY ALL"
+)

@@ -243,3 +243,25 @@ def test_best_pattern_matches_subset_enumeration(spark):
             s, c = min(found, key=lambda x: (-x[0], -len(x[1]), x[1]))
             want[customer] = (c, s)
     assert got == want
+
+
+def test_backtest_counts_forecasts_that_came_true(spark):
+    weekly = [sale(i, 1, str(dt.datetime(2025, 1, 6, 10) + dt.timedelta(days=7 * i))) for i in range(12)]
+    # The last sale before the cut (2 April) is on 24 March, so 31 March is forecast.
+    root = write_extract(spark, {"sale_orders": [*weekly, sale(50, 1, "2025-04-05 09:00"), sale(51, 2, "2025-04-05 09:00")]})
+    rows = forecast.return_forecast_backtest(spark, root).collect()
+    assert [tuple(r) for r in rows] == [("weekly", 1, 1, 1, 5.0)]
+
+
+def test_wide_baskets_count_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(crosssell, "PRODUCTS_PER_SLICE", 3)
+    items = spark.createDataFrame([(1, p) for p in range(20)] + [(2, 4), (2, 9)], "customer_id long, product_id long")
+    got = {(r.a, r.b): r.both for r in crosssell.count_pairs(items, "customer_id").collect()}
+    assert got == {(a, b): 2 if (a, b) == (4, 9) else 1 for a in range(20) for b in range(a + 1, 20)}
+
+
+def test_favourites_are_the_products_on_most_lines(spark):
+    rows = [(1, 5)] * 3 + [(1, 2)] * 2 + [(1, 9)] * 2 + [(1, 10)] * 2 + [(2, 1)]
+    lines = spark.createDataFrame(rows, "customer_id long, product_id long")
+    wanted = spark.createDataFrame([(1,)], "customer_id long")
+    assert sorted(tuple(r) for r in baskets.favourite_products(lines, wanted).collect()) == [(1, 2), (1, 5), (1, 9)]
