@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import DEFAULT_AS_OF
+from shelfwise.config import DEFAULT_PROFILE, TenantProfile
 from shelfwise.functions import conform, ts
 from shelfwise.session import publish_root, shared_dir
 from shelfwise.sources import lake
@@ -109,9 +110,11 @@ def daily_analytics_refresh(
     as_of=DEFAULT_AS_OF,
     run_at="2025-07-01 06:00:00",
     target: str | None = None,
+    profile: TenantProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Gate on the tenant's pending imports, rebuild and publish every table.
 
+    Segments and atypical sales follow the tenant's profile.
     Segments are rebuilt only on the first day of a month. When the tenant
     has no pending import nothing runs and the summary is empty. After the
     tables are published the tenant's import log rows are stamped. Returns
@@ -135,7 +138,9 @@ def daily_analytics_refresh(
         "inventory_kpis": lambda: inventory.inventory_kpis(spark, root, as_of, target=base),
         "return_forecast": lambda: forecast.return_forecast(spark, root, as_of, target=base),
         "purchase_recommendation": lambda: replenishment.replenishment_report(spark, root, as_of, target=base),
-        "atypical_sales": lambda: anomalies.atypical_sales_report(spark, root, as_of, target=base),
+        "atypical_sales": lambda: anomalies.atypical_sales_report(
+            spark, root, as_of, profile.anomalies.method, profile.anomalies.min_qty, profile.anomalies.max_cover_days, base
+        ),
         "quote_analysis": lambda: quotes.quote_conversion(spark, root, as_of, target=base),
     }
     for name, fn in (
@@ -146,8 +151,8 @@ def daily_analytics_refresh(
     ):
         jobs[name] = (lambda f=fn, n=name: lake.replace_table(f(spark, root, as_of), f"{base}/analytics/{n}"))
     if as_datetime(as_of).day == 1:
-        jobs["segments"] = lambda: segmentation.segment_table_refresh(spark, root, as_of, target=base)
-        jobs["segment_metrics"] = lambda: segmentation.segment_daily_metrics(spark, root, as_of, target=base)
+        jobs["segments"] = lambda: segmentation.segment_table_refresh(spark, root, as_of, base, profile)
+        jobs["segment_metrics"] = lambda: segmentation.segment_daily_metrics(spark, root, as_of, base, profile)
     counts = []
     for name, job in jobs.items():
         published = job()

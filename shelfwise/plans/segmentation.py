@@ -98,6 +98,14 @@ def segment_customers(
     return scored.withColumn("segment", segment_expr(rules))
 
 
+def segments_of_tenant(x: Extract, as_of, profile: TenantProfile) -> DataFrame:
+    """Segments under a tenant's own limits, with person_type, scored by it or all together."""
+    if profile.split_person_type:
+        return segment_customers(x.sale_orders, as_of, x.shoppers, profile.segments)
+    kinds = x.shoppers.select("customer_id", "person_type")
+    return segment_customers(x.sale_orders, as_of, rules=profile.segments).join(kinds, "customer_id", "left")
+
+
 def roll_segment_history(new: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Carry the prior run's segment and previous segment one step back.
 
@@ -283,7 +291,7 @@ def segment_catalog(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def segment_table_refresh(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None, profile: TenantProfile = DEFAULT_PROFILE
 ) -> DataFrame:
     """Publish this month's segments with contacts and two prior segments.
 
@@ -304,7 +312,7 @@ def segment_table_refresh(
     published = None
     for back in (2, 1, 0):
         run_at = _add_months(when, -back)
-        seg = segment_customers(x.sale_orders, run_at, x.shoppers).select("customer_id", "segment")
+        seg = segments_of_tenant(x, run_at, profile).select("customer_id", "segment")
         rolled = enrich_segments(roll_segment_history(seg, previous), x.shoppers)
         published = replace_table(conform(rolled, SEGMENT_TABLE_DDL), path)
         previous = read_current(spark, path)
@@ -324,13 +332,13 @@ SNAPSHOT_DDL = (
 
 
 def segment_daily_metrics(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None, profile: TenantProfile = DEFAULT_PROFILE
 ) -> DataFrame:
     """Dated segment counts and means, replacing that date's rows on rerun."""
     from shelfwise.session import publish_root
     from shelfwise.sources.lake import replace_snapshot
 
-    seg = customer_segments_by_person_type(spark, root, as_of)
+    seg = segments_of_tenant(Extract(spark, root), as_of, profile)
     snap = conform(segment_snapshot(seg, as_of), SNAPSHOT_DDL)
     stored = replace_snapshot(snap, f"{publish_root(spark, target)}/analytics/segment_metrics", "snapshot_date")
     return conform(stored, SNAPSHOT_DDL)

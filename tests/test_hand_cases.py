@@ -265,3 +265,30 @@ def test_favourites_are_the_products_on_most_lines(spark):
     lines = spark.createDataFrame(rows, "customer_id long, product_id long")
     wanted = spark.createDataFrame([(1,)], "customer_id long")
     assert sorted(tuple(r) for r in baskets.favourite_products(lines, wanted).collect()) == [(1, 2), (1, 5), (1, 9)]
+
+
+def test_category_review_ranks_ties_together(spark):
+    skus = [dict(product_id=p, name=f"P{p}", category_id=1, created_ts=t("2020-01-01 00:00"), active=True, deleted=False) for p in (1, 2, 3, 4)]
+    root = write_extract(spark, {
+        "categories": [dict(category_id=1, name="Hidráulica")], "skus": skus,
+        "sale_orders": [sale(1, 1, "2025-05-01 10:00"), sale(2, 1, "2024-05-01 10:00")],
+        "order_lines": [line(1, 1, 1, line_total=10), line(2, 1, 2, line_total=10), line(3, 1, 3, line_total=4), line(4, 2, 3, line_total=8)],
+    })
+    rows = questions.category_review(spark, root).collect()
+    assert [(r.product_id, r.rank, r.value_q, r.change_pct) for r in rows] == [
+        (1, 1, D(10), 100.0), (2, 1, D(10), 100.0), (3, 3, D(4), -50.0), (4, 4, D(0), 0.0)
+    ]
+
+
+def test_segment_tables_follow_the_tenant_profile(spark, tmp_path):
+    from shelfwise.config import PROFILE_A, PROFILE_B
+    from shelfwise.plans import segmentation
+
+    people = [dict(customer_id=c, person_type=k, name="N", created_ts=t("2020-01-01 00:00")) for c, k in ((1, "F"), (2, None))]
+    # Both last bought 200 days before: recent for profile B only, which leaves out customers of no known type.
+    root = write_extract(spark, {"shoppers": people, "sale_orders": [sale(c, c, "2024-12-13 00:00") for c in (1, 2)]})
+    got = {
+        p.name: {r.customer_id: r.segment for r in segmentation.segment_table_refresh(spark, root, target=str(tmp_path / p.name), profile=p).collect()}
+        for p in (PROFILE_A, PROFILE_B)
+    }
+    assert got == {"A": {1: "Lapsed", 2: "Lapsed"}, "B": {1: "Recent low"}}
