@@ -158,7 +158,8 @@ def trailing_ratio_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 def mad_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, threshold: float = 0.5) -> DataFrame:
     """Recent lines with a high robust z-score (median absolute deviation)."""
     x, cut = Extract(spark, root), ts(as_of)
-    out = mad_of(baseline_lines(x.sale_orders, x.order_lines, cut), cut, threshold)
+    # Both medians and the recent lines read the year's lines: compute them once.
+    out = mad_of(materialize(baseline_lines(x.sale_orders, x.order_lines, cut)), cut, threshold)
     return conform(
         out,
         "line_id bigint, product_id bigint, sale_ts timestamp_ntz, quantity decimal(18,3), median double, mad double, score double",
