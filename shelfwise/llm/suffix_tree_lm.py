@@ -2,15 +2,19 @@
 
 A text is its words in lower case (A-Z only), each followed by a space, and
 an end mark; the model gives each byte a probability from the longest
-context before it that the tree holds. Spark counts all strings of DEPTH + 1
-bytes in the training texts. A context enters the tree if it is frequent
-enough and its distribution of next bytes diverges from that of the next
-shorter context, by which it is smoothed. The frequency bound also bounds
-the tree, at most DEPTH / LEAST_SHARE contexts, so every task can hold it.
-
-Beside it stands a unigram model of words with add-one smoothing. Its table
-grows with the corpus: tasks hold the most frequent words, and the others
-are joined.
+context of at most DEPTH bytes before it that the tree holds. A context
+enters the tree if it was met often enough to be trusted and its
+distribution of next bytes diverges from that of the next shorter context,
+by which it is smoothed; so the tree grows with the training texts.
+
+The score of a byte depends on the string that it ends, so Spark counts all
+strings of DEPTH + 1 bytes and works out one score for each. Strings that end
+in the same BRANCH bytes before the last are a branch of the tree and are
+scored together; shorter contexts are few and known to all tasks.
+
+Beside it stands a unigram model of words with add-one smoothing. Both tables
+grow with the corpus: tasks hold the most frequent words and strings, and the
+others are joined.
 """
 
 from __future__ import annotations
@@ -21,21 +25,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import hashing
 from shelfwise.session import materialize
 
-DEPTH = 5
-LEAST_SHARE = 5e-6  # of all positions, for a context
+DEPTH = 6  # a string must fit a signed 64-bit number
+BRANCH = 3
+LEAST_COUNT = 20  # times that a context was met
 LEAST_DIVERGENCE = 0.01  # nats between a context's distribution and its suffix's
 SMOOTHING = 5.0  # weight of the shorter context, in observations
 END = ord("\n")
 END_WORD = -1
 HELD_WORDS = 1 << 18
+HELD_STRINGS = 1 << 21
+SLOT_BITS, WAYS = 21, 2  # of the hash table of held strings
+BRANCH_GROUPS = 256
+STRINGS_AT_A_TIME, ROWS_SENT = 1_000_000, 100_000
 WORDS, STRINGS = 0, 1
-SCORED = "score double, n_tokens long, n_known long, base double, rare array<long>"
+SCORED = "score double, n_tokens long, n_known long, base double, rare array<long>, strings array<long>"
 
 
 def stream(text: str | None) -> bytes:
@@ -43,99 +53,163 @@ def stream(text: str | None) -> bytes:
     return b"\n" * DEPTH + b" ".join((text or "").encode().lower().split()) + b" \n"
 
 
-def strings(data: np.ndarray) -> np.ndarray:
-    """Each byte of some streams with the DEPTH bytes before it, as one number; start marks are left out."""
-    packed = np.zeros(max(len(data) - DEPTH, 0), np.uint64)
+def packed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of some streams with the DEPTH bytes before it, as one number, and whether it is more than a start mark."""
+    whole = np.zeros(max(len(data) - DEPTH, 0), np.uint64)
     for k in range(DEPTH + 1):
-        packed = (packed << np.uint64(8)) | data[k : len(packed) + k]
-    return packed[(packed & np.uint64(0xFFFF)) != np.uint64(END << 8 | END)]
+        whole = (whole << np.uint64(8)) | data[k : len(whole) + k]
+    return whole, (whole & np.uint64(0xFFFF)) != np.uint64(END << 8 | END)
+
+
+def strings(data: np.ndarray) -> np.ndarray:
+    """The strings of DEPTH + 1 bytes in some streams; start marks are left out."""
+    whole, real = packed(data)
+    return whole[real]
+
+
+def _counted(words: list[np.ndarray], found: list[tuple[np.ndarray, np.ndarray]], ends: int) -> Iterator[pa.RecordBatch]:
+    word, times = np.unique(np.concatenate(words), return_counts=True)
+    string, number = (np.concatenate(part) for part in zip(*found))
+    order = np.argsort(string, kind="stable")
+    string, number = string[order], number[order]
+    first = np.flatnonzero(np.concatenate([[True], string[1:] != string[:-1]]))
+    item = np.concatenate([word.view(np.int64), [END_WORD], string[first].view(np.int64)])
+    total = np.concatenate([times, [ends], np.add.reduceat(number, first)])
+    table = np.repeat([WORDS, STRINGS], [len(word) + 1, len(first)]).astype(np.int32)
+    counted = pa.RecordBatch.from_arrays([pa.array(table), pa.array(item), pa.array(total.astype(np.int64))], ["table", "item", "n"])
+    for k in range(0, len(counted), ROWS_SENT):
+        yield counted.slice(k, ROWS_SENT)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and strings of the training texts with their number; strings of other texts count 0 times."""
     for batch in batches:
-        words, found = [], []
-        for block in hashing.blocks(batch.column(0)):
-            words.append(hashing.word_hashes(block)[0])
-            texts = batch.column(0).slice(block.first, len(block.offsets) - 1).to_pylist()
-            found.append(np.unique(strings(np.frombuffer(b"".join(map(stream, texts)), np.uint8)), return_counts=True))
-        if not found:
-            continue
-        word, times = np.unique(np.concatenate(words), return_counts=True)
-        order = np.argsort(string := np.concatenate([f[0] for f in found]), kind="stable")
-        string, number = string[order], np.concatenate([f[1] for f in found])[order]
-        first = np.flatnonzero(np.concatenate([[True], string[1:] != string[:-1]]))
-        item = np.concatenate([word.view(np.int64), [END_WORD], string[first].view(np.int64)])
-        total = np.concatenate([times, [len(batch)], np.add.reduceat(number, first)])
-        table = np.repeat([WORDS, STRINGS], [len(word) + 1, len(first)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(table), pa.array(item), pa.array(total.astype(np.int64))], ["table", "item", "n"])
-
-
-class Tree(NamedTuple):
-    """`child[node, code]` for the byte before a context (the last row has no way out), `score[node, code]` in log10."""
-
-    code: np.ndarray
-    child: np.ndarray
+        words, found, ends = [], [], 0
+        for block in hashing.blocks(batch.column("text")):
+            rows = slice(block.first, block.first + len(block.offsets) - 1)
+            trained = batch.column("trained").to_numpy(zero_copy_only=False)[rows].astype(bool)
+            word, at = hashing.word_hashes(block)
+            words.append(word[np.repeat(trained, np.diff(at))])
+            ends += int(trained.sum())
+            streams = [stream(t) for t in batch.column("text")[rows].to_pylist()]
+            for learns in (True, False):
+                string = strings(np.frombuffer(b"".join(s for s, t in zip(streams, trained) if t == learns), np.uint8))
+                string, number = np.unique(string, return_counts=True)
+                found.append((string, number * learns))
+            if sum(len(f[0]) for f in found) >= STRINGS_AT_A_TIME:
+                yield from _counted(words, found, ends)
+                words, found, ends = [], [], 0
+        if any(len(f[0]) for f in found):
+            yield from _counted(words, found, ends)
+
+
+class Chances(NamedTuple):
+    """Sorted strings of one length, and the probability of their last byte after the others.
+
+    `own` is that of the whole context, `best` that of its longest part in the tree.
+    """
+
+    string: np.ndarray
+    own: np.ndarray
+    best: np.ndarray
+
+
+def deeper(shorter: Chances, string: np.ndarray, n: np.ndarray, depth: int) -> Chances:
+    """The chances in contexts of `depth` bytes, from all counted strings with these contexts and the chances one byte shorter."""
+    string, at = np.unique(string & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+    times = np.bincount(at, n, len(string))
+    parent = np.searchsorted(shorter.string, string & ((1 << 8 * depth) - 1))
+    own, best = shorter.own[parent], shorter.best[parent]
+    if not len(string):
+        return Chances(string, own, best)
+    context = string >> 8
+    first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+    spread = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(string))))
+    total = np.add.reduceat(times, first)
+    smoothed = (times + SMOOTHING * own) / (total[spread] + SMOOTHING)
+    met = np.where(times > 0, smoothed, 0)
+    # All bytes that never followed differ from the shorter context by the same factor.
+    others = np.maximum(1 - np.add.reduceat(met, first), 0) * np.log(SMOOTHING / (total + SMOOTHING))
+    diverges = np.add.reduceat(met * np.log(smoothed / own), first) + others >= LEAST_DIVERGENCE
+    frequent = total >= LEAST_COUNT
+    return Chances(string, np.where(frequent[spread], smoothed, own), np.where((frequent & diverges)[spread], smoothed, best))
+
+
+def trunk(string: np.ndarray, n: np.ndarray) -> Chances:
+    """The chances in contexts of BRANCH bytes, from all strings that end so."""
+    times = np.bincount(string & 255, n, 256) + 1.0
+    chances = Chances(np.arange(256), times / times.sum(), times / times.sum())
+    for depth in range(1, BRANCH + 1):
+        chances = deeper(chances, string, n, depth)
+    return chances
+
+
+def _branches(chances: Chances) -> Callable:
+    def score(group: pa.Table) -> pa.Table:
+        string, n, found = group["item"].to_numpy(), group["n"].to_numpy(), chances
+        for depth in range(BRANCH + 1, DEPTH + 1):
+            found = deeper(found, string, n, depth)
+        best = found.best[np.searchsorted(found.string, string)]
+        return pa.table({"string": string, "n": n, "score": np.log10(best)})
+
+    return score
+
+
+def string_scores(counted: DataFrame) -> DataFrame:
+    """(string, n, score) for each row of `counted` (item, n): log10 probability of the last byte."""
+    ending = F.col("item").bitwiseAND((1 << 8 * (BRANCH + 1)) - 1)
+    short = counted.groupBy(ending.alias("item")).agg(F.sum("n").alias("n")).toArrow()
+    chances = trunk(short["item"].to_numpy(), short["n"].to_numpy())
+    branch = F.pmod(F.xxhash64(F.shiftright(ending, 8)), F.lit(BRANCH_GROUPS))
+    return counted.select("item", "n", branch.alias("branch")).groupBy("branch").applyInArrow(_branches(chances), "string long, n long, score double")
+
+
+class Held(NamedTuple):
+    """A hash table of strings: by way and slot, the string and its score."""
+
+    string: np.ndarray
     score: np.ndarray
 
 
-def build(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> Tree:
-    """The tree of counted next bytes by context (depth 0: none)."""
-    seen = np.unique(byte[depth == 0])
-    code = np.full(256, len(seen), np.int64)  # bytes that never occurred share the last code
-    code[seen] = np.arange(len(seen))
-    width = len(seen) + 1
-    order = np.lexsort((context, depth))  # shorter contexts come first
-    depth, context, byte, n = depth[order], context[order], byte[order], n[order]
-    edges = np.flatnonzero(np.concatenate([[True], (depth[1:] != depth[:-1]) | (context[1:] != context[:-1]), [True]])) if len(n) else []
-    chances = {(0, 0): np.full(width, 1 / width, np.float32)}
-    wanted = {(0, 0)}
-    for a, b in zip(edges, edges[1:]):
-        d, c = int(depth[a]), int(context[a])
-        row = np.zeros(width)
-        row[code[byte[a:b]]] = n[a:b]
-        if d == 0:
-            chances[0, 0] = ((row + 1) / (row.sum() + width)).astype(np.float32)
-            continue
-        shorter = chances[d - 1, c & ((1 << 8 * (d - 1)) - 1)]
-        own = (row + SMOOTHING * shorter) / (row.sum() + SMOOTHING)
-        chances[d, c] = own.astype(np.float32)
-        if (own * np.log(own / shorter)).sum() >= LEAST_DIVERGENCE:
-            wanted |= {(k, c & ((1 << 8 * k) - 1)) for k in range(1, d + 1)}
-    nodes = {key: i for i, key in enumerate(sorted(wanted))}
-    child = np.full((len(nodes) + 1, width), len(nodes), np.int32)
-    score = np.zeros((len(nodes) + 1, width), np.float32)
-    for (d, c), i in nodes.items():
-        score[i] = np.log10(chances[d, c])
-        if d:
-            child[nodes[d - 1, c & ((1 << 8 * (d - 1)) - 1)], code[c >> 8 * (d - 1)]] = i
-    score[:, -1] -= math.log10(max(256 - len(seen), 1))
-    return Tree(code, child, score)
-
-
-def stream_scores(texts: list[str | None], tree: Tree) -> np.ndarray:
-    """log10 probability of each text."""
+def slots(string: np.ndarray) -> np.ndarray:
+    return (string * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+
+def hold(string: np.ndarray, score: np.ndarray) -> Held:
+    """A table of the strings, the first ones preferred; those that find no free slot are left out."""
+    held = Held(np.full((WAYS, 1 << SLOT_BITS), END << 8 | END, np.uint64), np.zeros((WAYS, 1 << SLOT_BITS), np.float32))
+    for way in range(WAYS):
+        slot, first = np.unique(slots(string), return_index=True)
+        held.string[way, slot], held.score[way, slot] = string[first], score[first]
+        string, score = np.delete(string, first), np.delete(score, first)
+    return held
+
+
+def stream_scores(texts: list[str | None], held: Held) -> tuple[np.ndarray, list[np.ndarray]]:
+    """log10 probability of each text over the held strings, and its other strings."""
     streams = [stream(t) for t in texts]
-    data = np.frombuffer(b"".join(streams), np.uint8)
-    code = tree.code[data]
-    node = np.zeros(len(code) - DEPTH, np.int64)
-    best = node
-    outside = len(tree.child) - 1
-    for k in range(1, DEPTH + 1):
-        node = tree.child[node, code[DEPTH - k : len(code) - k]]
-        best = np.where(node != outside, node, best)
-    score = np.zeros(len(code) + 1)
-    np.cumsum(np.where((data[DEPTH:] == END) & (data[DEPTH - 1 : -1] == END), 0, tree.score[best, code[DEPTH:]]), out=score[DEPTH + 1 :], dtype=np.float64)
-    ends = np.cumsum([len(s) for s in streams])
-    return np.diff(score[np.concatenate([[0], ends])])
-
-
-def _scorer(tree: Tree, held: np.ndarray, times: np.ndarray) -> Callable:
+    string, open_ = packed(np.frombuffer(b"".join(streams), np.uint8))
+    slot = slots(string)
+    score = np.zeros(len(string))
+    for way in range(WAYS):
+        found = open_ & (held.string[way][slot] == string)
+        score[found] = held.score[way][slot[found]]
+        open_ &= ~found
+    ends = np.maximum(np.cumsum([0] + [len(s) for s in streams]) - DEPTH, 0)
+    others = np.flatnonzero(open_)
+    return np.diff(np.concatenate([[0], np.cumsum(score)])[ends]), np.split(string[others].view(np.int64), np.searchsorted(others, ends[1:-1]))
+
+
+def _scorer(strings_held: Held, held: np.ndarray, times: np.ndarray) -> Callable:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = [[np.zeros(0)] for _ in range(4)]
             rare: list[np.ndarray] = []
+            others: list[np.ndarray] = []
             for block in hashing.blocks(texts):
-                parts[0].append(stream_scores(texts.slice(block.first, len(block.offsets) - 1).to_pylist(), tree))
+                scores, left_out = stream_scores(texts.slice(block.first, len(block.offsets) - 1).to_pylist(), strings_held)
+                parts[0].append(scores)
+                others += left_out
                 words, at = hashing.word_hashes(block)
                 near = np.minimum(np.searchsorted(held, words), max(len(held) - 1, 0))
                 found = held[near] == words if len(held) else np.zeros(len(words), bool)
@@ -147,21 +221,17 @@ def _scorer(tree: Tree, held: np.ndarray, times: np.ndarray) -> Callable:
                 left = np.concatenate([[0], np.cumsum(~found)])[at]
                 rare += np.split(words[~found].view(np.int64), left[1:-1])
             score, tokens, known, base = (np.concatenate(p) for p in parts)
-            columns = [pa.array(score), pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(rare, pa.list_(pa.int64()))]
-            yield pa.StructArray.from_arrays(columns, ["score", "n_tokens", "n_known", "base", "rare"])
+            columns = [pa.array(score), pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(rare, pa.list_(pa.int64())), pa.array(others, pa.list_(pa.int64()))]
+            yield pa.StructArray.from_arrays(columns, ["score", "n_tokens", "n_known", "base", "rare", "strings"])
 
     return score
 
 
-def _contexts(counts: DataFrame) -> DataFrame:
-    """(depth, context, byte, n) of the contexts that are frequent enough."""
-    strings = counts.where(F.col("table") == STRINGS)
-    total = strings.agg(F.sum("n")).first()[0] or 0
-    by_depth = strings.select("item", "n", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
-    shorter = F.expr("shiftright(item, 8) & (shiftleft(1L, 8 * depth) - 1)")
-    nexts = by_depth.groupBy("depth", shorter.alias("context"), F.col("item").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n"))
-    frequent = nexts.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(1, LEAST_SHARE * total)).drop("all")
-    return nexts.join(frequent, ["depth", "context"])
+def _least_held(scored: DataFrame) -> int:
+    """The least number of times at which a string is held, so that at most HELD_STRINGS are."""
+    sizes = scored.where("n > 0").groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    fit = int((np.cumsum(sizes["count"].to_numpy()) <= HELD_STRINGS).sum())
+    return sizes["n"][fit - 1].as_py() if fit else (1 << 62)
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -175,30 +245,34 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
     uniform. Repeated rows each learn and score; other columns are not read.
     """
     docs = docs.select(F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("trained"), F.col(text).alias("text"))
-    learned = docs.where("trained").select("text")
-    counts = materialize(learned.mapInArrow(_counts, "table int, item long, n long").groupBy("table", "item").agg(F.sum("n").alias("n")))
+    counts = materialize(docs.select("trained", "text").mapInArrow(_counts, "table int, item long, n long").groupBy("table", "item").agg(F.sum("n").alias("n")).where(f"n > 0 or table = {STRINGS}"))
     words = counts.where(F.col("table") == WORDS).select(F.col("item").alias("word"), "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = (words.where(F.col("word") == END_WORD).first() or (END_WORD, 0))[1]
     held = words.where(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
     held_words = held["word"].to_numpy().view(np.uint64)
     order = np.argsort(held_words)
-    contexts = _contexts(counts).toArrow()
-    tree = build(*(contexts[c].to_numpy() for c in ("depth", "context", "byte", "n")))
-    del contexts
 
-    scorer = F.arrow_udf(_scorer(tree, held_words[order], held["n"].to_numpy()[order]), SCORED)
+    strings_scored = materialize(string_scores(counts.where(F.col("table") == STRINGS).select("item", "n")))
+    frequent = strings_scored.where(F.col("n") >= _least_held(strings_scored)).select("string", "n", F.col("score").cast("float")).toArrow()
+    by_number = np.argsort(-frequent["n"].to_numpy(), kind="stable")
+    table = hold(frequent["string"].to_numpy().view(np.uint64)[by_number], frequent["score"].to_numpy()[by_number])
+    del frequent, by_number
+
+    scorer = F.arrow_udf(_scorer(table, held_words[order], held["n"].to_numpy()[order]), SCORED)
     scored = docs.select("key", "trained", F.monotonically_increasing_id().alias("row"), scorer("text").alias("s"))
     scored = materialize(scored.select("key", "trained", "row", "s.*"))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base"))
+    others = scored.select("row", F.explode("strings").alias("string")).join(strings_scored.select("string", F.col("score").alias("other")), "string")
+    others = others.groupBy("row").agg(F.sum("other").alias("other_score"))
     never = math.log10(tokens + distinct + 1)
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(others, "row", "left").select(
         F.col("key").alias(key),
         "trained",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + math.log10(ends + 1) - F.col("n_tokens") * never).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("other_score", F.lit(0.0))).alias("score"),
     )

@@ -112,14 +112,38 @@ def test_language_model_beats_uniform_and_base_scores_match_counts(spark, docs,
     assert suffix_tree_lm.score_texts(empty, F.lit(True)).count() == 0
 
 
-def test_next_byte_chances_sum_to_one():
-    texts = ["the then than", "other thing"]
+def _scores_of_next_bytes(spark, texts, times=1):
+    """The probabilities of all 256 next bytes by the context that came before, in some training texts."""
     strings = suffix_tree_lm.strings(np.frombuffer(b"".join(map(suffix_tree_lm.stream, texts)), np.uint8)).astype(np.int64)
-    columns = [(d, (s >> 8) & ((1 << 8 * d) - 1), s & 255, 1) for s in strings.tolist() for d in range(suffix_tree_lm.DEPTH + 1)]
-    tree = suffix_tree_lm.build(*np.array(columns).T)
-    chances = 10.0 ** tree.score[:-1].astype(float)
-    unseen = 256 - len(np.unique(strings & 255))
-    assert chances[:, :-1].sum(axis=1) + chances[:, -1] * unseen == pytest.approx(1, abs=1e-4)
+    string, n = np.unique(strings, return_counts=True)
+    counted = dict.fromkeys(((string >> 8)[:, None] * 256 + np.arange(256)).ravel().tolist(), 0) | dict(zip(string.tolist(), (n * times).tolist()))
+    rows = suffix_tree_lm.string_scores(spark.createDataFrame(list(counted.items()), "item long, n long")).collect()
+    chances = {}
+    for row in rows:
+        chances.setdefault(row.string >> 8, {})[row.string & 255] = 10**row.score
+    return chances
+
+
+def test_next_byte_chances_sum_to_one(spark):
+    for times in (1, 50):
+        for chances in _scores_of_next_bytes(spark, ["the then than", "other thing"], times).values():
+            assert len(chances) == 256
+            assert sum(chances.values()) == pytest.approx(1, abs=1e-4)
+
+
+def test_contexts_stay_in_a_larger_corpus(spark):
+    # Made-up words: after "quartz" always comes "y", however much other text there is.
+    common = ["".join(chr(97 + (i * k) % 26) for k in (1, 3, 5, 7)) for i in range(1, 26)]
+    chances = _scores_of_next_bytes(spark, ["quartzy"] * 100 + [" ".join(common)] * 200_000)
+    assert chances[int.from_bytes(b"quartz")][ord("y")] > 0.9
+
+
+def test_scores_do_not_depend_on_the_held_strings(docs, monkeypatch):
+    scores = lambda: sorted((r.doc_id, round(r.score, 2)) for r in suffix_tree_lm.score_texts(docs.where("doc_id is not null"), F.col("doc_id") % 5 != 1).collect())
+    held = scores()
+    monkeypatch.setattr(suffix_tree_lm, "HELD_STRINGS", 100)
+    for (one, score), (other, joined) in zip(held, scores(), strict=True):
+        assert (one, score) == (other, pytest.approx(joined, abs=0.05))
 
 
 def test_repeated_lines_go_and_first_ones_stay(spark, docs, empty):
