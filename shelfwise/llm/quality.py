@@ -22,11 +22,12 @@ from shelfwise.session import materialize
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SPACES = b" \t\n\x0b\x0c\r"
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals"]
 
 FEWEST_WORDS = 50
 # Measures and the least distance from a group's level that counts as far.
 MEASURES = {"symbol_share": 0.04, "capital_share": 0.25, "repeat_share": 0.4, "dup_line_share": 0.35}
+FEW_LINES = 5  # added to a text's lines, so that a repeat or two in a short text weigh little
 LEVEL, LOW = 0.25, 0.05  # quantiles: junk may fill three quarters of a group
 SPREADS = 4
 ENOUGH = 200  # documents for a sketch of its own
@@ -56,6 +57,7 @@ def text_counts(text: str | None) -> dict[str, int]:
         "n_words": len(words),
         "word_chars": len(text or "") - without(SPACES),
         "n_symbols": without(SYMBOLS),
+        "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": repeated_words(words),
         "n_capitals": without(CAPITALS),
@@ -81,7 +83,7 @@ def _measures() -> dict[str, Column]:
         "symbol_share": share("n_symbols", "word_chars"),
         "capital_share": share("n_capitals", "word_chars"),
         "repeat_share": share("n_repeat_words", "n_words"),
-        "dup_line_share": share("n_dup_lines", F.col("n_dup_lines") + 10),
+        "dup_line_share": share("n_dup_lines", F.col("n_lines") + FEW_LINES),
     }
 
 

@@ -199,6 +199,15 @@ def test_quality_counts_and_verdicts(spark, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_a_long_text_may_repeat_a_few_lines(spark):
+    # Made-up texts: 400 different lines, eight of them twice, and a short text of mostly one line.
+    line = lambda i: f"item {i} costs {i * 7} and weighs {i * 3}"
+    texts = ["\n".join(map(line, [*range(k, k + 400), *range(k, k + 8)])) for k in (0, 1000)]
+    texts += ["\n".join(map(line, range(k, k + 20))) for k in range(5000, 6000, 50)] + ["\n".join(map(line, [*range(9000, 9012), *[9000] * 15]))]
+    rows = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.judge(rows).collect() if not r.kept} == {len(texts) - 1}
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "LEAF", 40)  # so that small rows fill several leaves
     rng = np.random.default_rng(1)
