@@ -3,8 +3,9 @@
 Equal texts hash to the same slot of a fixed ring of slots, which makes the
 slots atomic groups in a fixed order. Among all ways to cut that order into
 shards, the smallest capacity that suffices is found by binary search: a
-greedy pass fills shards up to the capacity and counts them. The ring has a
-fixed size, so the search sees a bounded table however large the corpus.
+greedy pass fills shards up to the capacity and counts them. Where a large
+group sets the capacity, the stretches around it are cut again by the same
+search, so that all shards are used. The ring has a fixed size, so the search sees a bounded table however large the corpus.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import functools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize
+
 RING = 1 << 16
 CELLS = 1 << 12
 
@@ -60,6 +63,33 @@ def smallest_capacity_cuts(slots: DataFrame, shards: int) -> DataFrame:
     return found.select("capacity", F.expr(GREEDY.format(capacity="capacity")).alias("firsts"))
 
 
+def even_cuts(slots: DataFrame, shards: int) -> list[int]:
+    """The first slot of each shard; none stays empty where the groups suffice, and none exceeds the smallest capacity."""
+    capacity, firsts = smallest_capacity_cuts(slots, shards).first()
+    if len(firsts) == shards:
+        return _from_first_slot(slots, firsts)
+    groups, largest = slots.agg(F.count("*"), F.max(F.struct("bytes", "slot"))).first()
+    if groups <= 1:
+        return [largest.slot] if groups else []
+    if largest.bytes < capacity:  # keep the first shard, spread the others
+        return _from_first_slot(slots, firsts[:1]) + even_cuts(slots.where(F.col("slot") >= firsts[1]), shards - 1)
+    before, after = slots.where(F.col("slot") < largest.slot), slots.where(F.col("slot") > largest.slot)
+    (n_before, b_before), (n_after, b_after) = (part.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first() for part in (before, after))
+    # Shards that each side needs at this capacity, and can fill.
+    starts = _from_first_slot(slots, firsts)
+    need_before, need_after = sum(f < largest.slot for f in starts), sum(f > largest.slot for f in starts)
+    share = round((shards - 1) * b_before / (b_before + b_after))
+    share = min(max(share, need_before, shards - 1 - n_after), n_before, shards - 1 - need_after)
+    left = even_cuts(before, share) if n_before else []
+    return left + [largest.slot] + (even_cuts(after, shards - 1 - share) if n_after else [])
+
+
+def _from_first_slot(slots: DataFrame, firsts: list[int]) -> list[int]:
+    """`firsts` with the first slot that there is in place of 0."""
+    least = slots.agg(F.min("slot")).first()[0]
+    return [least if least is not None else 0, *firsts[1:]]
+
+
 def shard(docs: DataFrame, shards: int = 16, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Add size, shard (0 to shards - 1) and slot (0, 1, ... in each shard).
 
@@ -71,7 +101,7 @@ def shard(docs: DataFrame, shards: int = 16, text: str = "text", key: str = "doc
     sized = docs.drop("shard", "slot").withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1)
     placed = sized.withColumn("_ring", F.pmod(F.xxhash64(text), F.lit(RING))).withColumn("_cell", F.pmod(F.xxhash64(key), F.lit(CELLS)))
     slots = placed.groupBy(F.col("_ring").alias("slot")).agg(F.sum("size").alias("bytes"))
-    firsts = smallest_capacity_cuts(slots, shards).first()["firsts"]
+    firsts = even_cuts(materialize(slots), shards)
     return _numbered(placed.withColumn("shard", _shard_of(F.col("_ring"), firsts)), key).drop("_ring", "_cell")
 
 

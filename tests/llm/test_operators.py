@@ -94,6 +94,16 @@ def test_shards_are_the_most_even_cut_and_keep_equal_texts_together(spark, docs,
     assert sharding.shard(empty, 4).count() == 0
 
 
+def test_no_shard_stays_empty_beside_a_large_group(spark):
+    for sizes, shards in (([3] * 20 + [60] + [3] * 20, 8), ([90, 30] + [1] * 30, 6), ([1] * 5, 4)):
+        slots = spark.createDataFrame(list(enumerate(sizes)), "slot long, bytes long").coalesce(1)
+        firsts = sharding.even_cuts(slots, shards)
+        loads = [sum(sizes[a:b]) for a, b in zip(firsts, [*firsts[1:], len(sizes)])]
+        assert len(firsts) == shards and firsts[0] == 0 and min(loads) > 0
+        assert max(loads) == sharding.smallest_capacity_cuts(slots, shards).first()["capacity"]
+    assert sorted(loads) == [1, 1, 1, 2]
+
+
 def test_language_model_beats_uniform_and_base_scores_match_counts(spark, docs, empty):
     rows = suffix_tree_lm.score_texts(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), F.col("doc_id") % 5 != 1).collect()
     tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in enumerate(_texts())}
