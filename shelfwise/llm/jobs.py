@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, line_dedup, ngram_join, packing, piece_counts, quality, sharding, suffix_dedup, suffix_tree_lm, vector_dedup
+from shelfwise.llm import byte_bpe, line_dedup, ngram_join, packing, phrases, piece_counts, quality, sharding, suffix_dedup, suffix_tree_lm, url_rules, vector_dedup, whitening
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
 CONTEXT_TOKENS = 4096
 FOLDS, HELD_OUT_FOLD = 7, 2
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -101,3 +102,25 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.collocations(documents(spark, root))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding vector along its table's first four principal components, whitened.
+
+    A deviation beyond 64 bits is null here; the operator gives it in full.
+    """
+    whitened = whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding"))
+    deviation = F.expr("try_cast(deviation as long)").alias("deviation")
+    return whitened.select("vec_id", "component", "n", deviation, "whitened", "explained", "identity_error")
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled page may be used, by the rules for its URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
