@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfwise.session import materialize
 
 STEPS = 256  # whole steps that a vector's entries have in one unit
+ENTRIES = 500_000  # entries of vectors that a task reads at least, if there are as many
 EXACT = 1e-14  # what rounding may leave, as a share of the largest deviation
 ADDED = ("n", "component", "deviation", "whitened", "explained", "identity_error")
 
@@ -34,10 +35,10 @@ def _sums(fit: DataFrame, mean: np.ndarray, work: Callable[[np.ndarray], np.ndar
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(work(_matrix(batch.column(0), len(mean)) - mean) for batch in batches if batch.num_rows)
         if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["sums"])
 
-    rows = fit.mapInArrow(tasks, "place long, value double").groupBy("place").agg(F.sum("value")).collect()
-    return np.array([value for _, value in sorted(rows)])
+    # One short row from each task.
+    return sum(np.array(row.sums) for row in fit.mapInArrow(tasks, "sums array<double>").collect())
 
 
 def _products(right: np.ndarray, lefts: np.ndarray, along: np.ndarray) -> Callable:
@@ -135,9 +136,9 @@ def whiten(vectors: DataFrame, components: int = 4, vector: str = "embedding") -
     sums = sorted((r for r in sums if r.width == width), key=lambda r: r.pos)
     total = [int(r["sum"]) for r in sums] or [0]
     mean = np.array([t / count for t in total])
-    fit = fit.where(F.size("x") == width)
-    variance = _sums(fit, mean, lambda x: np.array([(x**2).sum()]))
-    variance = variance[0] / count if len(variance) else 0.0
+    # Small tables are read by few tasks in each pass.
+    fit = fit.where(F.size("x") == width).coalesce(-(-count * width // ENTRIES))
+    variance = float(np.sum(_sums(fit, mean, lambda x: np.array([(x**2).sum()])))) / count
     axes, own = principal_components(fit, mean, count, variance, components) if variance else (np.zeros((len(mean), 0)), np.zeros(0))
     axes = axes / np.sqrt(own)
 
