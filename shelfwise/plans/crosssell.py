@@ -9,6 +9,7 @@ are compared in decimals, so 0.005 * 1400 is exactly 7.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 from functools import cached_property
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, pct, ts
+from shelfwise.operators.closed_sets import closed_sets
 from shelfwise.operators.sales import completed_sales, sale_lines
 from shelfwise.session import materialize, publish_root
 from shelfwise.sources.lake import export_csv
@@ -190,6 +192,21 @@ def sale_itemsets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_suppo
     return conform(out, "items array<bigint>, freq bigint, support double")
 
 
+def frequent_itemsets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_support: float = 0.005) -> DataFrame:
+    """Product sets bought by at least min_support of the customers, each group of equivalent sets given once.
+
+    A basket is every product that a customer bought in the year, uncut. Of
+    sets that the same customers bought, only the largest is listed; any other
+    frequent set has the greatest freq among the listed sets that contain it.
+    """
+    baskets = CrossSellPlan(spark, root, as_of).baskets.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
+    baskets = materialize(baskets)
+    total = baskets.select("customer_id").distinct().count()
+    least = max(1, math.ceil(Decimal(str(min_support)) * total))
+    sets = closed_sets(baskets, "customer_id", "product_id", least)
+    return conform(sets.withColumn("support", F.col("freq") / F.lit(total)), "items array<bigint>, freq bigint, support double")
+
+
 def coverage_of(p: CrossSellPlan, rules: DataFrame) -> DataFrame:
     """One row: products sold, products in any rule, and how many rule products are in stock."""
     from shelfwise.plans.inventory import latest_counts, stock_by_product

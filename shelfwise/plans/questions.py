@@ -214,11 +214,11 @@ def ytd_vs_prior_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     sales = sales_of(x, as_of, cols=("sale_ts", "total"))
     year = F.year(cut)
     jan1 = F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp_ntz")
-    month_start = F.trunc(cut.cast("date"), "month").cast("timestamp_ntz")
-    latest_month = sales.where(F.year("sale_ts") == year).groupBy().agg(F.max(F.month("sale_ts")).alias("m"))
-    agg = sales.withColumn("_k", F.lit(0)).join(F.broadcast(latest_month.withColumn("_k", F.lit(0))), "_k").groupBy().agg(
-        F.sum(F.when(in_range("sale_ts", jan1, month_start), F.col("total"))).alias("current"),
-        F.sum(F.when((F.year("sale_ts") == year - 1) & (F.month("sale_ts") < F.col("m")), F.col("total"))).alias("prior"),
+    end = F.trunc(cut.cast("date"), "month").cast("timestamp_ntz")
+    year_before = lambda t: F.timestamp_add("YEAR", F.lit(-1), t)
+    agg = sales.groupBy().agg(
+        F.sum(F.when(in_range("sale_ts", jan1, end), F.col("total"))).alias("current"),
+        F.sum(F.when(in_range("sale_ts", year_before(jan1), year_before(end)), F.col("total"))).alias("prior"),
     )
     out = agg.withColumn("difference", F.col("current") - F.col("prior")).withColumn(
         "change_pct", pct("difference", "prior")

@@ -69,7 +69,7 @@ YEAR_TICKET_SQL = _SALES + (
     "SELECT year(sale_ts) AS year, count(*) AS sales, sum(total) AS revenue, round(sum(total) / count(*), 2) AS ticket FROM comp GROUP BY 1"
 )
 YTD_VS_PRIOR_YEAR_SQL = _SALES + (
-    "SELECT sum(total) FILTER (WHERE year(sale_ts) = 2024 AND month(sale_ts) < (SELECT max(month(sale_ts)) FROM comp WHERE year(sale_ts) = 2025)) AS prior, "
+    "SELECT sum(total) FILTER (WHERE sale_ts >= TIMESTAMP '2024-01-01' AND sale_ts < TIMESTAMP '2024-07-01') AS prior, "
     "sum(total) FILTER (WHERE sale_ts >= TIMESTAMP '2025-01-01' AND sale_ts < TIMESTAMP '2025-07-01') AS current, "
     "current - prior AS difference, round(100.0 * (current - prior) / nullif(prior, 0), 2) AS change_pct FROM comp"
 )

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import DEFAULT_AS_OF
-from shelfwise.functions import conform, half_up, pct, ts
-from shelfwise.operators.sales import completed_sales, sale_lines
+from shelfwise.functions import conform, half_up, month_start, pct, ts
+from shelfwise.operators.sales import completed_sales, is_completed, sale_lines
 from shelfwise.session import publish_root
 from shelfwise.sources.lake import replace_table
 from shelfwise.sources.tables import Extract
@@ -142,3 +142,59 @@ def header_line_mismatch(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
         .withColumn("difference", F.col("lines_total") - F.col("total"))
     )
     return conform(out, "sale_id bigint, total decimal(18,2), lines_total decimal(28,2), difference decimal(29,2)")
+
+
+def revenue_as_known(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each month's revenue as it stood at every later month start, and what changed since the one before.
+
+    Each version of a sale adds its total at the first month start after it
+    was extracted, and takes it back at the first one after its successor
+    was. Running sums of these changes give every figure from one pass.
+    """
+    cut = ts(as_of)
+    rows = Extract(spark, root).sale_orders.select("sale_id", "loaded_ts", "sale_ts", "total", "sale_type", "status").distinct()
+    replaced = F.lead("loaded_ts").over(Window.partitionBy("sale_id").orderBy("loaded_ts"))
+    known = lambda t: F.add_months(month_start(t), 1)
+    versions = rows.withColumn("replaced_ts", replaced).where(is_completed()).select(month_start("sale_ts").alias("month"), "total", F.inline(F.array(
+        F.struct(known("loaded_ts").alias("known_at"), F.lit(1).alias("sales")),
+        F.struct(known(F.col("replaced_ts")).alias("known_at"), F.lit(-1).alias("sales")),
+    ))).where(F.col("known_at").isNotNull())
+    # A version loaded exactly at a month start is known from the next one on.
+    changes = versions.groupBy("month", "known_at").agg(F.sum("sales").alias("sales"), F.sum(F.col("sales") * F.col("total")).alias("revenue"))
+
+    months = rows.where(F.col("sale_ts") < cut).select(month_start("sale_ts").alias("month")).distinct()
+    later = F.sequence(F.add_months("month", 1), month_start(cut), F.expr("interval 1 month"))
+    months = months.where(F.add_months("month", 1) <= month_start(cut)).select("month", F.explode(later).alias("known_at"), F.lit(True).alias("listed"))
+    so_far = Window.partitionBy("month").orderBy("known_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    figures = months.join(changes, ["month", "known_at"], "full").select(
+        "month", "known_at", "listed", F.sum(_zero_if_null("sales")).over(so_far).alias("sales"), F.sum(_zero_if_null("revenue")).over(so_far).alias("revenue")
+    ).where("listed")
+    change = F.col("revenue") - F.lag("revenue").over(Window.partitionBy("month").orderBy("known_at"))
+    return conform(figures.withColumn("change", change), "month date, known_at date, sales bigint, revenue decimal(28,2), change decimal(28,2)")
+
+
+REACH_BITS = 14  # of the sketches: errors of about 0.8 %
+
+
+def customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Different customers and their spending by store, category and month, with all subtotals.
+
+    Customers are counted by sketches that merge: one for each combination,
+    from which every subtotal follows, so the lines are read and shuffled once.
+    """
+    x = Extract(spark, root)
+    sales = completed_sales(x.sale_orders, cols=("customer_id", "store_id", "sale_ts"), with_customer=True)
+    lines = sale_lines(sales, x.order_lines, ("product_id", "line_total"), ("customer_id", "store_id", "sale_ts")).where(F.col("product_id").isNotNull())
+    lines = lines.join(x.skus.select("product_id", "category_id"), "product_id", "left")
+    by = ["store_id", "category_id", "month"]
+    cells = lines.groupBy("store_id", "category_id", month_start("sale_ts").alias("month")).agg(
+        F.hll_sketch_agg("customer_id", REACH_BITS).alias("who"), F.sum("line_total").alias("value")
+    )
+    out = cells.cube(*by).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c.removesuffix('_id')}") for c in by],
+        F.hll_sketch_estimate(F.hll_union_agg("who")).alias("customers"), F.sum("value").alias("value"),
+    )
+    return conform(out, (
+        "by_store boolean, by_category boolean, by_month boolean, store_id bigint, category_id bigint, month date, "
+        "customers double, value decimal(28,2)"
+    ))

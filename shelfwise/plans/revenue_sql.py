@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the revenue jobs at their defaults."""
 
-from shelfwise.plans.sql_fragments import COMPLETED, CURRENT_SALES, LINES, with_
+from shelfwise.plans.sql_fragments import AS_OF, COMPLETED, CURRENT_SALES, LINES, with_
 
 MONTHLY_STORE_REVENUE_SQL = with_(CURRENT_SALES, COMPLETED) + (
     "SELECT year(sale_ts) AS year, month(sale_ts) AS month, c.store_id, s.name AS store_name, "
@@ -51,3 +51,14 @@ ANNUAL_REVENUE_SQL = with_(
     "round(100.0 * registered_revenue / nullif(header_revenue, 0), 2) AS registered_share, "
     "line_revenue - header_revenue AS line_minus_header FROM y WINDOW w AS (ORDER BY year)"
 )
+
+# `known` is the state of each sale at each month start.
+REVENUE_AS_KNOWN_SQL = f"""
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', sale_ts) AS DATE) AS month FROM sale_orders WHERE sale_ts < {AS_OF}),
+starts AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2015-01-01', {AS_OF}, INTERVAL 1 MONTH)) AS DATE) AS known_at),
+known AS (SELECT known_at, sale_id, arg_max(o, loaded_ts) AS o FROM starts JOIN sale_orders o ON o.loaded_ts < known_at GROUP BY ALL),
+figures AS (SELECT month, m.known_at, count(o) AS sales, coalesce(sum(o.total), 0) AS revenue
+  FROM (SELECT month, known_at FROM months, starts WHERE known_at > month) m
+  LEFT JOIN (SELECT known_at, o FROM known WHERE o.sale_type = 'ORDER' AND o.status = 'COMPLETED') k
+    ON k.known_at = m.known_at AND date_trunc('month', k.o.sale_ts) = m.month GROUP BY ALL)
+SELECT *, revenue - lag(revenue) OVER (PARTITION BY month ORDER BY known_at) AS change FROM figures"""

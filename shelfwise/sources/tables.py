@@ -51,6 +51,11 @@ SCHEMAS: dict[str, str] = {
         "product_id bigint, store_id bigint, snapshot_ts timestamp_ntz, "
         "on_hand decimal(18,3), cost decimal(18,2), default_supplier_id bigint"
     ),
+    "web_accounts": (
+        "account_id bigint, name string, email string, phone string, tax_id string, "
+        "city string, created_ts timestamp_ntz"
+    ),
+    "feed_lines": "feed_line_id bigint, file_name string, text string",
 }
 
 

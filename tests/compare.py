@@ -9,6 +9,7 @@ import math
 TABLES = (
     "shops", "staff", "categories", "providers", "import_runs", "shoppers", "skus",
     "sale_orders", "order_lines", "purchase_lines", "stock_moves", "stock_counts",
+    "web_accounts", "feed_lines",
 )
 
 
