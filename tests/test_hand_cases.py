@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from shelfwise.config import SegmentRules
-from shelfwise.plans import anomalies, baskets, crosssell, forecast, inventory, questions, quotes, replenishment, retention
+from shelfwise.plans import anomalies, baskets, costing, crosssell, demand, forecast, inventory, questions, quotes, replenishment, retention, revenue
 from shelfwise.plans.segmentation import segment_expr
 from tests.tiny import line, sale, t, write_extract
 
@@ -292,3 +292,77 @@ def test_segment_tables_follow_the_tenant_profile(spark, tmp_path):
         for p in (PROFILE_A, PROFILE_B)
     }
     assert got == {"A": {1: "Lapsed", 2: "Lapsed"}, "B": {1: "Recent low"}}
+
+
+def test_this_year_is_compared_with_the_same_months_of_last_year(spark):
+    root = write_extract(spark, {"sale_orders": [
+        sale(1, 1, "2024-06-30 10:00", total=100), sale(2, 1, "2025-06-30 10:00", total=150),
+        sale(3, 1, "2024-07-01 00:00", total=7), sale(4, 1, "2023-12-31 23:00", total=7),
+    ]})
+    assert tuple(questions.ytd_vs_prior_year(spark, root).first()) == (D(100), D(150), D(50), 50.0)
+    assert tuple(questions.ytd_vs_prior_year(spark, root, "2025-01-15").first()) == (None,) * 4
+
+
+def _bought(purchase_id, when, price, quantity, product_id=5):
+    return dict(purchase_id=purchase_id, supplier_id=1, purchase_ts=t(when), product_id=product_id, unit_price=D(price), quantity=D(quantity))
+
+
+def test_a_margin_uses_the_price_known_at_the_sale(spark):
+    root = write_extract(spark, {
+        "purchase_lines": [_bought(1, "2025-05-01 00:00", "2.00", 9), _bought(2, "2025-06-01 08:00", "3.00", 9), _bought(3, "2025-06-01 08:00", "4.00", 9)],
+        "sale_orders": [sale(i, 1, when) for i, when in enumerate(["2025-05-20 10:00", "2025-06-01 08:00", "2025-06-01 07:59", "2025-04-30 10:00"])],
+        "order_lines": [line(i, i, 5, quantity=2, line_total=5) for i in range(4)] + [line(9, 0, 5, line_total=0), line(0, 0, 5, quantity=2, line_total=5)],
+    })
+    rows = {r.line_id: (r.purchase_price, r.cost, r.margin, r.margin_pct) for r in costing.sale_margins(spark, root).collect()}
+    assert rows == {0: (2, 4, 1, 20.0), 1: (4, 8, -3, -60.0), 2: (2, 4, 1, 20.0), 3: (None,) * 4, 9: (2, 2, -2, None)}
+
+
+def test_stock_is_valued_by_the_latest_lots(spark):
+    count = lambda product_id, on_hand: dict(product_id=product_id, store_id=1, snapshot_ts=t("2025-06-30 22:00"), on_hand=D(on_hand))
+    root = write_extract(spark, {
+        "stock_counts": [count(5, 8), count(6, -2), count(7, 4)],
+        "purchase_lines": [
+            _bought(1, "2025-01-01 00:00", "2.00", 10), _bought(2, "2025-05-01 00:00", "3.00", 5), _bought(3, "2025-07-02 00:00", "9.00", 5),
+            _bought(4, "2025-05-01 00:00", "1.00", 5, 6), _bought(5, "2025-05-01 00:00", "1.00", 1, 7), _bought(5, "2025-05-01 00:00", "1.00", 1, 7),
+        ],
+    })
+    rows = {r.product_id: tuple(r)[1:] for r in costing.fifo_stock_value(spark, root).collect()}
+    assert rows == {5: (8, 2, 8, 0, 21, t("2025-01-01 00:00")), 6: (-2, 0, 0, 0, 0, None), 7: (4, 2, 2, 2, 2, t("2025-05-01 00:00"))}
+
+
+def test_revenue_changes_when_a_sale_is_completed_late(spark):
+    root = write_extract(spark, {"sale_orders": [
+        sale(1, 1, "2025-05-30 10:00", total=10, status="OPEN"), sale(1, 1, "2025-05-30 10:00", total=12, loaded=t("2025-06-03 10:00")),
+        sale(2, 1, "2025-05-02 10:00", total=5), sale(2, 1, "2025-05-02 10:00", total=5, status="CANCELLED", loaded=t("2025-07-01 00:00")),
+    ]})
+    rows = [tuple(r) for r in revenue.revenue_as_known(spark, root, "2025-08-01").orderBy("known_at").collect()]
+    day = lambda m: dt.date(2025, m, 1)
+    assert rows == [(day(5), day(6), 1, 5, None), (day(5), day(7), 2, 17, 12), (day(5), day(8), 1, 12, -5)]
+
+
+def test_customers_are_counted_once_in_every_subtotal(spark, sf001):
+    from tests.compare import duckdb_rows
+
+    _, rows = duckdb_rows(sf001, """
+        WITH cur AS (SELECT * FROM sale_orders QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_ts DESC) = 1),
+        l AS (SELECT DISTINCT line_id, sale_id, product_id, line_total FROM order_lines WHERE product_id IS NOT NULL)
+        SELECT grouping(store_id) = 0, grouping(category_id) = 0, grouping(month) = 0, store_id, category_id, month, count(DISTINCT customer_id), sum(line_total)
+        FROM (SELECT store_id, category_id, CAST(date_trunc('month', sale_ts) AS DATE) AS month, customer_id, line_total
+              FROM l JOIN cur USING (sale_id) LEFT JOIN skus USING (product_id)
+              WHERE sale_type = 'ORDER' AND status = 'COMPLETED' AND customer_id IS NOT NULL) GROUP BY CUBE (store_id, category_id, month)""")
+    got = {tuple(r)[:6]: (r.customers, r.value) for r in revenue.customer_reach(spark, sf001).collect()}
+    assert got.keys() == {r[:6] for r in rows}
+    for *key, customers, value in rows:
+        assert got[tuple(key)][1] == value and abs(got[tuple(key)][0] - customers) <= 0.05 * customers
+
+
+def test_demand_is_forecast_without_the_month_itself(spark, sf001):
+    rows = demand.demand_forecast(spark, sf001).collect()
+    checked = [r for r in rows if r.actual is not None]
+    assert {r.month for r in checked} == {dt.date(2025, 6, 1)} and {r.month for r in rows} == {dt.date(2025, 6, 1), dt.date(2025, 7, 1)}
+    off = lambda name: sum(abs(float(r.actual) - r[name]) for r in checked)
+    assert off("forecast") < off("moving_avg")
+    sales = [sale(i, 1, f"2025-0{m}-10 10:00") for i, m in enumerate([3, 4, 5, 6])]
+    root = write_extract(spark, {"sale_orders": sales, "order_lines": [line(i, i, 5, quantity=q) for i, q in enumerate([3, 6, 3, 1000])]})
+    first, second = sorted(demand.demand_forecast(spark, root).collect(), key=lambda r: r.month)
+    assert (first.moving_avg, first.actual, second.actual) == (4.0, 1000, None) and 0 <= first.forecast <= 6
