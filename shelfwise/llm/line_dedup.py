@@ -1,11 +1,10 @@
-"""Deleting runs of lines that repeat earlier ones, found by winnowing.
-
-Each text becomes the sequence of its line hashes. The least hash of every
-window of lines is a fingerprint, and a long line is a window of its own, so
-every repeated long line and every repeated run of a window's length has a
-fingerprint that the earlier text has too. A fingerprint is joined with its
-first position in the corpus; from there the match is extended line by line
-both ways, and the later run is deleted.
+"""Deleting runs of lines that repeat earlier ones.
+
+A fingerprint is the hash of a run of lines that is just long enough to
+matter: one long line, or as many short ones as it takes, from each line
+onwards and up to each line. Every repeated run is covered by such runs, and
+each is looked up whole, so it does not matter what other lines stand around
+its first place in the corpus. Later places are deleted.
 """
 
 from __future__ import annotations
@@ -19,49 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.keys import keyed
-from shelfwise.session import materialize
 
-WINDOW = 4
-LEAST_CHARS = 60  # characters of a line that counts alone, and of a run worth deleting
+LEAST_CHARS = 60  # characters of a run worth deleting
+RUNS_DDL = "array<struct<hash: long, start: int, end: int>>"
 
 
-def fingerprints(hashes: list[int], sizes: list[int]) -> list[int]:
-    """Positions of the window minima (the last of equal ones) and of all long lines."""
-    found = {i for i, size in enumerate(sizes) if size >= LEAST_CHARS}
-    for i in range(len(hashes) - WINDOW + 1):
-        found.add(min(range(i, i + WINDOW), key=lambda k: (hashes[k], -k)))
-    return sorted(found)
+def shortest_runs(sizes: list[int], least: int = LEAST_CHARS) -> list[tuple[int, int]]:
+    """The shortest runs (start, end) of `least` characters that begin or end at each line."""
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    begins, ends = np.arange(len(sizes)), np.arange(1, len(before))
+    onwards = np.searchsorted(before, before[:-1] + least)
+    back = np.searchsorted(before, before[1:] - least, "right") - 1
+    whole = onwards < len(before)
+    return sorted({*zip(begins[whole].tolist(), onwards[whole].tolist()), *zip(back[back >= 0].tolist(), ends[back >= 0].tolist())})
 
 
-def _lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    kind = pa.struct([("hashes", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("prints", pa.list_(pa.int32()))])
+def _runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        rows = []
+        hashes, starts, ends, number = [], [], [], [0]
         for text in texts:
-            lines = (text.as_py() or "").split("\n")
-            hashes = [xxhash.xxh64_intdigest(line.strip()) - (1 << 63) for line in lines]
-            sizes = [len(line.strip()) for line in lines]
-            rows.append({"hashes": hashes, "sizes": sizes, "prints": fingerprints(hashes, sizes)})
-        yield pa.array(rows, kind)
-
-
-def matched_run(own: list[int], at: int, earlier: list[int], first: int) -> tuple[int, int]:
-    """The run of `own` around `at` that equals `earlier` around `first`."""
-    start = end = 0
-    while start < min(at, first) and own[at - start - 1] == earlier[first - start - 1]:
-        start += 1
-    while at + end < len(own) and first + end < len(earlier) and own[at + end] == earlier[first + end]:
-        end += 1
-    return at - start, at + end
-
-
-def _runs(own: pa.Array, sizes: pa.Array, at: pa.Array, earlier: pa.Array, first: pa.Array) -> pa.Array:
-    found = []
-    for a, size, i, b, k in zip(own, sizes, at.to_pylist(), earlier, first.to_pylist()):
-        start, end = matched_run(a.as_py(), i, b.as_py(), k)
-        worth = sum(size.as_py()[start:end]) >= LEAST_CHARS
-        found.append({"start": start, "end": end} if worth else None)
-    return pa.array(found, pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            lines = [line.strip() for line in (text.as_py() or "").split("\n")]
+            for start, end in shortest_runs([len(line) for line in lines]):
+                hashes.append(xxhash.xxh64_intdigest("\n".join(lines[start:end])) - (1 << 63))
+                starts.append(start)
+                ends.append(end)
+            number.append(len(hashes))
+        runs = pa.StructArray.from_arrays([pa.array(hashes, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["hash", "start", "end"])
+        yield pa.ListArray.from_arrays(pa.array(number, pa.int32()), runs)
 
 
 def _without(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -82,27 +65,17 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     A run goes if it has at least LEAST_CHARS characters and follows the same
     lines earlier in the corpus, in order of `key`, nulls first, then line.
-    Lines are compared without white space at their ends. Every repeated line
-    of that many characters is found, and every repeated run of WINDOW lines.
-    Documents stay even if nothing is left; a null text stays null. Rows
-    equal in key and text count as one document with one result.
+    Lines are compared without white space at their ends. Documents stay even
+    if nothing is left; a null text stays null. Rows equal in key and text
+    count as one document with one result.
     """
     rows = keyed(docs, text, key, without=("n_removed_lines",))
     whole = F.col(f"row.{text}")
-    lines = rows.select("key", "version", F.arrow_udf(_lines, "hashes array<long>, sizes array<int>, prints array<int>")(whole).alias("l"))
-    lines = materialize(lines.select("key", "version", "l.*"))
-
-    prints = lines.select("key", "version", F.explode("prints").alias("at"), "hashes").withColumn("hash", F.expr("hashes[at]")).drop("hashes")
-    place = F.struct("key", "version", "at")
-    first = prints.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = prints.join(first.drop("n"), "hash").where(place > F.col("first"))
-    later = later.select("key", "version", "at", F.col("first.key").alias("first_key"), F.col("first.version").alias("first_version"), F.col("first.at").alias("first_at"))
-
-    sequences = lines.groupBy("key", "version").agg(F.first("hashes").alias("hashes"), F.first("sizes").alias("sizes"))
-    earlier = sequences.select(F.col("key").alias("first_key"), F.col("version").alias("first_version"), F.col("hashes").alias("earlier"))
-    matched = later.distinct().join(earlier, ["first_key", "first_version"]).join(sequences, ["key", "version"])
-    run = F.arrow_udf(_runs, "start int, end int")("hashes", "sizes", "at", "earlier", "first_at")
-    runs = matched.select("key", "version", run.alias("run")).where("run is not null").groupBy("key", "version").agg(F.collect_set("run").alias("runs"))
+    places = rows.select("key", "version", F.explode(F.arrow_udf(_runs, RUNS_DDL)(whole)).alias("run")).select("key", "version", "run.*")
+    place = F.struct("key", "version", "start")
+    first = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash", "first")
+    later = places.join(first, "hash").where(place > F.col("first"))
+    runs = later.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 
     kept = F.arrow_udf(_without, "string")(whole, F.col("runs"))
     removed = F.size(F.split(whole, "\n")) - F.size(F.split("_kept", "\n"))

@@ -167,6 +167,28 @@ def test_repeated_lines_go_and_first_ones_stay(spark, docs, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_every_repeated_run_of_lines_goes_whatever_stands_around_it(spark):
+    """Lists of a few common lines, against all pairs of runs."""
+    rng = random.Random(4)
+    common = [f"item {k} " + "x" * rng.choice([0, 4, 9, 30, 60]) for k in range(9)]
+    lists = [[rng.choice(common) for _ in range(rng.randint(0, 14))] for _ in range(25)]
+    shared = [common[k % 9] + str(k) for k in range(12)]
+    lists += [rng.sample(shared, 12) for _ in range(30)] + [shared, shared + ["new"]]
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame([(i, "\n".join(l)) for i, l in enumerate(lists)], "doc_id long, text string")).collect()
+    seen = set()
+    for row in sorted(kept):
+        lines, gone = lists[row.doc_id], set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if sum(map(len, run)) >= line_dedup.LEAST_CHARS:
+                    if run in seen:
+                        gone |= set(range(start, end))
+                    seen.add(run)
+        assert row.text == "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    assert {r.doc_id: r.text for r in kept}[len(lists) - 1] == "new"
+
+
 def test_repeated_strings_match_a_search_of_all_starts(docs, empty):
     rows = suffix_dedup.remove_repeats(docs.dropDuplicates(["doc_id"])).collect()
     seen = set()
