@@ -25,8 +25,7 @@ LEAST = 10  # occurrences of a phrase
 COVERED = 50  # percent of a phrase's occurrences inside a longer one that make it redundant
 SUFFIXES = 2_000_000  # suffixes that a group should hold
 SLOTS = 24  # bits: frequent words are marked in 2**SLOTS slots, by hash
-SUFFIXES_MERGED = 3_000_000  # suffixes that a task merges before it passes them on
-TEXT_AT_ONCE = 8_000_000  # bytes
+SUFFIXES_MERGED = 400_000  # suffixes that a task merges before it passes them on
 
 _CUT = np.zeros(256, bool)
 _CUT[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -72,17 +71,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str
         names = batch.column(1).to_pylist()
         known = {name: int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in set(names)}
         language = np.array([known[name] for name in names], np.uint64)
-        for block in hashing.blocks(batch.column(0), TEXT_AT_ONCE):
+        for block in hashing.blocks(batch.column(0)):
             yield words_of(block, language), names[block.first :]
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for words, names in _blocks(batches):
         ids, at, times = np.unique(words.ids, return_index=True, return_counts=True)
-        data = words.data.tobytes()
-        text = [data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-        language = [names[i] for i in words.text[at].tolist()]
-        columns = [pa.array(ids.view(np.int64)), pa.array(language, pa.string()), pa.array(text, pa.binary()).cast(pa.string()), pa.array(times)]
+        starts, length = words.starts[at], (words.ends - words.starts)[at]
+        offsets = np.concatenate([[0], np.cumsum(length)])
+        letters = words.data[np.repeat(starts - offsets[:-1], length) + np.arange(offsets[-1])]
+        text = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(letters)).cast(pa.string())
+        language = pa.array(names, pa.string()).take(pa.array(words.text[at]))
+        columns = [pa.array(ids.view(np.int64)), language, text, pa.array(times)]
         yield pa.RecordBatch.from_arrays(columns, ["id", "lang", "word", "times"])
 
 
