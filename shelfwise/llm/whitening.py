@@ -102,7 +102,8 @@ def _whitened(count: int, total: list[int], mean: np.ndarray, axes: np.ndarray)
             largest = count * int(np.abs(x).max(initial=0)) + max(map(abs, total))
             kind = np.int64 if len(mean) * largest**2 < 2**63 else object
             deviation = ((x.astype(kind) * count - np.array(total, kind)) ** 2).sum(axis=1)
-            values = pa.FixedSizeListArray.from_arrays(pa.array(((x - mean) @ axes).ravel()), axes.shape[1]).cast(pa.list_(pa.float64()))
+            ends = np.arange(len(x) + 1, dtype=np.int32) * axes.shape[1]
+            values = pa.ListArray.from_arrays(pa.array(ends), pa.array(((x - mean) @ axes).ravel()))
             yield pa.StructArray.from_arrays([pa.array(map(str, deviation.tolist()), pa.string()), values], ["deviation", "whitened"])
 
     return whitened
