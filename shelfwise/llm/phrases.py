@@ -34,7 +34,7 @@ _GAP[list(b" \t")] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-SUFFIX_DDL = "part long, first long, second long, third long, times long"
+COLUMNS = ("first", "second", "third", "times")
 
 
 class Words(NamedTuple):
@@ -118,8 +118,13 @@ def _suffixes(marked: np.ndarray, heavy: np.ndarray, parts: int) -> Callable:
         first, second, third, times = summed(np.hstack(found))
         deeper = hashing.mix(second + hashing.mix(third))
         part = hashing.mix(first + np.where(np.isin(first, heavy), deeper, np.uint64(0))) % np.uint64(parts)
-        columns = [pa.array(c.view(np.int64)) for c in (part, first, second, third, times)]
-        return pa.RecordBatch.from_arrays(columns, ["part", "first", "second", "third", "times"])
+        order = np.argsort(part, kind="stable")
+        part = part[order]
+        start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else order
+        ends = pa.py_buffer((8 * np.append(start, len(part))).astype(np.int32))
+        # One row for each group: its suffixes in binary columns take a third of the space of rows.
+        packed = [pa.Array.from_buffers(pa.binary(), len(start), [None, ends, pa.py_buffer(column[order])]) for column in (first, second, third, times)]
+        return pa.RecordBatch.from_arrays([pa.array(part[start].view(np.int64)), *packed], ["part", *COLUMNS])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.unpackbits(marked, bitorder="little").astype(bool)
@@ -140,14 +145,14 @@ def _subtree(heavy: np.ndarray, least: int) -> Callable:
     """Phrases of one group: its leaves are suffixes, and a pair's total is the sum of its leaves."""
 
     def subtree(group: pa.Table) -> pa.Table:
-        leaves = summed(np.vstack([group[name].to_numpy().view(np.uint64) for name in ("first", "second", "third", "times")]))
+        leaves = summed(np.vstack([np.frombuffer(b"".join(group[name].to_pylist()), np.uint64) for name in COLUMNS]))
         # The pairs of heavy words have leaves of their own.
         inner = leaves.copy()
         inner[3, np.isin(leaves[0], heavy) & (leaves[2] > 0)] = 0
         inner[2] = 0
         phrases = np.hstack([summed(inner), leaves[:, leaves[2] > 0]])
         phrases = phrases[:, phrases[3] >= least].view(np.int64)
-        return pa.table({name: phrases[i] for i, name in enumerate(("first", "second", "third", "times"))})
+        return pa.table({name: phrases[i] for i, name in enumerate(COLUMNS)})
 
     return subtree
 
@@ -192,7 +197,7 @@ def collocations(docs: DataFrame, per_language: int = 2000, least: int = LEAST,
     heavy = np.array([row.id for row in words.where(F.col("times") * parts > total).collect()], np.int64).view(np.uint64)
     frequent = words.where(F.col("times") >= least)
 
-    suffixes = texts.mapInArrow(_suffixes(_marked(frequent), heavy, parts), SUFFIX_DDL)
+    suffixes = texts.mapInArrow(_suffixes(_marked(frequent), heavy, parts), "part long, first binary, second binary, third binary, times binary")
     phrases = materialize(suffixes.groupBy("part").applyInArrow(_subtree(heavy, least), "first long, second long, third long, times long"))
     pairs = phrases.where("third = 0").select("first", "second", "times")
     triples = phrases.where("third != 0")
