@@ -74,9 +74,9 @@ def tukey_of(lines: DataFrame, cut: Column, min_qty: float = 5.0) -> DataFrame:
     return flagged.withColumn("side", side).where(F.col("side").isNotNull()).withColumn("distance", distance)
 
 
-def trailing_ratio_of(sale_orders: DataFrame, order_lines: DataFrame, cut: Column, days: int = 30,
-                      min_qty: float = 5.0, factor: float = 3.0) -> DataFrame:
-    history = materialize(baseline_lines(sale_orders, order_lines, cut, back="DAY", amount=RECENT_DAYS + days))
+def trailing_ratio_of(lines: DataFrame, cut: Column, days: int = 30, min_qty: float = 5.0, factor: float = 3.0) -> DataFrame:
+    """Recent lines of at least `factor` times the mean line of the `days` before; `lines` must reach back that far."""
+    history = recent(lines, cut, RECENT_DAYS + days)
     targets = recent(history, cut)
     sums = trailing_sum_before(history, targets, "product_id", "sale_ts", "quantity", days)
     scored = targets.join(sums, ["product_id", "sale_ts"]).where(F.col("tr_count") > 0).withColumn(
@@ -148,7 +148,8 @@ def tukey_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_qty:
 def trailing_ratio_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30, min_qty: float = 5.0) -> DataFrame:
     """Recent lines at least three times the product's trailing 30-day mean line."""
     x, cut = Extract(spark, root), ts(as_of)
-    out = trailing_ratio_of(x.sale_orders, x.order_lines, cut, days, min_qty)
+    history = materialize(baseline_lines(x.sale_orders, x.order_lines, cut, back="DAY", amount=RECENT_DAYS + days))
+    out = trailing_ratio_of(history, cut, days, min_qty)
     return conform(
         out,
         "line_id bigint, product_id bigint, sale_ts timestamp_ntz, quantity decimal(18,3), trailing_mean double, ratio double",
@@ -235,16 +236,23 @@ def atypical_sales_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, m
 CONSOLIDATED_DDL = (
     "sale_id bigint, product_id bigint, day date, quantity decimal(28,3), zscore boolean, tukey boolean, "
     "trailing boolean, mad boolean, z double, tukey_distance double, trailing_ratio double, mad_score double, "
-    "methods int, method_names string"
+    "methods int, method_names string, cover_days double, stock decimal(18,3)"
 )
 
 
-def consolidated_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_qty: float = 5.0) -> DataFrame:
-    """One row per (sale, product, day) combining every outlier method."""
+def consolidated_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_qty: float = 5.0,
+                          max_days: float = 0.0) -> DataFrame:
+    """One row per (sale, product, day) that any outlier method flags.
+
+    Kept are rows of at least `min_qty` units whose product's stock covers at
+    most `max_days` days: sales that may have emptied the shelf.
+    """
+    from shelfwise.plans.replenishment import ReplenishmentPlan
+
     x, cut = Extract(spark, root), ts(as_of)
     # Four methods read the same year of lines: compute it once.
     base = materialize(baseline_lines(x.sale_orders, x.order_lines, cut))
-    keyed = base.select("line_id", "sale_id", "product_id", "sale_ts", "customer_id")
+    keyed = base.select("sale_id", "product_id", "sale_ts", "customer_id", "quantity")
     null_d = F.lit(None).cast("double")
 
     def tag(df, name, stat):
@@ -256,11 +264,10 @@ def consolidated_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, m
 
     z = zscore_of(base.where(F.col("customer_id").isNotNull()), cut)
     z_lines = z.select("product_id", "sale_ts", "customer_id", "z").join(keyed, ["product_id", "sale_ts", "customer_id"])
-    z_lines = z_lines.join(base.select("line_id", "quantity"), "line_id")
     parts = [
         tag(z_lines, "zscore", ("z", F.col("z"))),
         tag(tukey_of(base, cut, min_qty), "tukey", ("tukey_distance", F.col("distance"))),
-        tag(trailing_ratio_of(x.sale_orders, x.order_lines, cut, 30, min_qty), "trailing", ("trailing_ratio", F.col("ratio"))),
+        tag(trailing_ratio_of(base, cut, 30, min_qty), "trailing", ("trailing_ratio", F.col("ratio"))),
         tag(mad_of(base, cut), "mad", ("mad_score", F.col("score"))),
     ]
     union = parts[0]
@@ -272,6 +279,8 @@ def consolidated_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, m
         *[F.bool_or(f).alias(f) for f in flags],
         *[F.max(s).alias(s) for s in ("z", "tukey_distance", "trailing_ratio", "mad_score")],
     )
+    plan = ReplenishmentPlan(spark, root, as_of)
+    out = gate_by_cover(out.where(F.col("quantity") >= min_qty), plan.coverage(), plan.stock, max_days)
     names = F.array_sort(F.filter(F.array(*[F.when(F.col(f), F.lit(f)) for f in flags]), lambda e: e.isNotNull()))
     out = out.withColumn("methods", F.size(names)).withColumn("method_names", F.array_join(names, ","))
     return conform(out, CONSOLIDATED_DDL)

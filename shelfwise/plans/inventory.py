@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, pct, ts, whole_days
+from shelfwise.functions.columns import as_datetime
 from shelfwise.operators.latest import latest_per_key
 from shelfwise.operators.prefix import running_total_desc
 from shelfwise.operators.quantiles import exact_percentiles
@@ -436,6 +437,8 @@ def inventory_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target
     return conform(published, REPORT_DDL)
 
 
+STATUS_NAMES = {"Active": "active", "Inactive": "inactive", "Never sold": "never_sold"}
+CLASS_NAMES = {"A": "a", "B": "b", "C": "c"}
 KPI_DDL = (
     "snapshot_date date, skus bigint, sold_30 bigint, sold_90 bigint, sold_365 bigint, "
     "sold_365_share double, negative bigint, zero bigint, positive bigint, negative_share double, "
@@ -445,11 +448,17 @@ KPI_DDL = (
     "inactive_stock_cost decimal(38,5), never_sold_stock_cost decimal(38,5), "
     "a_skus bigint, b_skus bigint, c_skus bigint, no_sales_skus bigint, "
     "a_value decimal(28,2), b_value decimal(28,2), c_value decimal(28,2), "
-    "reconciled_products bigint, reconciled_share double, largest_gap decimal(19,3)"
+    "reconciled_products bigint, reconciled_share double, largest_gap decimal(19,3), "
+    + ", ".join(f"{s}_share double, {s}_in_stock_share double" for s in STATUS_NAMES.values()) + ", "
+    + ", ".join(f"{c}_{m} double" for c in CLASS_NAMES.values() for m in ("sku_share", "value_share", "mean_stock", "cover_days"))
 )
 
 
 def inventory_kpis_of(report: DataFrame, rec_summary: DataFrame, as_of) -> DataFrame:
+    """One row of indicators from the inventory report; shares are of all products or of their 90-day value.
+
+    A class's cover is its stock over its daily units sold, NULL without sales.
+    """
     r = report
     zero = F.lit(0).cast("decimal(38,5)")
     value = F.col("stock_value")
@@ -477,7 +486,11 @@ def inventory_kpis_of(report: DataFrame, rec_summary: DataFrame, as_of) -> DataF
         cost((F.col("status") == "Inactive") & F.col("in_stock")).alias("inactive_stock_cost"),
         cost((F.col("status") == "Never sold") & F.col("in_stock")).alias("never_sold_stock_cost"),
         *[F.count_if(F.col("abc") == c).alias(f"{n}_skus") for c, n in (("A", "a"), ("B", "b"), ("C", "c"), ("No sales", "no_sales"))],
-        *[F.coalesce(F.sum(F.when(F.col("abc") == c, F.col("value_90"))), F.lit(0)).alias(f"{n}_value") for c, n in (("A", "a"), ("B", "b"), ("C", "c"))],
+        *[F.coalesce(F.sum(F.when(F.col("abc") == c, F.col("value_90"))), F.lit(0)).alias(f"{n}_value") for c, n in CLASS_NAMES.items()],
+        F.sum("value_90").alias("_value"),
+        *[F.avg(F.when(F.col("abc") == c, F.col("stock").cast("double"))).alias(f"_mean_{n}") for c, n in CLASS_NAMES.items()],
+        *[F.sum(F.when(F.col("abc") == c, F.col("stock"))).cast("double").alias(f"_stock_{n}") for c, n in CLASS_NAMES.items()],
+        *[F.sum(F.when(F.col("abc") == c, F.col("qty_90"))).cast("double").alias(f"_units_{n}") for c, n in CLASS_NAMES.items()],
     ).withColumn("_k", F.lit(0))
     rec = rec_summary.select(
         F.col("consistent_products").alias("reconciled_products"),
@@ -485,9 +498,14 @@ def inventory_kpis_of(report: DataFrame, rec_summary: DataFrame, as_of) -> DataF
         "largest_gap",
     ).withColumn("_k", F.lit(0))
     out = agg.join(rec, "_k").withColumn("snapshot_date", F.to_date(ts(as_of)))
-    for c in ("sold_365", "negative", "zero", "positive"):
-        out = out.withColumn(f"{c}_share", pct(c, "skus"))
-    return out
+    statuses = [s + part for s in STATUS_NAMES.values() for part in ("", "_in_stock")]
+    shares = {f"{c}_share": pct(c, "skus") for c in ("sold_365", "negative", "zero", "positive", *statuses)}
+    for n in CLASS_NAMES.values():
+        shares[f"{n}_sku_share"] = pct(f"{n}_skus", "skus")
+        shares[f"{n}_value_share"] = pct(f"{n}_value", "_value")
+        shares[f"{n}_mean_stock"] = half_up(f"_mean_{n}")
+        shares[f"{n}_cover_days"] = half_up(F.try_divide(F.col(f"_stock_{n}"), F.col(f"_units_{n}") / 90.0))
+    return out.withColumns(shares)
 
 
 def inventory_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
@@ -495,7 +513,7 @@ def inventory_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target:
     p = InventoryPlan(spark, root, as_of)
     rec = reconciliation_summary_of(reconcile(p.x.stock_counts, p.x.stock_moves, p.cut))
     row = conform(inventory_kpis_of(p.report(), rec, as_of), KPI_DDL)
-    stored = replace_snapshot(row, f"{publish_root(spark, target)}/analytics/inventory_kpis", "snapshot_date")
+    stored = replace_snapshot(row, f"{publish_root(spark, target)}/analytics/inventory_kpis", "snapshot_date", as_datetime(as_of).date())
     return conform(stored, KPI_DDL)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, half_up, pct, ts
 from shelfwise.operators.sales import current_sales, sale_lines
-from shelfwise.session import publish_root
+from shelfwise.session import materialize, publish_root
 from shelfwise.sources.lake import replace_table
 from shelfwise.sources.tables import Extract
 
@@ -34,8 +34,12 @@ def active_customers(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     return shoppers.select("customer_id", "name").join(sales.select("customer_id"), "customer_id", "left_semi")
 
 
-def quoted_vs_ordered(sales: DataFrame, order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    lines = sale_lines(sales, order_lines, ("line_total",), ("customer_id", "sale_type", "status"))
+def window_lines(sales: DataFrame, order_lines: DataFrame) -> DataFrame:
+    return sale_lines(sales, order_lines, ("product_id", "line_total"), ("customer_id", "sale_type", "status"))
+
+
+def quoted_vs_ordered(sales: DataFrame, lines: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Quoted and ordered value of each active customer, 0 without lines."""
     zero = F.lit(0).cast("decimal(18,2)")
     sums = lines.groupBy("customer_id").agg(
         F.sum(F.when(F.col("sale_type") == "QUOTE", F.col("line_total")).otherwise(zero)).alias("quoted"),
@@ -51,20 +55,20 @@ def quoted_vs_ordered(sales: DataFrame, order_lines: DataFrame, shoppers: DataFr
 
 
 def top_categories(
-    sales: DataFrame, order_lines: DataFrame, shoppers: DataFrame, skus: DataFrame, categories: DataFrame, k: int = 3
+    lines: DataFrame, shoppers: DataFrame, skus: DataFrame, categories: DataFrame, k: int = 3
 ) -> DataFrame:
+    """The k categories of greatest value per known customer, in open quotes and in completed orders."""
     kind = (
         F.when((F.col("sale_type") == "QUOTE") & (F.col("status") == "OPEN"), "quote")
         .when((F.col("sale_type") == "ORDER") & (F.col("status") == "COMPLETED"), "order")
     )
-    active = active_customers(sales, shoppers).select("customer_id")
-    tagged = sales.withColumn("kind", kind).where(F.col("kind").isNotNull()).join(active, "customer_id", "left_semi")
-    lines = sale_lines(tagged, order_lines, ("product_id", "line_total"), ("customer_id", "kind"))
+    tagged = lines.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    tagged = tagged.join(shoppers.select("customer_id"), "customer_id", "left_semi")
     names = skus.select("product_id", "category_id").join(
         categories.select("category_id", F.col("name").alias("category")), "category_id", "left"
     )
     per_cat = (
-        lines.join(names, "product_id", "left")
+        tagged.join(names, "product_id", "left")
         .withColumn("category", F.coalesce("category", F.lit(UNCATEGORISED)))
         .groupBy("customer_id", "kind", "category")
         .agg(F.sum("line_total").alias("value"))
@@ -85,14 +89,16 @@ TOP_DDL = "customer_id bigint, kind string, rank int, category string, value dec
 def quote_vs_order_value(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Quoted and ordered line value per customer active in the last six months."""
     x = Extract(spark, root)
-    out = quoted_vs_ordered(window_sales(x.sale_orders, as_of), x.order_lines, x.shoppers)
+    sales = window_sales(x.sale_orders, as_of)
+    out = quoted_vs_ordered(sales, window_lines(sales, x.order_lines), x.shoppers)
     return conform(out, "customer_id bigint, name string, quoted decimal(28,2), ordered decimal(28,2)")
 
 
 def quote_top_categories(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each active customer's three largest categories in open quotes and in orders."""
     x = Extract(spark, root)
-    out = top_categories(window_sales(x.sale_orders, as_of), x.order_lines, x.shoppers, x.skus, x.categories)
+    lines = window_lines(window_sales(x.sale_orders, as_of), x.order_lines)
+    out = top_categories(lines, x.shoppers, x.skus, x.categories)
     return conform(out, TOP_DDL)
 
 
@@ -130,9 +136,11 @@ CONVERSION_DDL = "customer_id bigint, name string, quoted decimal(28,2), ordered
 def quote_conversion(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Quote-to-order conversion per customer with quotes, published."""
     x = Extract(spark, root)
-    sales = window_sales(x.sale_orders, as_of)
-    values = quoted_vs_ordered(sales, x.order_lines, x.shoppers)
-    top = top_categories(sales, x.order_lines, x.shoppers, x.skus, x.categories)
+    # Values and categories both read the window's sales and lines: compute them once.
+    sales = materialize(window_sales(x.sale_orders, as_of))
+    lines = materialize(window_lines(sales, x.order_lines))
+    values = quoted_vs_ordered(sales, lines, x.shoppers)
+    top = top_categories(lines, x.shoppers, x.skus, x.categories)
     out = conform(conversion_report(values, top), CONVERSION_DDL)
     published = replace_table(out, f"{publish_root(spark, target)}/analytics/quote_analysis")
     return conform(published, CONVERSION_DDL)

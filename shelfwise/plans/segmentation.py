@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.config import DEFAULT_PROFILE, PROFILES, SegmentRules, TenantProfile
 from shelfwise.functions import conform, half_up, ts, whole_days
+from shelfwise.functions.columns import as_datetime
 from shelfwise.operators.quantiles import exact_percentiles, quantile_edges, quantile_scores
 from shelfwise.operators.sales import completed_sales
 from shelfwise.session import materialize
@@ -300,7 +301,6 @@ def segment_table_refresh(
     rolls its history forward, exactly as consecutive monthly runs would.
     Also writes the narrow (customer_id, segment) copy to the core schema.
     """
-    from shelfwise.functions.columns import as_datetime
     from shelfwise.session import publish_root
     from shelfwise.sources.lake import read_current, replace_table
 
@@ -340,7 +340,7 @@ def segment_daily_metrics(
 
     seg = segments_of_tenant(Extract(spark, root), as_of, profile)
     snap = conform(segment_snapshot(seg, as_of), SNAPSHOT_DDL)
-    stored = replace_snapshot(snap, f"{publish_root(spark, target)}/analytics/segment_metrics", "snapshot_date")
+    stored = replace_snapshot(snap, f"{publish_root(spark, target)}/analytics/segment_metrics", "snapshot_date", as_datetime(as_of).date())
     return conform(stored, SNAPSHOT_DDL)
 
 
@@ -382,8 +382,6 @@ def segment_migration(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, month
     All dates are scored in one run: sales are summed per customer and month
     step, and each step then counts towards every later date.
     """
-    from shelfwise.functions.columns import as_datetime
-
     x = Extract(spark, root)
     dates = F.array(*[ts(_add_months(as_datetime(as_of), k - months)) for k in range(months + 1)])
     sales = completed_sales(x.sale_orders, ts(as_of), cols=("customer_id", "sale_ts", "total"), with_customer=True)

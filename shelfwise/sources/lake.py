@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shelfwise.session import materialize
+
 VERSION_PREFIX = "version="
 
 # CSV options that round-trip text exactly: RFC 4180 quote doubling, no
@@ -115,12 +117,13 @@ def replace_snapshot(df: DataFrame, path: str, date_col: str, date=None) -> Data
     """Idempotent dated history: replace the dates present in `df`, keep others.
 
     With `date`, all rows are of that date, which is replaced even if there
-    are none. Returns the rows now stored for those dates.
+    are none. Returns the rows now stored for those dates. `df` is computed once.
     """
     spark = df.sparkSession
     if date is not None:
         df.drop(date_col).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={date.isoformat()}")
         return spark.read.schema(df.schema).parquet(path).where(F.col(date_col) == F.lit(date)).select(*df.columns)
+    df = materialize(df)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
