@@ -198,16 +198,18 @@ def _joined(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: `key`, n_shingles and component_id.
+    """One row per document: `key`, n_shingles, component_id, text_hash and is_first.
 
     Two documents link if their sets of distinct `words`-word shingles have
     a Jaccard similarity of at least `percent` / 100; component_id is the
     least key that links lead to, itself included. A-Z count as a-z. A text
     with fewer words is one shingle; without words, or null, it has none and
-    links with nothing. Rows that repeat a key are documents of their own
-    with the same id; other columns are not read.
+    links with nothing. Keys may be null, which comes before all others, or
+    stand at several texts: `key` and text_hash tell documents apart, and
+    is_first marks the one that its group can be reduced to. Rows equal in
+    key and text have equal results; other columns are not read.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")).alias("key"), F.col(text).alias("text"))
     described = texts.withColumn("_set", F.arrow_udf(_set_of(words), "n_shingles long, node long, sketch binary")("text"))
     described = materialize(described.select("key", "_set.*"))
     leaders = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
@@ -247,6 +249,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     least = components.join(leaders, "node").groupBy("component").agg(F.min("key").alias("component_id"))
     joined = components.join(least, "component").select("node", "component_id")
     found = leaders.join(joined, "node", "left").select("node", F.coalesce("component_id", "key").alias("component_id"))
-    return described.join(found, "node", "left").select(
-        F.col("key").alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id")
+    first = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key"))
+    return described.join(found, "node", "left").withColumn("first", first).select(
+        F.col("key.id").alias(key), "n_shingles", F.col("first.id").alias("component_id"),
+        F.col("key.hash").alias("text_hash"), (F.col("key") == F.col("first")).alias("is_first"),
     )
