@@ -3,7 +3,9 @@
 N-grams follow one global order, rare ones first. Two sets that are similar
 enough share an n-gram among the first quarter of each, so only those are
 joined. Pairs that meet this way and whose sketches agree form candidate
-clusters. There the order is cut into fragments: the overlap of each pair is counted in every fragment
+clusters; where many sets meet, links that span those with agreeing sketches
+stand for the pairs. So a passage that documents quote does not put them into
+one cluster, however common it is. There the order is cut into fragments: the overlap of each pair is counted in every fragment
 separately and summed over fragments. These sums stay inside a task, which
 returns links that span the similar sets and not every pair, so a large
 group of near copies costs rows in proportion to its size.
@@ -33,9 +35,8 @@ MOST_BROADCAST_ROWS = 1_000_000
 FEW = 16  # sets that meet at one n-gram and are paired one by one
 BINS = 128
 GRAMS_COUNTED = 8_000_000  # at a time in a task, to find those that repeat
-# Sketches rule out a pair only if so many bins are filled and so few of them
-# agree: six standard deviations below a similarity of 0.75.
-LEAST_BINS, LEAST_AGREEING = 100, 0.48
+SKETCHES = 8192  # sketches compared with as many others at a time
+DEVIATIONS = 7  # below the number of equal bins expected of similar sets, from where sketches rule out a pair
 
 
 def ordered_sets(texts: hashing.Texts, words: int, frequent: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +72,50 @@ def sketches(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
     return found.reshape(-1, BINS)
 
 
-def _may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS) for x in (a, b))
-    filled = ((a > 0) | (b > 0)).sum(axis=1)
-    agreeing = ((a == b) & (a > 0)).sum(axis=1)
-    return pa.array((filled < LEAST_BINS) | (agreeing >= LEAST_AGREEING * filled))
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sketches leave it open that the sets' similarity is `percent` / 100 or more."""
+    filled = np.count_nonzero(a | b, axis=-1)
+    agreeing = np.count_nonzero((a == b) & (a > 0), axis=-1)
+    share = percent / 100
+    return agreeing >= share * filled - DEVIATIONS * np.sqrt(share * (1 - share) * filled)
+
+
+def _rows_of(sketched: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sketched.to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def _pairs_left_open(percent: int) -> Callable:
+    return lambda a, b: pa.array(may_be_similar(_rows_of(a), _rows_of(b), percent))
+
+
+def resembling(sketched: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one that pairs left open by size and sketch lead to.
+
+    A set is compared only with those not reached yet, so near copies take few comparisons.
+    """
+    label = np.arange(len(size))
+    left = label
+    while len(left):
+        first, left = left[0], left[1:]
+        reached = [first]
+        while reached and len(left):
+            one = reached.pop()
+            near = 100 * np.minimum(size[one], size[left]) >= percent * np.maximum(size[one], size[left])
+            near[near] = may_be_similar(sketched[one], sketched[left[near]], percent)
+            label[left[near]] = first
+            reached += left[near].tolist()
+            left = left[~near]
+    return label
+
+
+def _links_where_many_meet(percent: int) -> Callable:
+    def link(group: pa.Table) -> pa.Table:
+        nodes = group["node"].to_numpy()
+        label = resembling(_rows_of(group["sketch"]), group["size"].to_numpy().astype(np.int64), percent)
+        other = label != np.arange(len(label))
+        return pa.table({"a": nodes[other], "b": nodes[label[other]]})
+
+    return link
 
 
 _NONE = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -192,6 +232,13 @@ def _compare(percent: int) -> Callable:
     return compare
 
 
+def _in_pairs_of_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the nodes of a group to its `blocks` and repeat each for all pairs (low, high) with its own block."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    paired = rows.withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
+    return paired.withColumns({"low": F.least("_own", "_other"), "high": F.greatest("_own", "_other")}).drop("_own", "_other", "blocks")
+
+
 def _joined(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """Inner join; `few` is broadcast if it is small by count."""
     return rows.join(F.broadcast(few) if few.count() <= MOST_BROADCAST_ROWS else few, key)
@@ -228,21 +275,20 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     pairs = few.select(F.inline(F.flatten(F.transform("met", others)))).distinct()
     sketch = leaders.select("node", "sketch")
     pairs = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-    pairs = pairs.where(F.arrow_udf(_may_be_similar, "boolean")("sketch_a", "sketch_b")).select("a", "b")
-    # Where many meet, neighbours by size connect all that can be similar.
-    by_size = Window.partitionBy("gram").orderBy("size", "node")
-    many = meeting.where(F.col("sets") > FEW).select("size", F.col("node").alias("a"), F.lag("node").over(by_size).alias("b"), F.lag("size").over(by_size).alias("smaller"))
-    many = many.where((F.col("a") != F.col("b")) & (100 * F.col("smaller") >= percent * F.col("size"))).select("a", "b")
+    pairs = pairs.where(F.arrow_udf(_pairs_left_open(percent), "boolean")("sketch_a", "sketch_b")).select("a", "b")
+    # A repeated passage has many n-grams that the same sets meet at: sums of hashes tell whether they are the same.
+    at_gram = Window.partitionBy("gram")
+    same = {"_a": F.sum(F.hash("node")).over(at_gram), "_b": F.sum(F.hash("node", F.lit(1))).over(at_gram)}
+    many = meeting.where(F.col("sets") > FEW).withColumns(same).select("sets", "_a", "_b", "node", "size").distinct()
+    many = many.join(sketch, "node").withColumn("blocks", F.ceil(F.col("sets") / SKETCHES).cast("int"))
+    many = _in_pairs_of_blocks(many).groupBy("sets", "_a", "_b", "low", "high").applyInArrow(_links_where_many_meet(percent), "a long, b long")
     clusters = connected_components(pairs.unionAll(many)).withColumnRenamed("component", "cluster")
 
     members = materialize(clusters.join(leaders, "node").select("node", "cluster", "key"))
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "cluster")
     sets = _joined(texts, members, "key").withColumn("grams", F.arrow_udf(_gram_sets(words), "binary")("text"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = sets.select("cluster", "node", "grams", own.alias("own"), meets.alias("other"))
-    paired = paired.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    paired = _in_pairs_of_blocks(sets.select("cluster", "node", "grams", "blocks"))
     links = paired.groupBy("cluster", "low", "high").applyInArrow(_compare(percent), "a long, b long")
 
     components = connected_components(links)

@@ -1,4 +1,6 @@
-"""Near copies among rows whose ids are null or repeat."""
+"""Near copies among rows whose ids are null or repeat, and among texts that quote one passage."""
+
+from pyspark.sql import functions as F
 
 from shelfwise.llm import ngram_join
 
@@ -15,3 +17,22 @@ def test_null_and_shared_ids_keep_their_texts_apart(spark):
         (5, 56, 5, True), (8, 56, 5, False), (9, 0, 9, True), (10, 0, 10, True),
     ], key=str)
     assert len({(r.doc_id, r.text_hash) for r in found}) == 7
+
+
+def test_a_quoted_passage_does_not_make_documents_candidates(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FREQUENT", 1)
+    compared = []
+    connected = ngram_join.connected_components
+
+    def seen(edges):
+        compared.append({r[0] for r in edges.select(F.explode(F.array("a", "b"))).collect()})
+        return connected(edges)
+
+    monkeypatch.setattr(ngram_join, "connected_components", seen)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"w{n}x{i}" for i in range(150)]) for n in range(40)]
+    copies = [" ".join([*(f"c{i}" for i in range(200)), f"end{n}"]) for n in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()}
+    assert found == {n: n if n < 40 else 40 for n in range(80)}
+    assert len(compared[0]) == 40
