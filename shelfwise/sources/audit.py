@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions import conform
 from shelfwise.operators.sequence import with_next
 from shelfwise.session import publish_root
 from shelfwise.sources.lake import write_version
@@ -39,17 +38,24 @@ def _result(rows: DataFrame, table: str, check: str, row, examined, failed) -> D
     )
 
 
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """Each row once, with its count in `_n`; checks of a table that read all of this share one shuffle."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def repeated_rows(df: DataFrame, table: str) -> DataFrame:
     """Rows beyond the first of each group of rows equal in every column."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = _distinct_rows(df)
     return _result(groups, table, "repeated", F.struct(*df.columns), F.col("_n"), F.col("_n") - 1)
 
 
 def unknown_ids(df: DataFrame, table: str, check: str, column: str, known: DataFrame) -> DataFrame:
     """Distinct rows whose id is missing from the other table."""
     ids = known.select(column).distinct().withColumn("_known", F.lit(1))
-    rows = df.where(F.col(column).isNotNull()).distinct().join(ids, column, "left")
-    return _result(rows, table, check, F.struct(*df.columns), F.lit(1), F.col("_known").isNull())
+    rows = _distinct_rows(df).join(ids, column, "left")
+    # Rows without an id stay in until here: a filter would need a shuffle of its own.
+    examined = F.when(F.col(column).isNotNull(), F.least("_n", F.lit(1))).otherwise(0)
+    return _result(rows, table, check, F.struct(*df.columns), examined, F.when(F.col("_known").isNull(), examined).otherwise(0))
 
 
 def broken_balances(moves: DataFrame) -> DataFrame:
@@ -69,13 +75,12 @@ def extract_audit(spark: SparkSession, root: str, target: str | None = None) ->
     parts = [repeated_rows(getattr(x, table), table) for table in REPEATS]
     parts += [unknown_ids(getattr(x, table), table, check, column, getattr(x, other)) for table, check, column, other in REFERENCES]
     parts.append(broken_balances(x.stock_moves))
-    results = reduce(DataFrame.unionByName, parts)
+    # The checks are counted while their failed rows are written, so each runs once.
+    names = [(t, "repeated") for t in REPEATS] + [(t, check) for t, check, _, _ in REFERENCES] + [("stock_moves", "balance")]
+    counted = [Observation() for _ in parts]
+    results = [p.observe(o, F.sum("examined").alias("checked"), F.sum("failed").alias("failed")) for p, o in zip(parts, counted)]
+    results = reduce(DataFrame.unionByName, results)
     write_version(results.where(F.col("failed") > 0).drop("examined"), f"{publish_root(spark, target)}/audit/rejected")
     # A check with nothing to examine still has its row.
-    counted = [p.agg(F.sum("examined").alias("checked"), F.sum("failed").alias("failed")) for p in parts]
-    names = [(t, "repeated") for t in REPEATS] + [(t, check) for t, check, _, _ in REFERENCES] + [("stock_moves", "balance")]
-    rows = [
-        c.select(F.lit(t).alias("table_name"), F.lit(n).alias("check_name"), F.coalesce("checked", F.lit(0)).alias("checked"), F.coalesce("failed", F.lit(0)).alias("failed"))
-        for (t, n), c in zip(names, counted)
-    ]
-    return conform(reduce(DataFrame.unionByName, rows), "table_name string, check_name string, checked bigint, failed bigint")
+    rows = [(t, n, o.get["checked"] or 0, o.get["failed"] or 0) for (t, n), o in zip(names, counted)]
+    return spark.createDataFrame(rows, "table_name string, check_name string, checked bigint, failed bigint")
