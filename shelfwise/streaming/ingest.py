@@ -1,11 +1,14 @@
 """Incremental upsert of landed files into a table kept by key.
 
 The file source's checkpoint records which files were processed, so a file
-is read once; each micro-batch is merged into the table and rewrites only
-the buckets it touches. The merge keeps, per key, the row greatest by the
-order columns, which is idempotent and order-free: a batch replayed after a
+is read once; each micro-batch is stored beside the table as changes, and all
+changes that wait are merged into it together. A merge rewrites the buckets it
+touches, which are all of them unless few keys changed, so many small batches
+cost no more than a large one. The merge keeps, per key, the row greatest by
+the order columns, which is idempotent and order-free: a batch replayed after a
 failure, or batches arriving in any order, give the same table. A batch that
-raises is not committed and is retried on the next start.
+raises is not committed, and changes whose merge raises go on waiting; both are
+retried on the next start.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import parse_ddl
 from shelfwise.operators.latest import latest_per_key
 from shelfwise.sources.keyed import merge, read_keyed
+from shelfwise.sources.lake import mark_merged, next_version_path, unmerged_versions
 
 
 def landed_files(spark: SparkSession, landing: str, schema: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -29,19 +33,29 @@ def landed_files(spark: SparkSession, landing: str, schema: str, fmt: str = "par
 
 
 def merge_stream(stream: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str], order: Sequence[str], mode: str = "append") -> None:
-    """Merge everything that has arrived into the table, batch by batch, then stop."""
+    """Merge everything that has arrived into the table, then stop.
 
-    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge(batch, table_path, keys, order)
+    If a batch fails, those before it are merged all the same.
+    """
+    spark, changes = stream.sparkSession, f"{table_path.rstrip('/')}/changes"
+
+    def store_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.parquet(next_version_path(spark, changes))
 
     query = (
-        stream.writeStream.foreachBatch(merge_batch)
+        stream.writeStream.foreachBatch(store_batch)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        waiting = unmerged_versions(spark, changes)
+        if waiting:
+            merge(spark.read.schema(stream.schema).parquet(*waiting), table_path, keys, order)
+            mark_merged(spark, waiting)
 
 
 def ingest_files(

@@ -56,6 +56,16 @@ def test_a_failed_batch_is_retried(spark, tmp_path, monkeypatch):
     assert _rows(got) == [(1, "a", 1), (2, "c", 2)]
 
 
+def test_many_small_batches_are_merged_at_once(spark, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    for arrival in (1, 2):
+        rows = [(k, f"v{at}", at) for at in (arrival, arrival + 1) for k in range(6)]
+        spark.createDataFrame(rows, SCHEMA).repartition(4).write.mode("append").parquet(landing)
+        got = ingest.ingest_files(spark, landing, SCHEMA, table, checkpoint, ["k"], ["at"], files_per_batch=1)
+        assert _rows(got) == [(k, f"v{arrival + 1}", arrival + 1) for k in range(6)]
+        assert len(keyed.committed_versions(spark, table)) == arrival
+
+
 def test_balances_count_each_move_once(spark, tmp_path):
     def move(i, day, kind, quantity, balance):
         return (i, 7, 1, dt.datetime(2025, 1, day), i, kind, "C", None, D(quantity), D(balance))
