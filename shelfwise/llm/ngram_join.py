@@ -30,12 +30,14 @@ WORDS = 5
 PERCENT = 75
 FREQUENT = 1 << 19  # n-grams whose frequency takes part in the order
 BLOCK = 1024  # sets of a cluster that are compared with as many others at a time
+GRAMS_PER_TASK = 4_000_000  # of the sets of a cluster that one task compares with as many others
+LEAST_GRAMS = 512  # that a set counts for there
 FRAGMENT = 4096  # n-grams of the order counted at a time
 MOST_BROADCAST_ROWS = 1_000_000
 FEW = 16  # sets that meet at one n-gram and are paired one by one
 BINS = 128
 GRAMS_COUNTED = 8_000_000  # at a time in a task, to find those that repeat
-SKETCHES = 8192  # sketches compared with as many others at a time
+SKETCHES = 16384  # sketches compared with as many others at a time
 DEVIATIONS = 7  # below the number of equal bins expected of similar sets, from where sketches rule out a pair
 
 
@@ -188,8 +190,11 @@ def _gram_sets(words: int) -> Callable:
     return sets
 
 
-def overlaps(sets: list[np.ndarray], fragment: int = FRAGMENT) -> np.ndarray:
-    """Common n-grams of each pair of sets, summed over fragments of the order."""
+def overlaps(sets: list[np.ndarray], fragment: int = FRAGMENT, first: int = 0) -> np.ndarray:
+    """Common n-grams of each pair of sets, summed over fragments of the order.
+
+    With `first`, only of pairs of one of the first sets and one of the others.
+    """
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     grams, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[place] > 1
@@ -197,12 +202,12 @@ def overlaps(sets: list[np.ndarray], fragment: int = FRAGMENT) -> np.ndarray:
     owner = owner[shared]
     order = np.argsort(place, kind="stable")
     place, owner = place[order], owner[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    total = np.zeros((first or len(sets), len(sets) - first), np.float32)
     for low in range(0, int((times > 1).sum()), fragment):
         a, b = np.searchsorted(place, [low, low + fragment])
         present = np.zeros((len(sets), fragment), np.float32)
         present[owner[a:b], place[a:b] - low] = 1
-        total += present @ present.T
+        total += present[: first or len(sets)] @ present[first:].T
     return total
 
 
@@ -218,14 +223,41 @@ def spanning_links(linked: np.ndarray) -> np.ndarray:
         label = least
 
 
+def similar_sets(sets: list[np.ndarray], block: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one that similar pairs lead to.
+
+    If the sets are of two blocks, pairs inside a block are left out.
+    """
+    size = np.array([len(s) for s in sets])
+    label = np.arange(len(sets))
+    low, high = ([rows[i : i + BLOCK] for i in range(0, len(rows), BLOCK)] for rows in (np.flatnonzero(block == b) for b in (block.min(), block.max())))
+    inside = block.min() == block.max()
+    for i, a in enumerate(low):
+        for b in high[i:] if inside else high:
+            same = inside and b is high[i]
+            rows, first = (a, 0) if same else (np.concatenate([a, b]), len(a))
+            if (label[rows] == label[rows[0]]).all():
+                continue
+            common = overlaps([sets[row] for row in rows], first=first)
+            # overlap / union >= percent / 100, in whole numbers
+            similar = (100 + percent) * common >= percent * (size[rows[: first or None], None] + size[None, rows[first:]])
+            linked = label[rows][:, None] == label[rows][None, :]
+            linked[: first or None, first:] |= similar
+            linked |= linked.T
+            reached = spanning_links(linked)
+            least = np.full(len(rows), len(sets))
+            np.minimum.at(least, reached, label[rows])
+            merged = np.arange(len(sets))
+            merged[label[rows]] = least[reached]
+            label = merged[label]
+    return label
+
+
 def _compare(percent: int) -> Callable:
     def compare(group: pa.Table) -> pa.Table:
         nodes = group["node"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in group["grams"].to_pylist()]
-        size = np.array([len(s) for s in sets])
-        # overlap / union >= percent / 100, in whole numbers
-        linked = (100 + percent) * overlaps(sets) >= percent * (size[:, None] + size[None, :])
-        label = spanning_links(linked)
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["grams"]]
+        label = similar_sets(sets, group["block"].to_numpy(), percent)
         other = label != np.arange(len(label))
         return pa.table({"a": nodes[other], "b": nodes[label[other]]})
 
@@ -233,10 +265,10 @@ def _compare(percent: int) -> Callable:
 
 
 def _in_pairs_of_blocks(rows: DataFrame) -> DataFrame:
-    """Deal the nodes of a group to its `blocks` and repeat each for all pairs (low, high) with its own block."""
+    """Deal the nodes of a group to its `blocks` and repeat each for all pairs (low, high) with its own `block`."""
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    paired = rows.withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
-    return paired.withColumns({"low": F.least("_own", "_other"), "high": F.greatest("_own", "_other")}).drop("_own", "_other", "blocks")
+    paired = rows.withColumns({"block": own, "_other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
+    return paired.withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")}).drop("_other", "blocks")
 
 
 def _joined(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
@@ -259,7 +291,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     texts = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")).alias("key"), F.col(text).alias("text"))
     described = texts.withColumn("_set", F.arrow_udf(_set_of(words), "n_shingles long, node long, sketch binary")("text"))
     described = materialize(described.select("key", "_set.*"))
-    leaders = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
+    leaders = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size"))
 
     only_text = texts.where(F.col("text").isNotNull()).select("text")
     times = only_text.mapInArrow(_repeated(words), "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
@@ -281,12 +313,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     same = {"_a": F.sum(F.hash("node")).over(at_gram), "_b": F.sum(F.hash("node", F.lit(1))).over(at_gram)}
     many = meeting.where(F.col("sets") > FEW).withColumns(same).select("sets", "_a", "_b", "node", "size").distinct()
     many = many.join(sketch, "node").withColumn("blocks", F.ceil(F.col("sets") / SKETCHES).cast("int"))
-    many = _in_pairs_of_blocks(many).groupBy("sets", "_a", "_b", "low", "high").applyInArrow(_links_where_many_meet(percent), "a long, b long")
+    many = _in_pairs_of_blocks(many).drop("block").groupBy("sets", "_a", "_b", "low", "high").applyInArrow(_links_where_many_meet(percent), "a long, b long")
     clusters = connected_components(pairs.unionAll(many)).withColumnRenamed("component", "cluster")
 
-    members = materialize(clusters.join(leaders, "node").select("node", "cluster", "key"))
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(blocks, "cluster")
+    members = materialize(clusters.join(leaders, "node").select("node", "cluster", "key", "size"))
+    grams = F.sum(F.greatest("size", F.lit(LEAST_GRAMS)))
+    blocks = members.groupBy("cluster").agg(F.ceil(grams / GRAMS_PER_TASK).cast("int").alias("blocks"))
+    members = members.drop("size").join(blocks, "cluster")
     sets = _joined(texts, members, "key").withColumn("grams", F.arrow_udf(_gram_sets(words), "binary")("text"))
     paired = _in_pairs_of_blocks(sets.select("cluster", "node", "grams", "blocks"))
     links = paired.groupBy("cluster", "low", "high").applyInArrow(_compare(percent), "a long, b long")
