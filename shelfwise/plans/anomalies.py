@@ -167,11 +167,11 @@ def mad_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, threshold:
     )
 
 
-def _gated(spark, root, as_of, min_qty, max_days):
+def _gated(spark, root, as_of, min_qty, max_days, plan=None):
     from shelfwise.plans.replenishment import ReplenishmentPlan
 
     x, cut = Extract(spark, root), ts(as_of)
-    rp = ReplenishmentPlan(spark, root, as_of)
+    rp = plan or ReplenishmentPlan(spark, root, as_of)
     out = tukey_of(baseline_lines(x.sale_orders, x.order_lines, cut), cut, min_qty)
     return gate_by_cover(out, rp.coverage(), rp.stock, max_days)
 
@@ -192,13 +192,14 @@ REPORT_DDL = (
 
 
 def atypical_sales_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, method: str = "tukey",
-                          min_qty: float = 5.0, max_days: float = 0.0, target: str | None = None) -> DataFrame:
+                          min_qty: float = 5.0, max_days: float = 0.0, target: str | None = None, plan=None) -> DataFrame:
     """The published atypical-sale table (14 fixed columns), always replaced.
 
     Retail (`tukey`): gated lines, deviation = distance past the fence.
     Wholesale (`zscore`): per (product, time, customer) groups, deviation =
     the product's standard deviation; products unknown to the catalogue drop.
-    Unknown customers are -1; missing names get placeholders.
+    Unknown customers are -1; missing names get placeholders. Stock and cover
+    come from `plan`, a ReplenishmentPlan, if it is given.
     """
     x, cut = Extract(spark, root), ts(as_of)
     people = x.shoppers.select("customer_id", F.col("name").alias("customer_name"))
@@ -206,7 +207,7 @@ def atypical_sales_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, m
     if method == "zscore":
         from shelfwise.plans.replenishment import ReplenishmentPlan
 
-        rp = ReplenishmentPlan(spark, root, as_of)
+        rp = plan or ReplenishmentPlan(spark, root, as_of)
         z = zscore_of(baseline_lines(x.sale_orders, x.order_lines, cut, with_customer=True), cut)
         lines = baseline_lines(x.sale_orders, x.order_lines, cut, with_customer=True)
         sale_of = lines.groupBy("product_id", "sale_ts", "customer_id").agg(F.min("sale_id").alias("sale_id"))
@@ -218,7 +219,7 @@ def atypical_sales_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, m
             .withColumn("side", F.lit("high"))
         )
     else:
-        g = _gated(spark, root, as_of, min_qty, max_days)
+        g = _gated(spark, root, as_of, min_qty, max_days, plan)
         flagged = g.withColumn("deviation", F.col("distance")).join(products, "product_id", "left")
     out = flagged.join(people, "customer_id", "left").select(
         "sale_id", "sale_ts",

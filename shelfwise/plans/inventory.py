@@ -428,9 +428,10 @@ def reconciliation_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     )
 
 
-def inventory_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
-    """The published inventory table; also copied to the core schema."""
-    report = conform(InventoryPlan(spark, root, as_of).report(), REPORT_DDL)
+def inventory_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None,
+                     plan: InventoryPlan | None = None) -> DataFrame:
+    """The published inventory table; also copied to the core schema. A `plan` shares its frames with other reports."""
+    report = conform((plan or InventoryPlan(spark, root, as_of)).report(), REPORT_DDL)
     base = publish_root(spark, target)
     published = replace_table(report, f"{base}/analytics/inventory")
     replace_table(published, f"{base}/core/inventory")
@@ -508,9 +509,10 @@ def inventory_kpis_of(report: DataFrame, rec_summary: DataFrame, as_of) -> DataF
     return out.withColumns(shares)
 
 
-def inventory_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+def inventory_kpis(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None,
+                   plan: InventoryPlan | None = None) -> DataFrame:
     """One dated row of inventory indicators, replacing that date's row on rerun."""
-    p = InventoryPlan(spark, root, as_of)
+    p = plan or InventoryPlan(spark, root, as_of)
     rec = reconciliation_summary_of(reconcile(p.x.stock_counts, p.x.stock_moves, p.cut))
     row = conform(inventory_kpis_of(p.report(), rec, as_of), KPI_DDL)
     stored = replace_snapshot(row, f"{publish_root(spark, target)}/analytics/inventory_kpis", "snapshot_date", as_datetime(as_of).date())

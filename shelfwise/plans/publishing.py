@@ -130,16 +130,18 @@ def daily_analytics_refresh(
     schema = "table string, rows bigint"
     if gate is None or not gate["run_needed"]:
         return spark.createDataFrame([], schema)
+    # Two reports each read the stock and its sales, and the demand and its cover: compute them once.
+    stocked, demanded = inventory.InventoryPlan(spark, root, as_of), replenishment.ReplenishmentPlan(spark, root, as_of)
     jobs = {
         "annual_revenue": lambda: revenue.annual_revenue(spark, root, as_of, target=base),
         "monthly_revenue": lambda: revenue.monthly_store_revenue(spark, root, as_of, target=base),
         "daily_revenue": lambda: revenue.daily_store_revenue(spark, root, as_of, target=base),
-        "inventory": lambda: inventory.inventory_report(spark, root, as_of, target=base),
-        "inventory_kpis": lambda: inventory.inventory_kpis(spark, root, as_of, target=base),
+        "inventory": lambda: inventory.inventory_report(spark, root, as_of, target=base, plan=stocked),
+        "inventory_kpis": lambda: inventory.inventory_kpis(spark, root, as_of, target=base, plan=stocked),
         "return_forecast": lambda: forecast.return_forecast(spark, root, as_of, target=base),
-        "purchase_recommendation": lambda: replenishment.replenishment_report(spark, root, as_of, target=base),
+        "purchase_recommendation": lambda: replenishment.replenishment_report(spark, root, as_of, target=base, plan=demanded),
         "atypical_sales": lambda: anomalies.atypical_sales_report(
-            spark, root, as_of, profile.anomalies.method, profile.anomalies.min_qty, profile.anomalies.max_cover_days, base
+            spark, root, as_of, profile.anomalies.method, profile.anomalies.min_qty, profile.anomalies.max_cover_days, base, demanded
         ),
         "quote_analysis": lambda: quotes.quote_conversion(spark, root, as_of, target=base),
     }

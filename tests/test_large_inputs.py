@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfwise.operators import sales
+from shelfwise.plans import forecast, inventory, publishing, quotes, replenishment, retention, revenue
 from shelfwise.sources import audit
 
 
@@ -19,3 +20,20 @@ def test_the_audit_result_does_not_run_the_checks_again(spark, sf0001, tmp_path)
     found = audit.extract_audit(spark, sf0001, str(tmp_path))
     assert found.count() == 10
     assert found.inputFiles() == []
+
+
+def test_the_daily_refresh_computes_what_its_reports_share_once(spark, sf0001, tmp_path, monkeypatch):
+    others = {
+        revenue: ("annual_revenue", "monthly_store_revenue", "daily_store_revenue"), forecast: ("return_forecast",), quotes: ("quote_conversion",),
+        retention: ("monthly_retention", "quarterly_recurrence", "annual_recurrence", "cohort_retention"),
+    }
+    for module, names in others.items():
+        for name in names:
+            monkeypatch.setattr(module, name, lambda *args, **options: spark.range(1))
+    runs = []
+    for module, name in ((inventory, "trailing_sales_of"), (inventory, "recency_of"), (replenishment, "monthly_sales_of")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, step=step, name=name: runs.append(name) or step(*args))
+    out = publishing.daily_analytics_refresh(spark, sf0001, as_of="2025-06-30 12:00:00", target=str(tmp_path))
+    assert out.count() == 13
+    assert sorted(runs) == ["monthly_sales_of", "recency_of", "trailing_sales_of"]
