@@ -42,8 +42,8 @@ END_WORD = -1
 HELD_WORDS = 1 << 18
 HELD_STRINGS = 1 << 21
 SLOT_BITS, WAYS = 21, 2  # of the hash table of held strings
-BRANCH_GROUPS = 256
-STRINGS_AT_A_TIME, ROWS_SENT = 1_000_000, 100_000
+BRANCH_BITS = 10  # of the number of a group of branches
+ITEMS_AT_A_TIME = 3_000_000  # that a task holds before it adds up equal ones
 WORDS, STRINGS = 0, 1
 SCORED = "score double, n_tokens long, n_known long, base double, rare array<long>, strings array<long>"
 
@@ -67,40 +67,64 @@ def strings(data: np.ndarray) -> np.ndarray:
     return whole[real]
 
 
-def _counted(words: list[np.ndarray], found: list[tuple[np.ndarray, np.ndarray]], ends: int) -> Iterator[pa.RecordBatch]:
-    word, times = np.unique(np.concatenate(words), return_counts=True)
-    string, number = (np.concatenate(part) for part in zip(*found))
-    order = np.argsort(string, kind="stable")
-    string, number = string[order], number[order]
-    first = np.flatnonzero(np.concatenate([[True], string[1:] != string[:-1]]))
-    item = np.concatenate([word.view(np.int64), [END_WORD], string[first].view(np.int64)])
-    total = np.concatenate([times, [ends], np.add.reduceat(number, first)])
-    table = np.repeat([WORDS, STRINGS], [len(word) + 1, len(first)]).astype(np.int32)
-    counted = pa.RecordBatch.from_arrays([pa.array(table), pa.array(item), pa.array(total.astype(np.int64))], ["table", "item", "n"])
-    for k in range(0, len(counted), ROWS_SENT):
-        yield counted.slice(k, ROWS_SENT)
+def summed(items: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each item once, in order, with the sum of its numbers."""
+    item, n = np.concatenate(items), np.concatenate(numbers)
+    order = np.argsort(item, kind="stable")
+    item = item[order]
+    first = np.flatnonzero(np.diff(item, prepend=~item[:1]))
+    return item[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _branched(table: int, item: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Counted items as one row for each group of branches (of words: of hashes)."""
+    key = item if table == WORDS else item >> np.uint64(8) & np.uint64((1 << 8 * BRANCH) - 1)
+    branch = key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BRANCH_BITS)
+    # Strings with the same end lie side by side, which compresses best.
+    order = np.argsort(branch << np.uint64(32) | item & np.uint64(0xFFFFFFFF))
+    branch = branch[order]
+    first = np.flatnonzero(np.diff(branch, prepend=~branch[:1]))
+    offsets = pa.array(np.append(first, len(item)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (item[order].view(np.int64), n[order].astype(np.int64))]
+    tables = pa.array(np.full(len(first), table, np.int32))
+    return pa.RecordBatch.from_arrays([tables, pa.array(branch[first].astype(np.int32)), *lists], ["table", "branch", "item", "n"])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and strings of the training texts with their number; strings of other texts count 0 times."""
+    found: tuple[list, list] = ([], [])
     for batch in batches:
-        words, found, ends = [], [], 0
         for block in hashing.blocks(batch.column("text")):
             rows = slice(block.first, block.first + len(block.offsets) - 1)
             trained = batch.column("trained").to_numpy(zero_copy_only=False)[rows].astype(bool)
             word, at = hashing.word_hashes(block)
-            words.append(word[np.repeat(trained, np.diff(at))])
-            ends += int(trained.sum())
+            ends = np.full(int(trained.sum()), END_WORD, np.int64).view(np.uint64)
+            word, number = np.unique(np.concatenate([word[np.repeat(trained, np.diff(at))], ends]), return_counts=True)
+            found[WORDS].append((word, number))
             streams = [stream(t) for t in batch.column("text")[rows].to_pylist()]
             for learns in (True, False):
                 string = strings(np.frombuffer(b"".join(s for s, t in zip(streams, trained) if t == learns), np.uint8))
                 string, number = np.unique(string, return_counts=True)
-                found.append((string, number * learns))
-            if sum(len(f[0]) for f in found) >= STRINGS_AT_A_TIME:
-                yield from _counted(words, found, ends)
-                words, found, ends = [], [], 0
-        if any(len(f[0]) for f in found):
-            yield from _counted(words, found, ends)
+                found[STRINGS].append((string, number * learns))
+            for table, counted in enumerate(found):
+                if sum(len(item) for item, _ in counted) >= ITEMS_AT_A_TIME:
+                    counted[:] = [summed(*zip(*counted))]
+                    if len(counted[0][0]) >= ITEMS_AT_A_TIME // 2:
+                        yield _branched(table, *counted.pop())
+    for table, counted in enumerate(found):
+        if counted:
+            yield _branched(table, *summed(*zip(*counted)))
+
+
+def _merged(group: pa.Table) -> pa.Table:
+    item, n = summed(*([chunk.flatten().to_numpy() for chunk in group[name].chunks] for name in ("item", "n")))
+    lists = [pa.array([x], pa.list_(pa.int64())) for x in (item, n)]
+    return pa.table([group["table"][:1], *lists], ["table", "item", "n"])
+
+
+def by_branch(counted: DataFrame) -> DataFrame:
+    """Counted items (table, branch, item, n), the last two arrays, with the numbers of equal items added up; one row per table and branch."""
+    return materialize(counted.groupBy("table", "branch").applyInArrow(_merged, "table int, item array<long>, n array<long>"))
 
 
 class Chances(NamedTuple):
@@ -144,24 +168,38 @@ def trunk(string: np.ndarray, n: np.ndarray) -> Chances:
     return chances
 
 
+def _endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ending = batch.column("item").flatten().to_numpy() & ((1 << 8 * (BRANCH + 1)) - 1)
+        item, n = summed([ending], [batch.column("n").flatten().to_numpy()])
+        yield pa.RecordBatch.from_arrays([pa.array(item), pa.array(n)], ["item", "n"])
+
+
 def _branches(chances: Chances) -> Callable:
-    def score(group: pa.Table) -> pa.Table:
-        string, n, found = group["item"].to_numpy(), group["n"].to_numpy(), chances
-        for depth in range(BRANCH + 1, DEPTH + 1):
-            found = deeper(found, string, n, depth)
-        best = found.best[np.searchsorted(found.string, string)]
-        return pa.table({"string": string, "n": n, "score": np.log10(best)})
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for strings_, numbers in zip(batch.column("item"), batch.column("n")):
+                string, n, found = strings_.values.to_numpy(), numbers.values.to_numpy(), chances
+                for depth in range(BRANCH + 1, DEPTH + 1):
+                    found = deeper(found, string, n, depth)
+                best = found.best[np.searchsorted(found.string, string)]
+                yield pa.RecordBatch.from_arrays([pa.array(string), pa.array(n), pa.array(np.log10(best))], ["string", "n", "score"])
 
     return score
 
 
-def string_scores(counted: DataFrame) -> DataFrame:
-    """(string, n, score) for each row of `counted` (item, n): log10 probability of the last byte."""
-    ending = F.col("item").bitwiseAND((1 << 8 * (BRANCH + 1)) - 1)
-    short = counted.groupBy(ending.alias("item")).agg(F.sum("n").alias("n")).toArrow()
+def branch_scores(branches: DataFrame) -> DataFrame:
+    """(string, n, score) for each string of whole branches (item, n): log10 probability of the last byte."""
+    short = branches.select("item", "n").mapInArrow(_endings, "item long, n long").toArrow()
     chances = trunk(short["item"].to_numpy(), short["n"].to_numpy())
-    branch = F.pmod(F.xxhash64(F.shiftright(ending, 8)), F.lit(BRANCH_GROUPS))
-    return counted.select("item", "n", branch.alias("branch")).groupBy("branch").applyInArrow(_branches(chances), "string long, n long, score double")
+    return branches.select("item", "n").mapInArrow(_branches(chances), "string long, n long, score double")
+
+
+def string_scores(counted: DataFrame) -> DataFrame:
+    """(string, n, score) for each string of `counted` (item, n), one a row: log10 probability of the last byte."""
+    context = F.shiftright("item", 8).bitwiseAND((1 << 8 * BRANCH) - 1)
+    branch = F.pmod(F.xxhash64(context), F.lit(1 << BRANCH_BITS)).cast("int")
+    return branch_scores(by_branch(counted.select(F.lit(STRINGS).alias("table"), branch.alias("branch"), F.array("item").alias("item"), F.array("n").alias("n"))))
 
 
 class Held(NamedTuple):
@@ -227,9 +265,9 @@ def _scorer(strings_held: Held, held: np.ndarray, times: np.ndarray) -> Callable
     return score
 
 
-def _least_held(scored: DataFrame) -> int:
+def _least_held(branches: DataFrame) -> int:
     """The least number of times at which a string is held, so that at most HELD_STRINGS are."""
-    sizes = scored.where("n > 0").groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    sizes = branches.select(F.explode("n").alias("n")).where("n > 0").groupBy("n").count().toArrow().sort_by([("n", "descending")])
     fit = int((np.cumsum(sizes["count"].to_numpy()) <= HELD_STRINGS).sum())
     return sizes["n"][fit - 1].as_py() if fit else (1 << 62)
 
@@ -245,16 +283,17 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
     uniform. Repeated rows each learn and score; other columns are not read.
     """
     docs = docs.select(F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("trained"), F.col(text).alias("text"))
-    counts = materialize(docs.select("trained", "text").mapInArrow(_counts, "table int, item long, n long").groupBy("table", "item").agg(F.sum("n").alias("n")).where(f"n > 0 or table = {STRINGS}"))
-    words = counts.where(F.col("table") == WORDS).select(F.col("item").alias("word"), "n")
+    counts = by_branch(docs.select("trained", "text").mapInArrow(_counts, "table int, branch int, item array<long>, n array<long>"))
+    words = counts.where(F.col("table") == WORDS).select(F.inline(F.arrays_zip(F.col("item").alias("word"), F.col("n").alias("n"))))
+    branches = counts.where(F.col("table") == STRINGS)
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = (words.where(F.col("word") == END_WORD).first() or (END_WORD, 0))[1]
     held = words.where(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
     held_words = held["word"].to_numpy().view(np.uint64)
     order = np.argsort(held_words)
 
-    strings_scored = materialize(string_scores(counts.where(F.col("table") == STRINGS).select("item", "n")))
-    frequent = strings_scored.where(F.col("n") >= _least_held(strings_scored)).select("string", "n", F.col("score").cast("float")).toArrow()
+    strings_scored = branch_scores(branches)
+    frequent = strings_scored.where(F.col("n") >= _least_held(branches)).select("string", "n", F.col("score").cast("float")).toArrow()
     by_number = np.argsort(-frequent["n"].to_numpy(), kind="stable")
     table = hold(frequent["string"].to_numpy().view(np.uint64)[by_number], frequent["score"].to_numpy()[by_number])
     del frequent, by_number

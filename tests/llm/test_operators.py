@@ -4,12 +4,14 @@ import hashlib
 import math
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import byte_bpe, line_dedup, ngram_join, packing, piece_counts, quality, sharding, suffix_dedup, suffix_tree_lm, vector_dedup
+from shelfwise.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, shard string, ids string"
 
@@ -156,6 +158,17 @@ def test_scores_do_not_depend_on_the_held_strings(docs, monkeypatch):
         assert (one, score) == (other, pytest.approx(joined, abs=0.05))
 
 
+def test_scoring_stores_each_string_once(spark):
+    # Made-up words, so that most strings of the texts differ.
+    words = np.random.default_rng(5).integers(97, 123, (40_000, 6), np.uint8)
+    texts = [b" ".join(map(bytes, part)).decode() for part in np.split(words, 40)]
+    distinct = len(np.unique(suffix_tree_lm.strings(np.frombuffer(b"".join(map(suffix_tree_lm.stream, texts)), np.uint8))))
+    stored = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    before = stored()
+    assert suffix_tree_lm.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(True)).count() == 40
+    assert 0 < stored() - before < 22 * distinct
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark, docs, empty):
     long = "a line that is long enough to count as a repeated passage on its own"
     rows = [(1, f"start\n{long}\nend"), (2, f"{long}\nother"), (3, "w\nx\ny\nz and some more text here to make the run of lines long enough!"), (4, "w\nx\ny\nz and some more text here to make the run of lines long enough!\nnew"), (5, "start\nfresh"), (6, None)]
