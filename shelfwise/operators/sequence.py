extract_audit: shuffle the rows of each table once

Symptom: The audit shuffled each table's full rows again for nearly every check; on 0.11 GB of input it was stopped for using over 0.75 GB of disk.
Evidence: Up to that stop it had written 774 MB of shuffle data and read 319 MB; on 0.01 GB it wrote 79 MB and read 119 MB. The ledger alone was dealt by whole row, by product, and several times by product, store and day.
Fix: All checks of a table now run over one shuffle of its distinct rows. Ids missing from another table are found from the ids alone, and are broadcast only if there are at most 250,000. Ledger moves are dealt by product and store; only pairs with over 100,000 moves are cut into days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1652 -> 966 s, shuffle 8.07 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.74 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6752 -> 3239 s, shuffle 52.39 -> 17.99 GB, spill 0.37 -> 0.00 GB, read 11.00 -> 10.42 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1606 -> 1059 s, shuffle 7.90 -> 3.09 GB, spill 0.22 -> 0.00 GB, read 1.83 -> 1.73 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 908 -> 470 MB.

@@ -26,13 +26,15 @@ def with_next(
     """Add struct column `name` with the `order` values of the following row.
 
     `bucket` must be non-decreasing in `order` within a key (a day of the
-    ordering timestamp, for instance). The last row of a key gets NULL.
+    ordering timestamp, for instance). The last row of a key gets NULL. Rows
+    without a bucket follow each other only: a key whose rows all have none
+    stays whole and needs no bridge.
     """
     keys, order = list(keys), list(order)
     rows = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     rows = rows.withColumn("_next_in", F.lead(F.struct(*order)).over(inner))
-    firsts = rows.groupBy(*keys, "_bucket").agg(F.min(F.struct(*order)).alias("_first"))
+    firsts = rows.where(F.col("_bucket").isNotNull()).groupBy(*keys, "_bucket").agg(F.min(F.struct(*order)).alias("_first"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     bridges = firsts.select(*keys, "_bucket", F.lead("_first").over(across).alias("_next_bucket"))
     return (
