sale_margins: find each line's purchase price in one shuffle

Symptom: Finding the latest purchase price of a sale line shuffled far more than the tables hold: 291 MB written and 385 MB read on 0.07 GB of input.
Evidence: The sale lines were joined to their sales twice, once for the lines and once for a table of the days of each product, which was then shuffled two more times and joined back.
Fix: Lines and prices of a product are put in order together in one shuffle, without a join back. Only products with over 10,000 rows are cut into days; each of their days starts with the last price of earlier days. The audit's ledger check uses the same limit, before 100,000.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1027 -> 659 s, shuffle 3.28 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.74 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 218 -> 268 MB; at 6 GB of input CPU 4295 -> 2294 s, shuffle 20.19 -> 13.42 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 4.44 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 960 -> 661 s, shuffle 2.98 -> 2.06 GB, spill 0.14 -> 0.06 GB, read 0.57 -> 0.74 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 2099 -> 2049 MB.

@@ -1,9 +1,9 @@
-"""The latest earlier fact for each row (an as-of join), without one window over a whole key.
+"""The latest earlier fact for each row (an as-of join), without one task for a busy key.
 
-Rows and facts of a key are put in order together, day by day: a window per
-(key, day) finds facts of the same day, and a table with one row per key and
-day carries the last fact of earlier days. A best seller's rows are thus
-spread over as many tasks as it has days.
+Rows and facts of a key are put in order together, in one shuffle. Keys with
+very many rows are put in order day by day, so that a best seller's rows are
+spread over as many tasks as it has days; each such day begins with the last
+fact of the days before.
 """
 
 from __future__ import annotations
@@ -14,22 +14,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_latest(rows: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, value: str, name: str, strict: bool = False) -> DataFrame:
+def with_latest(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, value: str, name: str, strict: bool = False, busy: DataFrame | None = None
+) -> DataFrame:
     """Add `name`: the `value` of the latest of `facts` with the same keys whose `at` is not after the row's.
 
     `strict` takes facts before the row's time only. Facts must differ in
-    (keys, at) and have values that are not null. Rows without a fact get NULL.
+    (keys, at) and have values that are not null. Rows without a fact get NULL;
+    rows without a key or time are left out. `busy` has the keys (or some of
+    their columns) with very many rows, with every `_day` that rows have.
     """
     keys = list(keys)
-    event = lambda kind, row, fact: [*keys, F.col(at).alias("_at"), F.lit(kind).alias("_kind"), row.alias("_row"), fact.alias("_fact")]
-    row_type, fact_type = rows.select(F.struct("*").alias("r")).schema["r"].dataType, facts.schema[value].dataType
-    asked = rows.select(*event(0 if strict else 2, F.struct("*"), F.lit(None).cast(fact_type)))
-    known = facts.select(*event(1, F.lit(None).cast(row_type), F.col(value)))
-    events = asked.unionByName(known).withColumn("_day", F.col("_at").cast("date"))
-    same_day = Window.partitionBy(*keys, "_day").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn("_same_day", F.last("_fact", ignorenulls=True).over(same_day))
-    days = events.groupBy(*keys, "_day").agg(F.max_by("_fact", F.when(F.col("_kind") == 1, F.col("_at"))).alias("_last"))
-    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*keys, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
-    found = events.where(F.col("_kind") != 1).join(days, [*keys, "_day"])
-    return found.select("_row.*", F.coalesce("_same_day", "_carried").alias(name))
+    asked = rows.dropna(subset=[*keys, at]).withColumn("_kind", F.lit(0 if strict else 2))
+    known = facts.select(*keys, at, F.lit(1).alias("_kind"), F.col(value).alias("_fact"))
+    group = keys
+    if busy is not None:
+        known = known.unionByName(_carried(known, keys, at, busy))
+    events = asked.unionByName(known, allowMissingColumns=True)
+    if busy is not None:
+        some = [c for c in busy.columns if c != "_day"]
+        split = busy.select(*some).distinct().withColumn("_busy", F.lit(True))
+        events = events.join(F.broadcast(split), some, "left").withColumn("_bucket", F.when(F.col("_busy"), F.col(at).cast("date"))).drop("_busy")
+        group = [*keys, "_bucket"]
+    before = Window.partitionBy(*group).orderBy(at, "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = events.withColumn(name, F.last("_fact", ignorenulls=True).over(before))
+    return found.where(F.col("_kind").isin(0, 2)).select(*rows.columns, name)
+
+
+def _carried(known: DataFrame, keys: list[str], at: str, busy: DataFrame) -> DataFrame:
+    """For each day of a busy key the last fact of earlier days, at the day's start and before all else."""
+    some = [c for c in busy.columns if c != "_day"]
+    last = known.join(F.broadcast(busy.select(*some).distinct()), some, "left_semi").groupBy(*keys, F.col(at).cast("date").alias("_from")).agg(F.max_by("_fact", at).alias("_fact"))
+    last = last.withColumn("_until", F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from")))
+    holds = (F.col("_day") > F.col("_from")) & (F.col("_until").isNull() | (F.col("_day") <= F.col("_until")))
+    return last.join(busy, some).where(holds).select(*keys, F.col("_day").cast("timestamp_ntz").alias(at), F.lit(-1).alias("_kind"), "_fact")

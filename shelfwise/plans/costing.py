@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise import DEFAULT_AS_OF
 from shelfwise.functions import conform, ts
 from shelfwise.operators.asof import with_latest
+from shelfwise.operators.busy import busy_days, busy_keys
 from shelfwise.operators.latest import latest_per_key
 from shelfwise.operators.sales import completed_sales, sale_lines
 from shelfwise.operators.sequence import with_sum_before
@@ -34,7 +35,10 @@ def sale_margins(spark: SparkSession, root: str) -> DataFrame:
     lines = sale_lines(sales, x.order_lines, ("product_id", "quantity", "line_total"), ("sale_ts",)).where(F.col("product_id").isNotNull())
     # Of several prices at one time the last purchase's counts.
     prices = latest_per_key(x.purchase_lines, ["product_id", "purchase_ts"], ["purchase_id", "unit_price"], ["unit_price"])
-    lines = with_latest(lines, prices.withColumnRenamed("purchase_ts", "sale_ts"), ["product_id"], "sale_ts", "unit_price", "purchase_price")
+    traded = x.order_lines.select("product_id").unionAll(x.purchase_lines.select("product_id")).where(F.col("product_id").isNotNull())
+    busy = busy_days(busy_keys(traded, ["product_id"]), x.sale_orders.select(F.to_date("sale_ts")))
+    prices = prices.withColumnRenamed("purchase_ts", "sale_ts")
+    lines = with_latest(lines, prices, ["product_id"], "sale_ts", "unit_price", "purchase_price", busy=busy)
     cost = (F.col("quantity") * F.col("purchase_price")).cast("decimal(38,5)")
     lines = lines.withColumn("cost", cost).withColumn("margin", F.col("line_total") - F.col("cost"))
     # Rounded as a decimal: a half is exact there.

@@ -4,10 +4,13 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import ts, whole_days
+from shelfwise.operators import busy
+from shelfwise.operators.asof import with_latest
 from shelfwise.operators.prefix import running_total_desc
 from shelfwise.operators.quantiles import quantile_scores
 from shelfwise.operators.sequence import with_next
@@ -53,6 +56,29 @@ def test_with_next_equals_lead_with_a_hot_key(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("strict", [False, True])
+@pytest.mark.parametrize("limit", [100, 10**6])
+def test_latest_earlier_fact_matches_brute_force(spark, monkeypatch, limit, strict):
+    monkeypatch.setattr(busy, "ROWS_PER_KEY", limit)
+    rng = random.Random(5)
+    hour = lambda: dt.datetime(2024, 1, 1) + dt.timedelta(hours=12 * rng.randint(0, 60))
+    rows = [(i, 1 if i % 3 else rng.randint(2, 6), hour()) for i in range(300)]
+    facts = {(rng.randint(1, 5), hour()): i for i in range(40)}
+    asked = spark.createDataFrame([*rows, (300, None, hour()), (301, 1, None)], "id int, k int, t timestamp_ntz")
+    known = spark.createDataFrame([(k, t, v) for (k, t), v in facts.items()], "k int, t timestamp_ntz, v int")
+    split = busy.busy_days(busy.busy_keys(asked.where("k is not null"), ["k"]), asked.where("t is not null").select(F.to_date("t")))
+    assert (split is None) == (limit > 300)
+    got = with_latest(asked, known, ["k"], "t", "v", "found", strict, split).select("id", "found")
+    earlier = lambda k, t: [(at, v) for (key, at), v in facts.items() if key == k and (at < t or at == t and not strict)]
+    assert sorted(map(tuple, got.collect())) == [(i, max(earlier(k, t), default=(None, None))[1]) for i, k, t in rows]
+
+
+def test_keys_with_few_rows_are_shuffled_once_to_find_earlier_facts(spark):
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "k int, t timestamp_ntz")
+    found = with_latest(rows, rows.withColumn("v", F.lit(1)), ["k"], "t", "v", "found")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_running_total_desc_equals_global_window(spark):
     rng = random.Random(11)
     rows = [(i, str(rng.choice([0, -3, 5, 5, 12.5, 1000, 0.01, rng.randint(-100, 10**6) / 100]))) for i in range(400)]
