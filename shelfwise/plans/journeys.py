product_journeys: order a customer's purchases in one shuffle

Symptom: Growing the product sequences shuffled 3171 MB written and 3178 MB read on 0.07 GB of input, and spilled 750 MB.
Evidence: For each length, every purchase was shuffled with its sequence of products, and the days of each sequence and customer were shuffled three more times and joined back.
Fix: Purchases are put in order in one shuffle, under the number of their sequence instead of its products. Only customers who bought one product over 10,000 times are cut into days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 826 s, shuffle 3.25 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 3912 -> 2665 s, shuffle 20.18 -> 14.54 GB, spill 0.47 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 68 -> 18 s, peak JVM execution memory of a task 3087 -> 1074 MB; with hot keys, at 1 GB of input CPU 7993 -> 2585 s, shuffle 38.75 -> 13.29 GB, spill 3.33 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 472 -> 41 s, peak JVM execution memory of a task 3456 -> 522 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import conform
 from shelfwise.operators.asof import with_latest
+from shelfwise.operators.busy import busy_days, busy_keys
 from shelfwise.operators.sales import completed_sales, sale_lines
 from shelfwise.plans.crosssell import count_pairs
 from shelfwise.session import materialize
@@ -28,29 +29,34 @@ def journeys(visits: DataFrame, least: int, max_gap: int) -> DataFrame:
     enough = lambda rows, key: rows.select(key, "customer_id").distinct().groupBy(key).agg(F.count("*").alias("customers")).where(F.col("customers") >= least)
     visits = materialize(visits.join(enough(visits, "product_id"), "product_id", "left_semi").select("customer_id", "product_id", "sale_ts"))
     met = count_pairs(visits.select("customer_id", "product_id").distinct(), "customer_id").where(F.col("both") >= least)
-    step = lambda a, b: F.struct(F.array(a).alias("journey"), F.col(b).alias("product_id"))
-    steps = met.select(F.inline(F.array(step("a", "b"), step("b", "a")))).unionAll(visits.select(F.array("product_id"), "product_id").distinct())
-    done = visits.select(F.array("product_id").alias("journey"), "customer_id", "sale_ts")
+    step = lambda a, b: F.struct(F.col(a).alias("journey"), F.col(b).alias("product_id"), F.array(a, b).alias("products"))
+    same = F.array("product_id", "product_id").alias("products")
+    steps = met.select(F.inline(F.array(step("a", "b"), step("b", "a")))).unionAll(visits.select(F.col("product_id").alias("journey"), "product_id", same).distinct())
+    done = visits.select(F.col("product_id").alias("journey"), "customer_id", "sale_ts")
+    # A customer's purchases of one product are put in order together, unless they are very many.
+    often = busy_keys(visits, ["customer_id", "product_id"]).select("customer_id").distinct()
+    busy = busy_days(often, visits.select(F.to_date("sale_ts")))
     found = []
     while True:
-        steps = materialize(steps.withColumn("products", F.concat("journey", F.array("product_id"))))
-        before = done.join(steps, "journey").select("products", "customer_id", "sale_ts", F.col("sale_ts").alias("before"))
-        then = visits.join(steps, "product_id").select("products", "customer_id", "sale_ts")
-        then = with_latest(then, before, ["products", "customer_id"], "sale_ts", "before", "since", strict=True)
+        # Sequences are numbered, so that their products do not travel with every purchase.
+        steps = materialize(steps.withColumn("longer", F.monotonically_increasing_id()))
+        before = done.join(steps, "journey").select("longer", "customer_id", "sale_ts", F.col("sale_ts").alias("before"))
+        then = visits.join(steps, "product_id").select("longer", "customer_id", "sale_ts")
+        then = with_latest(then, before, ["longer", "customer_id"], "sale_ts", "before", "since", strict=True, busy=busy)
         then = then.where(F.col("sale_ts") <= F.timestamp_add("DAY", F.lit(max_gap), F.col("since")))
-        done = materialize(then.select(F.col("products").alias("journey"), "customer_id", "sale_ts"))
-        followed = materialize(enough(done, "journey"))
-        found.append(followed)
+        done = materialize(then.select(F.col("longer").alias("journey"), "customer_id", "sale_ts"))
+        followed = materialize(enough(done, "journey").join(steps.select(F.col("longer").alias("journey"), "products"), "journey"))
+        found.append(followed.select("products", "customers"))
         if followed.isEmpty():
             break
-        length = F.size("journey")
-        starts = followed.select("journey", F.slice("journey", F.lit(2), length - 1).alias("middle"))
-        ends = followed.select(F.slice("journey", F.lit(1), length - 1).alias("middle"), F.element_at("journey", -1).alias("product_id"))
-        steps = starts.join(ends, "middle").select("journey", "product_id")
+        length = F.size("products")
+        starts = followed.select("journey", "products", F.slice("products", F.lit(2), length - 1).alias("middle"))
+        ends = followed.select(F.slice("products", F.lit(1), length - 1).alias("middle"), F.element_at("products", -1).alias("product_id"))
+        steps = starts.join(ends, "middle").select("journey", "product_id", F.concat("products", F.array("product_id")).alias("products"))
     result = found[0]
     for longer in found[1:]:
         result = result.unionAll(longer)
-    return result.withColumnRenamed("journey", "products")
+    return result
 
 
 def product_journeys(spark: SparkSession, root: str, max_gap: int = 90, min_share: float = 0.05) -> DataFrame:

@@ -4,6 +4,9 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
+
+from shelfwise.operators import busy
 from shelfwise.plans import journeys
 from tests.tiny import line, sale, write_extract
 
@@ -16,7 +19,9 @@ def _follows(visits, wanted, gap):
     return bool(ends)
 
 
-def test_sequences_match_brute_force(spark):
+@pytest.mark.parametrize("limit", [3, 10_000])
+def test_sequences_match_brute_force(spark, monkeypatch, limit):
+    monkeypatch.setattr(busy, "ROWS_PER_KEY", limit)
     rng = random.Random(8)
     customers = {c: sorted((rng.randint(0, 60), {rng.randint(1, 4) for _ in range(2)}) for _ in range(7)) for c in range(12)}
     day = lambda t: dt.datetime(2025, 1, 1) + dt.timedelta(days=t)
@@ -38,3 +43,18 @@ def test_gaps_longer_than_the_limit_end_a_sequence(spark):
     })
     got = sorted((r.products, r.customers, r.share) for r in journeys.product_journeys(spark, root).collect())
     assert got == [([1, 2], 1, 1.0), ([3, 2], 1, 1.0)]
+
+
+def test_purchases_are_shuffled_without_their_sequence(spark, monkeypatch):
+    plans, found = [], journeys.with_latest
+
+    def kept(rows, facts, *args, **options):
+        plans.append((rows.dtypes, found(rows, facts, *args, **options)))
+        return plans[-1][1]
+
+    monkeypatch.setattr(journeys, "with_latest", kept)
+    day = lambda d: dt.datetime(2025, 1, d)
+    journeys.journeys(spark.createDataFrame([(1, 1, day(1)), (1, 2, day(2))], "customer_id long, product_id long, sale_ts timestamp_ntz"), 1, 10)
+    for columns, latest in plans:
+        assert not any(kind.startswith("array") for _, kind in columns)
+        assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(longer") == 1
